@@ -1,0 +1,236 @@
+"""Run a job of the card pipeline. The exit status is 0 on success and 1 on failure."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from deckstrata.plans import edits, flows, incremental, warehouse
+from deckstrata.plans.export import export_tables
+from deckstrata.plans.gold import define_flag_filters
+from deckstrata.plans.lakehouse import Lakehouse
+from deckstrata.plans.legacy import repair_legacy_snapshot
+from deckstrata.queries.registry import all_queries
+from deckstrata.reports.visuals import refresh_visuals
+from deckstrata.schema import CARD_EDIT_SCHEMA, SOURCE_TABLES
+from deckstrata.session import build_session
+from deckstrata.sources.errors import describe
+from deckstrata.sources.jdbc import Connection, Database
+from deckstrata.sources.landing import LandingFolder
+from deckstrata.streaming.appends import extend_spawn_chain, ingest_edits
+from deckstrata.streaming.inbox import Inbox
+from deckstrata.streaming.monitor import monitor_edit_nulls
+from deckstrata.streaming.upserts import keep_cards_current, keep_nation_counts
+
+log = logging.getLogger("deckstrata")
+
+Command = Callable[[SparkSession, Namespace], None]
+
+STREAMS = {
+    "ingest": ingest_edits,
+    "cards": keep_cards_current,
+    "null-monitor": monitor_edit_nulls,
+    "spawn-chain": lambda lake, inbox: extend_spawn_chain(lake, inbox, lake.silver.read("cards")),
+    "nation-counts": lambda lake, inbox: keep_nation_counts(lake, inbox, lake.bronze.read("cards")),
+}
+
+OPTIONS = {
+    "--root": {"required": True, "help": "folder of the lakehouse"},
+    "--prefix": {"default": "", "help": "start of the lakehouse's schema names"},
+    "--keep-versions": {"type": int, "default": 1, "help": "replaced versions to keep per table"},
+    "--landing": {"required": True, "help": "folder of the snapshots"},
+    "--allow-stale": {"action": "store_true", "help": "land snapshots whose last export failed"},
+    "--run-id": {"help": "id of a stopped run to finish; by default a new run is started"},
+    "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; by default today"},
+    "--stop-after": {"choices": flows.MEDALLION_STEPS, "default": "gold"},
+    "--readers": {"type": int, "default": 8, "help": "database connections per table"},
+    "--tables": {"nargs": "+", "default": SOURCE_TABLES},
+    "--batches": {"required": True, "help": "folder of the batches of changed rows"},
+    "--input": {"required": True, "help": "Parquet file or folder to read"},
+    "--gold": {"choices": ("lakehouse", "warehouse"), "default": "lakehouse"},
+    "--interval": {"help": "keep running, with a batch every interval such as '1 minute'"},
+    "--data": {"required": True, "help": "folder with one <table>.parquet per table"},
+    "--output": {"help": "new folder for the whole result; by default its first rows are shown"},
+    "job": {"choices": STREAMS},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+}
+LAKEHOUSE = ("--root", "--prefix", "--keep-versions")
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Export the source tables to snapshots."""
+    landing = LandingFolder(spark, args.landing)
+    outcomes = export_tables(_database(spark, args).read, landing, args.tables)
+    if failed := [outcome.table_name for outcome in outcomes if outcome.is_stale]:
+        raise RuntimeError(f"not exported: {', '.join(failed)}")
+
+
+def extract_changes(spark: SparkSession, args: Namespace) -> None:
+    """Export only the cards entered or edited since the last time."""
+    database = _database(spark, args)
+    incremental.extract_changed_cards(
+        lambda condition: database.read("cards", where=condition),
+        LandingFolder(spark, args.batches),
+    )
+
+
+def daily(spark: SparkSession, args: Namespace) -> None:
+    """Run the Lakehouse batch and, if it succeeds, refresh the Warehouse."""
+    landing = LandingFolder(spark, args.landing)
+    flows.run_daily_refresh(
+        _lakehouse(spark, args), landing, _run_id(args), args.run_date, args.allow_stale
+    )
+
+
+def medallion(spark: SparkSession, args: Namespace) -> None:
+    """Run the Lakehouse batch alone, from snapshots to Gold."""
+    landing = LandingFolder(spark, args.landing)
+    flows.run_medallion(
+        _lakehouse(spark, args), landing, _run_id(args), args.stop_after, args.allow_stale
+    )
+
+
+def direct_copy(spark: SparkSession, args: Namespace) -> None:
+    """Build a lakehouse straight from the source database."""
+    flows.run_direct_copy(_lakehouse(spark, args), _database(spark, args).read, _run_id(args))
+
+
+def create_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Create Warehouse Gold from Silver, once."""
+    lakehouse = _lakehouse(spark, args)
+    warehouse.create_warehouse(lakehouse.silver, lakehouse.warehouse, args.run_date)
+
+
+def refresh_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Refill Warehouse Gold from Silver."""
+    lakehouse = _lakehouse(spark, args)
+    warehouse.refresh_warehouse(lakehouse.silver, lakehouse.warehouse, args.run_date)
+
+
+def compare_golds(spark: SparkSession, args: Namespace) -> None:
+    """Store a comparison of the two Golds, and fail if they differ."""
+    lakehouse = _lakehouse(spark, args)
+    parity = warehouse.compare_golds(lakehouse.gold, lakehouse.warehouse)
+    lakehouse.audit.publish("gold_parity", parity)
+    if differing := lakehouse.audit.read("gold_parity").where("NOT is_equal").collect():
+        raise RuntimeError(f"the Golds differ in: {', '.join(row.table_name for row in differing)}")
+
+
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the report's tables and filters from one of the Golds."""
+    lakehouse = _lakehouse(spark, args)
+    gold = lakehouse.gold if args.gold == "lakehouse" else lakehouse.warehouse
+    refresh_visuals(gold, lakehouse.reports)
+    define_flag_filters(gold, lakehouse.reports)
+
+
+def merge_export(spark: SparkSession, args: Namespace) -> None:
+    """Merge a full export of the catalogue into Silver cards_tracked."""
+    silver = _lakehouse(spark, args).silver
+    incremental.merge_catalogue(silver, spark.read.parquet(args.input), args.run_date or date.today())
+
+
+def apply_edits(spark: SparkSession, args: Namespace) -> None:
+    """Merge a batch of edits into Silver cards_current, which starts from Bronze cards."""
+    lakehouse = _lakehouse(spark, args)
+    if not lakehouse.silver.exists(edits.CURRENT_TABLE):
+        edits.seed_catalogue(lakehouse, lakehouse.bronze.read("cards"))
+    edits.apply_edits(lakehouse, spark.read.schema(CARD_EDIT_SCHEMA).parquet(args.input))
+
+
+def build_history(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild Silver card_history from the whole feed of edits."""
+    feed = spark.read.schema(CARD_EDIT_SCHEMA).parquet(args.input)
+    edits.build_card_history(_lakehouse(spark, args).silver, feed)
+
+
+def repair_legacy(spark: SparkSession, args: Namespace) -> None:
+    """Store an old snapshot of the catalogue in the declared types."""
+    repair_legacy_snapshot(_lakehouse(spark, args), spark.read.parquet(args.input))
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job over the files that arrive in a folder."""
+    inbox = Inbox(args.input, interval=args.interval)
+    STREAMS[args.job](_lakehouse(spark, args), inbox).awaitTermination()
+
+
+def expired_versions(spark: SparkSession, args: Namespace) -> None:
+    """Print the statements that would drop the table versions no longer kept."""
+    for layer in _lakehouse(spark, args).layers:
+        for version in layer.expired_versions():
+            print(f"DROP TABLE {version};")
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of tables."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+COMMANDS: dict[Command, Sequence[str]] = {
+    export: ("--landing", "--readers", "--tables"),
+    extract_changes: ("--batches", "--readers"),
+    daily: (*LAKEHOUSE, "--landing", "--run-id", "--run-date", "--allow-stale"),
+    medallion: (*LAKEHOUSE, "--landing", "--run-id", "--stop-after", "--allow-stale"),
+    direct_copy: (*LAKEHOUSE, "--readers", "--run-id"),
+    create_warehouse: (*LAKEHOUSE, "--run-date"),
+    refresh_warehouse: (*LAKEHOUSE, "--run-date"),
+    compare_golds: LAKEHOUSE,
+    report: (*LAKEHOUSE, "--gold"),
+    merge_export: (*LAKEHOUSE, "--input", "--run-date"),
+    apply_edits: (*LAKEHOUSE, "--input"),
+    build_history: (*LAKEHOUSE, "--input"),
+    repair_legacy: (*LAKEHOUSE, "--input"),
+    stream: ("job", *LAKEHOUSE, "--input", "--interval"),
+    expired_versions: LAKEHOUSE,
+    query: ("name", "--data", "--output"),
+}
+
+
+def build_parser() -> ArgumentParser:
+    """One subcommand per function in ``COMMANDS``, described by its docstring."""
+    parser = ArgumentParser(prog="deckstrata", description=__doc__)
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+    for command, options in COMMANDS.items():
+        name = command.__name__.replace("_", "-")
+        subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        for option in options:
+            subcommand.add_argument(option, **OPTIONS[option])
+        subcommand.set_defaults(command=command)
+        if command is direct_copy:
+            subcommand.set_defaults(prefix="direct_")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    # The tables of a lakehouse have to outlive the job, so they are kept in the metastore.
+    catalog = {"spark.sql.catalogImplementation": "hive"} if "root" in args else {}
+    try:
+        args.command(build_session(settings=catalog), args)
+    except Exception as error:
+        log.error("%s", describe(error))
+        log.debug("details of the failure", exc_info=True)
+        return 1
+    return 0
+
+
+def _lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
+    return Lakehouse(spark, args.root, args.prefix, args.keep_versions)
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    return Database(spark, Connection.from_environment(), args.readers)
+
+
+def _run_id(args: Namespace) -> str:
+    return args.run_id or flows.new_run_id()

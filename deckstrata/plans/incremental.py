@@ -62,6 +62,30 @@ def extract_changed_cards(
     return batch
 
 
+def changes_missed_by_times(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """The differences between two raw exports that an extract by audit times would not deliver.
+
+    These are deletions, and changes or additions whose times lie before the earlier export's mark.
+    Their number tells how often a full export is still needed.
+    """
+    mark = previous.select(F.max(F.greatest(*AUDIT_COLUMNS))).scalar()
+    timed = [
+        rows.select(*CARD_COLUMNS, F.greatest(*AUDIT_COLUMNS).alias("changed_at"))
+        for rows in (previous, current)
+    ]
+    is_missed = F.col("new").isNull() | (F.col("new.changed_at") < mark)
+    return (
+        pair_by_key(*timed, CARD_KEY, CARD_ATTRIBUTES)
+        .where(F.col("change").isNotNull() & is_missed)
+        .selectExpr(
+            CARD_KEY,
+            "change AS change_kind",
+            "IF(new IS NULL, old.card_name, new.card_name) AS card_name",
+            "new.changed_at",
+        )
+    )
+
+
 def merge_catalogue(silver: Layer, cards: DataFrame, run_date: date) -> None:
     """Merge a full export into ``cards_tracked``, where deleted cards stay as inactive rows.
 

@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from deckstrata.sources.filesystem import absolute
 from deckstrata.sources.layer import Layer
 from deckstrata.sources.scratch import new_scratch_folder
 
@@ -17,10 +18,12 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", keep_versions: int = 1):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = absolute(spark, root)
+        self.layers: list[Layer] = []
 
         def layer(name: str) -> Layer:
-            return Layer(spark, prefix + name, f"{self.root}/{name}", keep_versions)
+            self.layers.append(Layer(spark, prefix + name, f"{self.root}/{name}", keep_versions))
+            return self.layers[-1]
 
         self.bronze = layer("bronze")
         self.silver = layer("silver")

@@ -60,6 +60,22 @@ CHANGED_ROWS_EXTRACT_SQL = f"""
         changed_at >= (SELECT max(greatest(created_date, modified_date)) FROM cards_previous), true)"""
 
 
+def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes since last week's export that the extract by audit times does not see."""
+    exports = read_tables(spark, data_dir, "cards_previous", "cards")
+    return incremental.changes_missed_by_times(*exports.values())
+
+
+MISSED_CHANGES_SQL = f"""
+    SELECT card_id,
+           CASE WHEN NOT was_in THEN 'added' WHEN NOT is_in THEN 'removed' ELSE 'changed' END
+               AS change_kind,
+           if(is_in, new_name, old_name) AS card_name,
+           greatest(created_date, modified_date) AS changed_at
+    FROM {_changed_cards_sql("true")} LEFT JOIN cards USING (card_id)
+    WHERE card_id NOT IN (SELECT card_id FROM ({CHANGED_ROWS_EXTRACT_SQL}))"""
+
+
 def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked catalogue as stored after merging last week's export and then today's."""
     previous, current = read_tables(spark, data_dir, "cards_previous", "cards").values()

@@ -12,6 +12,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A location with its scheme and from the top, so that it means the same everywhere."""
+    filesystem, hadoop_path = resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def escape_glob(path: str) -> str:
     """A path as a pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
