@@ -7,6 +7,7 @@ from deckstrata.operators.history import version_periods
 from deckstrata.operators.merge import latest_per_key
 from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.schema import CARD_ATTRIBUTES, CARD_COLUMNS, CARD_KEY
+from deckstrata.sources.bucketed import BucketedTable
 from deckstrata.sources.layer import Layer
 
 CURRENT_TABLE = "cards_current"
@@ -34,51 +35,47 @@ def versions_from_export(cards: DataFrame) -> DataFrame:
     )
 
 
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The latest of each card's versions, which may be a delete."""
+    return latest_per_key(versions, [CARD_KEY], VERSION_ORDER)
+
+
 class EditedCatalogue:
     """A table of cards that takes inserts, updates and deletes at the cost of the batch alone.
 
     Parquet rows cannot be changed in place, and rewriting the catalogue for every batch would not
     scale. So a batch is appended to ``<name>_versions``, and ``<name>`` is a view of each card's
-    latest version. Both are bucketed by card, which makes that a sort within each bucket and no
-    shuffle. Deletes stay as versions, so that a late, older edit cannot revive a card. Applying
-    edits twice or in another order gives the same table.
+    latest version. The versions are bucketed by card, which makes that a sort within each bucket
+    and no shuffle. Deletes stay as versions, so that a late, older edit cannot revive a card.
+    Applying edits twice or in another order gives the same table.
     """
 
     def __init__(self, layer: Layer, name: str, max_files_per_bucket: int = 16):
         self.layer = layer
         self.name = name
         self.max_files_per_bucket = max_files_per_bucket
-        self._versions = f"{name}_versions"
-
-    def exists(self) -> bool:
-        """Whether the table has been given its first rows."""
-        return self.layer.exists(self.name)
+        self.versions = BucketedTable(layer, f"{name}_versions", CARD_KEY)
 
     def read(self) -> DataFrame:
         """The standing version of every card that is not deleted."""
         return self.layer.read(self.name)
 
-    def versions_of(self, cards: DataFrame) -> DataFrame:
+    def standing_versions(self, cards: DataFrame) -> DataFrame:
         """The standing version, deleted or not, of each card whose id is in ``cards``."""
-        asked = self.layer.read(self._versions).join(cards.select(CARD_KEY), CARD_KEY, "left_semi")
-        return latest_per_key(asked, [CARD_KEY], VERSION_ORDER)
-
-    def upsert(self, versions: DataFrame) -> None:
-        """Merge in a batch of versions, creating the table if need be."""
-        latest = latest_per_key(versions, [CARD_KEY], VERSION_ORDER)
-        if not self.exists():
-            self.layer.publish_bucketed(self._versions, latest, CARD_KEY)
+        asked = self.versions.read().join(cards.select(CARD_KEY), CARD_KEY, "left_semi")
+        return latest_versions(asked)
+
+    def upsert(self, latest: DataFrame) -> None:
+        """Merge in at most one version per card, creating the table if need be."""
+        self.versions.append(latest)
+        if not self.layer.exists(self.name):
             self._define_view()
-            return
-        self.layer.append_bucketed(self._versions, latest)
-        buckets = int(self.layer.properties(self._versions)["buckets"])
-        if len(self.layer.read(self._versions).inputFiles()) > self.max_files_per_bucket * buckets:
+        elif self.versions.files_per_bucket() > self.max_files_per_bucket:
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the stored versions without those that have been superseded."""
-        standing = latest_per_key(self.layer.read(self._versions), [CARD_KEY], VERSION_ORDER)
-        self.layer.publish_bucketed(self._versions, standing, CARD_KEY)
+        self.versions.rewrite(latest_versions(self.versions.read()))
 
     def _define_view(self) -> None:
         # A card has one version per file at most, so the window's groups stay small.
@@ -87,7 +84,7 @@ class EditedCatalogue:
             f"""SELECT * EXCEPT (is_deleted, age)
                 FROM (SELECT *, row_number() OVER (
                           PARTITION BY card_id ORDER BY modified_date DESC, edit_id DESC) AS age
-                      FROM {self.layer.name_of(self._versions)})
+                      FROM {self.layer.name_of(self.versions.name)})
                 WHERE age = 1 AND NOT is_deleted""",
         )
 
@@ -100,7 +97,8 @@ def seed_catalogue(lakehouse: Lakehouse, cards: DataFrame) -> None:
 def apply_edits(lakehouse: Lakehouse, edits: DataFrame) -> None:
     """Merge a batch of edits into Silver ``cards_current`` and quarantine the unusable ones."""
     quarantine_edits(lakehouse.quarantine, edits)
-    EditedCatalogue(lakehouse.silver, CURRENT_TABLE).upsert(versions_from_edits(edits))
+    latest = latest_versions(versions_from_edits(edits))
+    EditedCatalogue(lakehouse.silver, CURRENT_TABLE).upsert(latest)
 
 
 def quarantine_edits(quarantine: Layer, edits: DataFrame) -> None:

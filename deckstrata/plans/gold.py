@@ -29,7 +29,7 @@ def exile_data(cards: DataFrame, exile: DataFrame) -> DataFrame:
 
 
 def gold_table(read_silver: TableReader, table: str) -> DataFrame:
-    """The rows of one Gold table. Any table that is not derived is a copy of its Silver namesake."""
+    """The rows of one Gold table. One that is not derived is a copy of its Silver namesake."""
     table = table.lower()
     if table == "spawn_chain":
         return spawn_chain(read_silver("cards"), read_silver("spawnables"))
@@ -48,6 +48,6 @@ def build_gold(read_silver: TableReader, gold: Layer, tables: Sequence[str] = GO
 
 
 def define_flag_filters(gold: Layer, reports: Layer) -> None:
-    """Offer the flag subsets as views over Gold cards: they store nothing and follow each refresh."""
+    """Offer the flag subsets as views over Gold cards, which follow each refresh of it."""
     for name, flag in FLAG_TABLES.items():
         reports.define_view(name, f"SELECT * FROM {gold.name_of('cards')} WHERE {quote(flag)}")

@@ -10,13 +10,14 @@ from deckstrata.operators.compare import pair_by_key
 from deckstrata.operators.enrich import flagged
 from deckstrata.operators.merge import merge_export, start_tracking
 from deckstrata.operators.projection import keep_columns, stack
-from deckstrata.operators.skew import find_hot_keys, join_many_to_one
-from deckstrata.plans.gold import spawn_chain
+from deckstrata.operators.skew import look_up
+from deckstrata.plans.gold import exile_data, spawn_chain
 from deckstrata.schema import AUDIT_COLUMNS, CARD_ATTRIBUTES, CARD_COLUMNS, CARD_KEY, FLAG_TABLES
 from deckstrata.session import map_concurrently
+from deckstrata.sources.bucketed import BucketedTable
 from deckstrata.sources.landing import LandingFolder
 from deckstrata.sources.layer import Layer
-from deckstrata.sources.scratch import store
+from deckstrata.sources.scratch import Stored, store
 
 CHANGES_TABLE = "card_changes"
 MARK_TABLE = "card_changes_mark"
@@ -48,9 +49,9 @@ def extract_changed_cards(
 ) -> DataFrame:
     """Write the cards that changed since the last run as one batch, and return it.
 
-    ``cards_where`` reads the raw cards that meet an SQL condition, so the source does the filtering.
-    The mark moves only after the batch is written, so a run that dies in between loses nothing:
-    its rows are taken again. Give the batches a folder of their own, apart from full snapshots.
+    ``cards_where`` reads the raw cards that meet an SQL condition, so the source does the
+    filtering. The mark moves only after the batch is written, so a run that dies in between loses
+    nothing: its rows are taken again. Give the batches a folder apart from the full snapshots.
     """
     mark, run = read_mark(batches), batches.last_run() + 1
     changed = cards_where(changed_since(mark)).withColumn("changed_at", F.greatest(*AUDIT_COLUMNS))
@@ -89,33 +90,42 @@ def changes_missed_by_times(previous: DataFrame, current: DataFrame) -> DataFram
 def merge_catalogue(silver: Layer, cards: DataFrame, run_date: date) -> None:
     """Merge a full export into ``cards_tracked``, where deleted cards stay as inactive rows.
 
-    The table is bucketed by card, so only the export is shuffled for the join.
+    The table is bucketed by card, so only the export is shuffled.
     """
     export = keep_columns(cards, CARD_COLUMNS)
-    if silver.exists(TRACKED_TABLE):
-        merged = merge_export(silver.read(TRACKED_TABLE), export, CARD_KEY, run_date)
+    tracked = BucketedTable(silver, TRACKED_TABLE, CARD_KEY)
+    if tracked.exists():
+        tracked.rewrite(merge_export(tracked.read(), export, CARD_KEY, run_date))
     else:
-        merged = start_tracking(export, run_date)
-    silver.publish_bucketed(TRACKED_TABLE, merged, CARD_KEY)
+        tracked.append(start_tracking(export, run_date))
+
+
+def update_gold(cards: DataFrame, gold: Layer, audit: Layer) -> None:
+    """Work new Silver cards into all of Gold, keeping the child tables that it holds.
+
+    The audit tables ``spawn_chain_changes`` and ``flag_table_changes`` list the affected cards.
+    """
+    audit.publish("spawn_chain_changes", update_spawn_chain(gold, cards, gold.read("spawnables")))
+    audit.publish("flag_table_changes", update_flag_tables(gold, cards))
+    gold.publish_all({"cards": cards, "exile_data": exile_data(cards, gold.read("exile"))})
 
 
 def update_spawn_chain(gold: Layer, cards: DataFrame, spawnables: DataFrame) -> DataFrame:
-    """Bring the stored ``spawn_chain`` up to date with new Silver cards; return the changed parents.
+    """Bring the stored ``spawn_chain`` up to date with new Silver cards; list the changed parents.
 
     ``spawnables`` must be the table that it was built from. Only the affected parents are joined
-    to their children again. Without any, the table is not written at all.
+    to their children again. Parquet files cannot be changed, so the other rows are copied into
+    the new version as they are. If no parent is affected, nothing is written.
     """
     stored = gold.read("spawn_chain")
     before = stored.groupBy(*CARD_COLUMNS).agg(F.count("*").alias("children"))
     children = spawnables.groupBy(CARD_KEY).agg(F.count("*").alias("children"))
     after = flagged(cards, "is_spawnable").join(children, CARD_KEY)
-    changes = store(pair_by_key(before, after, CARD_KEY, CARD_ATTRIBUTES).where("change IS NOT NULL"))
+    changes = _store_changes(before, after)
 
     if changes.row_count:
-        hot = find_hot_keys(spawnables, CARD_KEY, cards)
-        kept = join_many_to_one(stored, changes.rows.select(CARD_KEY), CARD_KEY, "left_anti", hot)
-        rebuilt = spawn_chain(_new_cards(changes.rows), spawnables, hot)
-        gold.publish("spawn_chain", kept.unionByName(rebuilt))
+        rebuilt = spawn_chain(_new_cards(changes), spawnables)
+        gold.publish("spawn_chain", _unaffected(stored, changes).unionByName(rebuilt))
 
     return changes.rows.selectExpr(
         CARD_KEY,
@@ -132,17 +142,13 @@ def update_flag_tables(gold: Layer, cards: DataFrame) -> DataFrame:
     """
     stored = gold.read_all(FLAG_TABLES)
 
-    def changed_rows(table: str) -> DataFrame:
-        members = flagged(cards, FLAG_TABLES[table])
-        paired = pair_by_key(stored[table], members, CARD_KEY, CARD_ATTRIBUTES)
-        return paired.where("change IS NOT NULL")
+    def changes_of(table: str) -> Stored:
+        return _store_changes(stored[table], flagged(cards, FLAG_TABLES[table]))
 
-    changes = map_concurrently(gold.spark, lambda table: store(changed_rows(table)), FLAG_TABLES)
+    changes = map_concurrently(gold.spark, changes_of, FLAG_TABLES)
     gold.publish_all(
         {
-            table: stored[table]
-            .join(found.rows, CARD_KEY, "left_anti")
-            .unionByName(_new_cards(found.rows))
+            table: _unaffected(stored[table], found).unionByName(_new_cards(found))
             for table, found in changes.items()
             if found.row_count
         }
@@ -156,6 +162,14 @@ def update_flag_tables(gold: Layer, cards: DataFrame) -> DataFrame:
     )
 
 
-def _new_cards(changes: DataFrame) -> DataFrame:
-    present = changes.where("new IS NOT NULL")
+def _store_changes(old: DataFrame, new: DataFrame) -> Stored:
+    return store(pair_by_key(old, new, CARD_KEY, CARD_ATTRIBUTES).where("change IS NOT NULL"))
+
+
+def _unaffected(stored: DataFrame, changes: Stored) -> DataFrame:
+    return look_up(stored, changes.rows.select(CARD_KEY), CARD_KEY, changes.row_count, "left_anti")
+
+
+def _new_cards(changes: Stored) -> DataFrame:
+    present = changes.rows.where("new IS NOT NULL")
     return present.selectExpr(CARD_KEY, *(f"new.{name}" for name in CARD_ATTRIBUTES))

@@ -10,19 +10,21 @@ from deckstrata.sources.scratch import new_scratch_folder
 
 
 class Lakehouse:
-    """Schemas named ``<prefix><layer>`` and stored at ``<root>/<layer>``.
+    """Schemas named ``<prefix><layer>``, each stored in the folder of that name below ``root``.
 
-    Two lakehouses with different roots and prefixes share nothing. Each schema is created when
-    it is first written to.
+    Two lakehouses with different prefixes share nothing. Each schema is created when it is first
+    written to, and keeps the folder that it was created with.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", keep_versions: int = 1):
         self.spark = spark
         self.root = absolute(spark, root)
+        self.prefix = prefix
         self.layers: list[Layer] = []
 
         def layer(name: str) -> Layer:
-            self.layers.append(Layer(spark, prefix + name, f"{self.root}/{name}", keep_versions))
+            schema = prefix + name
+            self.layers.append(Layer(spark, schema, f"{self.root}/{schema}", keep_versions))
             return self.layers[-1]
 
         self.bronze = layer("bronze")
@@ -35,9 +37,9 @@ class Lakehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
-        """An empty lakehouse in the shared checkpoint folder, whose files end with the application."""
+        """An empty lakehouse in the shared checkpoint folder, kept until the application ends."""
         return cls(spark, new_scratch_folder(spark), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def checkpoint_of(self, stream: str) -> str:
         """Where a stream keeps its progress between runs."""
-        return f"{self.root}/checkpoints/{stream}"
+        return f"{self.root}/{self.prefix}checkpoints/{stream}"

@@ -10,7 +10,7 @@ LEGACY_TABLE = "cards_legacy"
 
 
 def repair_legacy_snapshot(lakehouse: Lakehouse, snapshot: DataFrame) -> None:
-    """Store every row in Silver with the declared types, and the bad rows in quarantine as received."""
+    """Store every row in Silver with the declared types, and quarantine bad rows as received."""
     repair = repair_types(snapshot, CARD_TYPES | AUDIT_TYPES, CARD_KEY)
     lakehouse.quarantine.publish(LEGACY_TABLE, repair.rejected)
     lakehouse.silver.publish(LEGACY_TABLE, repair.repaired)

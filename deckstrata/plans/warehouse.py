@@ -16,6 +16,7 @@ from deckstrata.operators.skew import find_hot_keys
 from deckstrata.schema import CARD_COLUMNS, CARD_KEY, SPAWN_VALUES
 from deckstrata.session import map_concurrently
 from deckstrata.sources.layer import Layer
+from deckstrata.sources.parquet import TABLE_FORMAT_SQL
 
 BUILD_DATE = "created_date"
 
@@ -136,10 +137,11 @@ def _build(
         query = _query(silver, table, run_date)
         if table in refilled:
             # An empty twin takes the place of TRUNCATE, which would show readers an empty table.
-            sql(f"CREATE TABLE {version} ({warehouse.read(table).schema.toDDL()}) USING parquet")
+            structure = warehouse.read(table).schema.toDDL()
+            sql(f"CREATE TABLE {version} ({structure}) {TABLE_FORMAT_SQL}")
             sql(f"INSERT INTO {version} {query}")
         else:
-            sql(f"CREATE TABLE {version} USING parquet AS {query}")
+            sql(f"CREATE TABLE {version} {TABLE_FORMAT_SQL} AS {query}")
 
     warehouse.publish_built({table: partial(fill, table) for table in tables})
 

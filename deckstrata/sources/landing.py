@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deckstrata.sources.filesystem import escape_glob, glob
+from deckstrata.sources.parquet import parquet_writer
 
 _RUN_FOLDER = re.compile(r"(?P<folder>.*/run-(?P<run>\d+)-\w+)(/_SUCCESS)?")
 
@@ -68,15 +69,15 @@ class LandingFolder:
             raise SnapshotError(table, f"for run {run} exists already")
         counted = Observation()
         (
-            rows.observe(counted, F.count("*").alias("rows"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.folder}/{table.lower()}/run-{run:06d}-{uuid.uuid4().hex[:8]}")
+            parquet_writer(rows.observe(counted, F.count("*").alias("rows")))
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .save(f"{self.folder}/{table.lower()}/run-{run:06d}-{uuid.uuid4().hex[:8]}")
         )
         return counted.get["rows"]
 
     def complete_runs(self, table: str) -> dict[int, str]:
         """The folder of each run that wrote the table to its end."""
-        return self._run_folders(f"{escape_glob(table.lower())}/run-*/_SUCCESS")
+        return dict(self._run_folders(f"{escape_glob(table.lower())}/run-*/_SUCCESS"))
 
     def standing_run(self, table: str) -> int | None:
         """The run whose snapshot of the table stands, if any."""
@@ -84,11 +85,17 @@ class LandingFolder:
 
     def last_run(self) -> int:
         """The last run that began to write anything; 0 before the first."""
-        return max(self._run_folders("*/run-*"), default=0)
+        return max((run for run, _ in self._run_folders("*/run-*")), default=0)
 
-    def _run_folders(self, pattern: str) -> dict[int, str]:
+    def replaced_folders(self, table: str) -> list[str]:
+        """What runs before the standing one wrote of a table, whole or in part."""
+        standing = self.standing_run(table) or 0
+        attempts = self._run_folders(f"{escape_glob(table.lower())}/run-*")
+        return [folder for run, folder in attempts if run < standing]
+
+    def _run_folders(self, pattern: str) -> list[tuple[int, str]]:
         matches = map(_RUN_FOLDER.fullmatch, glob(self.spark, self.folder, pattern))
-        return {int(match["run"]): match["folder"] for match in matches if match}
+        return [(int(match["run"]), match["folder"]) for match in matches if match]
 
     def _delivered_file(self, table: str) -> str:
         any_case = "".join(

@@ -8,25 +8,26 @@ Filters, column pruning and bucketing all pass through that view.
 One job at a time is expected to write a given table.
 """
 
+import json
 import logging
 import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckstrata.functions.names import column, quote, text_literal
-from deckstrata.session import map_concurrently, shuffle_partitions
+from deckstrata.functions.names import quote, text_literal
+from deckstrata.session import map_concurrently
+from deckstrata.sources.parquet import parquet_writer
 
 log = logging.getLogger(__name__)
 
 # Creates and fills the table whose qualified name it is given.
 TableBuilder = Callable[[str], object]
 
-_VERSION_NAME = re.compile(r"(?P<table>.+)__v\d{20}_[0-9a-f]{6}")
+_VERSION_NAME = re.compile(r"(?P<table>\w+)__v\d{20}_[0-9a-f]{6}")
 
 
 class PublishError(RuntimeError):
@@ -52,7 +53,7 @@ class Layer:
         self.schema = schema
         self.location = location
         self.keep_versions = keep_versions
-        self.qualified_schema = f"{quote(spark.catalog.currentCatalog())}.{quote(schema)}"
+        self.qualified_schema = f"spark_catalog.{quote(schema)}"
         self._written: dict[str, list[str]] = defaultdict(list)
 
     def create_schema(self) -> None:
@@ -78,49 +79,43 @@ class Layer:
         """The current version of each table, by name."""
         return map_concurrently(self.spark, self.read, tables)
 
+    def refresh(self, table: str) -> None:
+        """See the files that another session, such as a stream's, has added to a table."""
+        self.spark.catalog.refreshTable(self.name_of(table))
+
+    def describe(self, table: str) -> dict:
+        """What the catalog records about a table, a version or a view."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name_of(table)} AS JSON")
+        return json.loads(described.collect()[0][0])
+
+    def current_version(self, table: str) -> str:
+        """The name of the version that readers of a published table see."""
+        return _VERSION_NAME.search(self.describe(table)["view_text"]).group()
+
     def properties(self, table: str) -> dict[str, str]:
-        """What was published together with the current version, and its name as ``version``."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect())
+        """What was published together with the table's current version."""
+        return self.describe(self.current_version(table)).get("table_properties", {})
 
     def publish(
         self, table: str, rows: DataFrame, properties: Mapping[str, str] | None = None
     ) -> None:
         """Replace a table's rows, schema and properties in one step."""
-        self.publish_built({table: partial(self._write, rows)}, properties)
+
+        def build(version: str) -> None:
+            parquet_writer(rows).saveAsTable(version)
+            for key, value in (properties or {}).items():
+                setting = f"{text_literal(key)} = {text_literal(value)}"
+                self.spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ({setting})")
+
+        self.publish_built({table: build})
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables. None of them changes unless all could be written."""
-        self.publish_built({table: partial(self._write, rows) for table, rows in tables.items()})
-
-    def publish_bucketed(self, table: str, rows: DataFrame, key: str) -> None:
-        """Replace a table and bucket it, so that joining or grouping it by ``key`` moves no row."""
-        buckets = shuffle_partitions(self.spark)
-        writer = rows.repartition(buckets, column(key)).write.format("parquet")
         self.publish_built(
-            {table: writer.bucketBy(buckets, key).sortBy(key).saveAsTable},
-            {"bucket_key": key, "buckets": str(buckets)},
+            {table: parquet_writer(rows).saveAsTable for table, rows in tables.items()}
         )
 
-    def append_bucketed(self, table: str, rows: DataFrame) -> None:
-        """Add rows to the current version of a bucketed table, one file per bucket at most."""
-        properties = self.properties(table)
-        aligned = rows.select(*map(quote, self.read(table).columns))
-        spread = aligned.repartition(int(properties["buckets"]), column(properties["bucket_key"]))
-        spread.write.insertInto(self.name_of(properties["version"]))
-        self.refresh(properties["version"])
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a log: a plain table that only grows and therefore has no versions."""
-        self.create_schema()
-        rows.write.format("parquet").mode("append").saveAsTable(self.name_of(table))
-
-    def refresh(self, table: str) -> None:
-        """See the files that another session, such as a stream's, has added to a table."""
-        self.spark.catalog.refreshTable(self.name_of(table))
-
-    def publish_built(
-        self, builders: Mapping[str, TableBuilder], properties: Mapping[str, str] | None = None
-    ) -> None:
+    def publish_built(self, builders: Mapping[str, TableBuilder]) -> None:
         """Build a new version of each table side by side, then switch readers over to them."""
         self.create_schema()
         stamp = f"{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:6]}"
@@ -137,14 +132,17 @@ class Layer:
         except PublishError:
             self._drop(versions.values())
             raise
-        map_concurrently(
-            self.spark, lambda table: self._switch(table, versions[table], properties), builders
-        )
+        map_concurrently(self.spark, lambda table: self._switch(table, versions[table]), builders)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a log: a plain table that only grows and therefore has no versions."""
+        self.create_schema()
+        parquet_writer(rows).mode("append").saveAsTable(self.name_of(table))
 
     def define_view(self, name: str, query: str) -> None:
         """Give a query a name in this schema. No rows are stored."""
         self.create_schema()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(name)} AS {query}")
+        self._point_view(name, query)
 
     def versions(self) -> dict[str, list[str]]:
         """The stored versions of every table, oldest first."""
@@ -161,23 +159,17 @@ class Layer:
         expired = []
         for table, versions in self.versions().items():
             if self.exists(table):
-                current = self.properties(table)["version"]
+                current = self.current_version(table)
                 expired += self._surplus([version for version in versions if version <= current])
         return [self.name_of(version) for version in expired]
 
-    @staticmethod
-    def _write(rows: DataFrame, name: str) -> None:
-        rows.write.format("parquet").saveAsTable(name)
+    def _point_view(self, name: str, query: str) -> None:
+        # CREATE OR REPLACE drops the view first, and a reader in between would find no table.
+        verb = "ALTER" if self.exists(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name_of(name)} AS {query}")
 
-    def _switch(self, table: str, version: str, properties: Mapping[str, str] | None) -> None:
-        settings = ", ".join(
-            f"{text_literal(key)} = {text_literal(value)}"
-            for key, value in {**(properties or {}), "version": version}.items()
-        )
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name_of(table)} TBLPROPERTIES ({settings})"
-            f" AS SELECT * FROM {self.name_of(version)}"
-        )
+    def _switch(self, table: str, version: str) -> None:
+        self._point_view(table, f"SELECT * FROM {self.name_of(version)}")
         log.info("published %s.%s as %s", self.schema, table, version)
         written = self._written[table.lower()]
         written.append(version)

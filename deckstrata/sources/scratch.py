@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deckstrata.sources.filesystem import resolve
+from deckstrata.sources.parquet import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -62,6 +63,6 @@ def store(rows: DataFrame, marked: Column | None = None) -> Stored:
         F.count("*").alias("rows"),
         F.count_if(F.lit(False) if marked is None else marked).alias("marked"),
     )
-    observed.write.mode("append").parquet(folder)
+    parquet_writer(observed).mode("append").save(folder)
     written = spark.read.schema(rows.schema).parquet(folder)
     return Stored(written, counts.get["rows"], counts.get["marked"], folder)

@@ -13,6 +13,7 @@ from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.plans.silver import SILVER_RULES
 from deckstrata.schema import CARD_EDIT_SCHEMA, CARD_KEY, SPAWNABLE_SCHEMA
 from deckstrata.sources.layer import Layer
+from deckstrata.sources.parquet import COMPRESSION
 from deckstrata.streaming.inbox import Inbox
 
 EDITS_TABLE = "card_edits"
@@ -26,7 +27,7 @@ def ingest_edits(lakehouse: Lakehouse, inbox: Inbox) -> StreamingQuery:
 
 
 def extend_spawn_chain(lakehouse: Lakehouse, inbox: Inbox, cards: DataFrame) -> StreamingQuery:
-    """Join arriving raw children to the given Silver cards and append them to Gold ``spawn_chain_live``.
+    """Join arriving raw children to Silver cards and append them to Gold ``spawn_chain_live``.
 
     The parents that are hot in the inbox at the start are spread over many tasks.
     """
@@ -42,4 +43,4 @@ def _append(
 ) -> StreamingQuery:
     layer.create_schema()
     writer = inbox.writer(rows, lakehouse.checkpoint_of(table))
-    return writer.toTable(layer.name_of(table), format="parquet", outputMode="append")
+    return writer.toTable(layer.name_of(table), format="parquet", compression=COMPRESSION)

@@ -22,8 +22,8 @@ class Inbox:
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving rows, under a declared schema."""
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self._pattern(), recursiveFileLookup=True)
+        reader = spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
+        return reader.schema(schema).parquet(self._pattern(), recursiveFileLookup=True)
 
     def arrived(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows that lie in the inbox now, as an ordinary table."""

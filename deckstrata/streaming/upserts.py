@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deckstrata.operators.merge import latest_per_key
 from deckstrata.plans.edits import (
     CURRENT_TABLE,
     VERSION_ORDER,
     EditedCatalogue,
+    latest_versions,
     versions_from_edits,
     versions_from_export,
 )
@@ -28,7 +28,7 @@ def keep_cards_current(lakehouse: Lakehouse, inbox: Inbox) -> StreamingQuery:
     catalogue = EditedCatalogue(lakehouse.silver, CURRENT_TABLE)
     versions = versions_from_edits(inbox.stream(lakehouse.spark, CARD_EDIT_SCHEMA))
     writer = inbox.writer(versions, lakehouse.checkpoint_of(CURRENT_TABLE))
-    return writer.foreachBatch(lambda batch, _: catalogue.upsert(batch)).start()
+    return writer.foreachBatch(lambda batch, _: catalogue.upsert(latest_versions(batch))).start()
 
 
 def keep_nation_counts(lakehouse: Lakehouse, inbox: Inbox, cards: DataFrame) -> StreamingQuery:
@@ -70,7 +70,7 @@ class NationCounts:
         The counts are published together with the batch's number, and before the cards are
         updated. So either the number shows that they are done, or the cards are still as they were.
         """
-        latest = latest_per_key(versions.select(*self.TRACKED), [CARD_KEY], VERSION_ORDER).persist()
+        latest = latest_versions(versions.select(*self.TRACKED)).persist()
         try:
             if int(self.layer.properties(NATION_COUNTS_TABLE)["batch_id"]) != batch_id:
                 earlier = self.layer.read(NATION_COUNTS_TABLE)
@@ -81,13 +81,14 @@ class NationCounts:
 
     def _moves(self, latest: DataFrame) -> DataFrame:
         """Each winning version with weight 1, and the version that it replaces with weight -1."""
-        state = f"struct(struct({', '.join(VERSION_ORDER)}) AS age, card_nation, is_veteran, is_deleted)"
+        age = f"struct({', '.join(VERSION_ORDER)})"
+        state = f"struct({age} AS age, card_nation, is_veteran, is_deleted)"
         arriving = latest.selectExpr(CARD_KEY, f"{state} AS new")
-        standing = self.counted.versions_of(latest).selectExpr(CARD_KEY, f"{state} AS old")
+        standing = self.counted.standing_versions(latest).selectExpr(CARD_KEY, f"{state} AS old")
         return (
             arriving.join(standing, CARD_KEY, "left")
             .where("old IS NULL OR new.age > old.age")
-            .selectExpr("inline(array(struct(new AS card, 1 AS weight), struct(old AS card, -1 AS weight)))")
+            .selectExpr("stack(2, new, 1, old, -1) AS (card, weight)")
             .select("card.*", "weight")
         )
 
