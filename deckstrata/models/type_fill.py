@@ -1,23 +1,29 @@
 """Proposing a card type from stats, keywords and rules text.
 
 The classifier is multinomial naive Bayes over hashed tokens. Training is a sum of whole counts, so
-it does not depend on the order or partitioning of the rows; the model's size is fixed by the hash
-width and the number of types; and predicting needs no shuffle.
+it does not depend on the order or partitioning of the rows, and predicting needs no shuffle.
 """
 
+from collections.abc import Sequence
+from itertools import batched
+from math import log
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deckstrata.schema import CARD_KEY, CARD_STATS
+from deckstrata.sources.scratch import store
 
 HOLDOUT_DIVISOR = 5
 HASH_WIDTH = 2**13
 SMOOTHING = 0.1
 
-# With more types than this the column is free text, and no label to learn.
-MAX_TYPES = 1000
+# A model travels to every task, and this keeps it at 16 MB. A type's score does not depend on the
+# other types, so any further ones get models of their own and the best score of all wins.
+TYPES_PER_MODEL = 256
 
 # How a unit's stats lie relative to each other says more about its type than each stat alone.
 STAT_GAPS = (("attack", "cost_to_play"), ("hit_point", "cost_to_play"), ("attack", "hit_point"))
@@ -37,20 +43,36 @@ def predict_types(cards: DataFrame) -> DataFrame:
     hasher = HashingTF(numFeatures=HASH_WIDTH, binary=True, inputCol="tokens", outputCol="features")
     examples = hasher.transform(
         cards.select(CARD_KEY, "card_type", split.alias("split_name"), _tokens().alias("tokens"))
-    )
+    ).drop("tokens")
     train = examples.where(F.col("split_name") == "train")
-    shown = (CARD_KEY, "card_type", "split_name")
-
-    types = sorted(row[0] for row in train.select("card_type").distinct().take(MAX_TYPES + 1))
-    if len(types) > MAX_TYPES:
-        raise ValueError(f"card_type has more than {MAX_TYPES} different values")
-    if not types:
-        return examples.select(*shown, F.lit(None).cast("string").alias("predicted_type"))
-
-    labelled = train.withColumn("label", F.array_position(F.lit(types), F.col("card_type")) - 1)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(labelled)
-    predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
-    return model.transform(examples).select(*shown, predicted.alias("predicted_type"))
+    types = train.groupBy("card_type").agg(F.count("*").alias("cards")).orderBy("card_type")
+
+    scored = examples.withColumn("best", F.lit(None).cast("struct<score double, name string>"))
+    for number, block in enumerate(batched(types.toLocalIterator(), TYPES_PER_MODEL)):
+        scored = _keep_best(store(scored).rows if number else scored, train, block)
+    return scored.selectExpr(CARD_KEY, "card_type", "split_name", "best.name AS predicted_type")
+
+
+def _keep_best(scored: DataFrame, train: DataFrame, types: Sequence[Row]) -> DataFrame:
+    """Learn these types, and put the likeliest of them in ``best`` where it beats what is there."""
+    names = [row.card_type for row in types]
+    label = F.array_position(F.lit(names), F.col("card_type")) - 1
+    learner = NaiveBayes(
+        smoothing=SMOOTHING, rawPredictionCol="scores", probabilityCol="", predictionCol=""
+    )
+    model = learner.fit(train.withColumn("label", label).where(F.col("label") >= 0))
+
+    # The model's priors are shares of its own cards. Undoing that makes models comparable.
+    own_cards = sum(row.cards + SMOOTHING for row in types)
+    top = F.array_max("scores")
+    name = F.element_at(F.lit(names), F.array_position("scores", top).cast("int"))
+    likeliest = F.struct((top + log(own_cards)).alias("score"), name.alias("name"))
+    return (
+        model.transform(scored)
+        .withColumn("scores", vector_to_array("scores"))
+        .withColumn("best", F.greatest("best", likeliest))
+        .drop("scores")
+    )
 
 
 def _tokens() -> Column:

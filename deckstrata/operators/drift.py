@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckstrata.functions.names import quote, text_literal
+from deckstrata.functions.names import quote
 from deckstrata.operators.profiling import column_profile
 from deckstrata.operators.projection import require_columns
+from deckstrata.sources.records import records_frame
 
 
 def schema_drift(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -33,31 +34,48 @@ def schema_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 def null_drift(previous: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """Per column of ``current``: nulls then and now, and the rows that lost or gained a value.
 
-    ``key`` must be filled and unique in both. Only the key and one bit per column are shuffled.
+    ``key`` must be filled and unique in both. Only the key and each row's pattern of nulls are
+    shuffled, and equal pairs of patterns are counted before they are taken apart by column.
     """
     names = current.columns
     require_columns(previous, names)
-    places = {name: divmod(index, 64) for index, name in enumerate(names)}
-
-    def null_bits(rows: DataFrame, side: str) -> DataFrame:
-        words: dict[int, list[str]] = {}
-        for name, (word, bit) in places.items():
-            words.setdefault(word, []).append(f"shiftleft(bigint({quote(name)} IS NULL), {bit})")
-        masks = (f"{' | '.join(bits)} AS {side}_{word}" for word, bits in words.items())
-        return rows.selectExpr(f"{quote(key)} AS _key", *masks)
-
-    entries = []
-    for name, (word, bit) in places.items():
-        was, now = (f"bit_get({side}_{word}, {bit})" for side in ("was", "now"))
-        entries.append(
-            f"""struct(
-                {text_literal(name.lower())} AS column_name,
-                count_if({was} = 1) AS previous_nulls,
-                count_if({now} = 1) AS current_nulls,
-                try_divide(count_if({was} = 1), count(was_0)) AS previous_share,
-                try_divide(count_if({now} = 1), count(now_0)) AS current_share,
-                count_if({was} < {now}) AS became_null,
-                count_if({was} > {now}) AS became_filled)"""
+    pattern = f"array({', '.join(f'{quote(name)} IS NULL' for name in names)})"
+    patterns = (
+        previous.selectExpr(f"{quote(key)} AS key", f"{pattern} AS was")
+        .join(current.selectExpr(f"{quote(key)} AS key", f"{pattern} AS now"), "key", "full")
+        .groupBy("was", "now")
+        .agg(F.count("*").alias("row_count"))
+    )
+    # A pattern of no rows keeps every column in the result when both tables are empty.
+    no_rows = records_frame(
+        current.sparkSession,
+        [(None, None, 0)],
+        "was array<boolean>, now array<boolean>, row_count bigint",
+    )
+    per_column = F.posexplode(F.lit([name.lower() for name in names])).alias("place", "column_name")
+
+    def rows_where(condition: str) -> str:
+        return f"sum(IF({condition}, row_count, 0))"
+
+    return (
+        patterns.union(no_rows)
+        .select("*", per_column)
+        .groupBy("column_name")
+        .agg(
+            F.expr(f"{rows_where('was[place]')} AS previous_nulls"),
+            F.expr(f"{rows_where('now[place]')} AS current_nulls"),
+            F.expr(f"{rows_where('was IS NOT NULL')} AS previous_rows"),
+            F.expr(f"{rows_where('now IS NOT NULL')} AS current_rows"),
+            F.expr(f"{rows_where('now[place] AND NOT was[place]')} AS became_null"),
+            F.expr(f"{rows_where('was[place] AND NOT now[place]')} AS became_filled"),
         )
-    paired = null_bits(previous, "was").join(null_bits(current, "now"), "_key", "full")
-    return paired.selectExpr(f"array({', '.join(entries)}) AS columns").select(F.inline("columns"))
+        .select(
+            "column_name",
+            "previous_nulls",
+            "current_nulls",
+            F.try_divide("previous_nulls", "previous_rows").alias("previous_share"),
+            F.try_divide("current_nulls", "current_rows").alias("current_share"),
+            "became_null",
+            "became_filled",
+        )
+    )

@@ -5,7 +5,7 @@ limit on depth. Each pass is written to shared storage, so losing an executor co
 most, and each join either broadcasts a side of checked size or splits its hot keys.
 """
 
-from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,26 +55,26 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``group_id`` (the smallest node connected to it either way) and ``group_size``.
 
-    The graph is contracted: every node picks the neighbour with the lowest hash, follows that
-    neighbour's pick, and is merged into it. Each pass leaves a fraction of the nodes, whatever
-    the graph's diameter (randomised contraction; Boegeholz, Brand and Todor, 2020).
+    The graph is contracted until no edge is left. Each pass leaves a fraction of the nodes,
+    whatever the graph's diameter (after Boegeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). The merges are then followed from the last back to the first.
     """
     remaining = store(edges)
-    merges: list[tuple[DataFrame, int]] = []
+    merges: list[Stored] = []
     while remaining.row_count or not merges:
-        seed = len(merges)
-        ends = remaining.rows.selectExpr("explode(array(src, dst)) AS node", _lower_end(seed))
-        picks = store(ends.groupBy("node").agg(F.expr(f"{_lowest('lower', seed)} AS label")))
-        merge = _follow(picks.rows, picks.row_count, picks.rows, picks.row_count)
-        merges.append((merge, picks.row_count))
-        contracted = _join_ends(remaining.rows, merge, picks.row_count).selectExpr(
-            "src_label AS src", "dst_label AS dst"
+        merge = _merge_neighbours(remaining.rows, seed=len(merges))
+        merges.append(merge)
+        contracted = _join_ends(remaining.rows, merge.rows, merge.row_count).selectExpr(
+            "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
         )
         remaining = _replace(remaining, store(contracted.where("src != dst").distinct()))
 
-    labels, label_rows = merges.pop()
-    for merge, merge_rows in reversed(merges):
-        labels, label_rows = _follow(merge, merge_rows, labels, label_rows), merge_rows
+    labels = merges[-1].rows
+    for later, earlier in pairwise(reversed(merges)):
+        onward = labels.selectExpr("node AS label", "label AS next_label")
+        labels = look_up(earlier.rows, onward, "label", later.row_count, "left").selectExpr(
+            "node", "coalesce(next_label, label) AS label"
+        )
     return _name_groups(labels)
 
 
@@ -88,43 +88,66 @@ def loops(edges: DataFrame) -> DataFrame:
     different marks lies on no loop. What is left is treated again under another hash. No pairs
     within a component are ever listed.
     """
-    remaining = store(edges)
-    settled: list[DataFrame] = []
-    while remaining.row_count or not settled:
-        remaining = _trim(remaining)
-        marks = _lowest_in_reach(remaining.rows, seed=len(settled))
+    given = store(edges, marked=F.expr("src != dst"))
+    # A node with an edge to itself is on a loop whatever else is found, and needs no label for it.
+    members = given.rows.where("src = dst").selectExpr("src AS node", "NULL AS label")
+    unsettled, unsettled_rows = given.rows.where("src != dst"), given.marked_count
+    seed = 0
+    while unsettled_rows and (core := _trim(unsettled, unsettled_rows)).row_count:
+        marks = _lowest_in_reach(core.rows, seed)
         inner = store(
-            _join_ends(remaining.rows, marks.rows.drop("changed"), marks.row_count)
+            _join_ends(core.rows, marks.rows.drop("changed"), marks.row_count)
             .where("src_ahead = dst_ahead AND src_behind = dst_behind")
-            .selectExpr("src", "dst", "IF(src_ahead = src_behind, src_ahead, NULL) AS label")
+            .selectExpr("src", "dst", "IF(src_ahead = src_behind, src_ahead, NULL) AS label"),
+            marked=F.col("label").isNull(),
         )
         marks.release()
-        settled.append(inner.rows.where("label IS NOT NULL"))
-        remaining = _replace(remaining, store(inner.rows.where("label IS NULL").drop("label")))
-
-    members = (
-        reduce(DataFrame.unionByName, settled)
-        .groupBy(F.col("src").alias("node"), "label")
-        .agg(F.expr("bool_or(src = dst) AS has_self_edge"))
+        core.release()
+        members = members.union(inner.rows.where("label IS NOT NULL").select("src", "label"))
+        unsettled = inner.rows.where("label IS NULL").drop("label")
+        unsettled_rows = inner.marked_count
+        seed += 1
+
+    labels = members.groupBy("node").agg(
+        F.expr("coalesce(max(label), node) AS label"),
+        F.expr("bool_or(label IS NULL) AS has_self_edge"),
     )
-    return _name_groups(members)
+    return _name_groups(labels)
+
+
+def _merge_neighbours(edges: DataFrame, seed: int) -> Stored:
+    """A ``label`` for every ``node`` that it shares only with nodes connected to it.
+
+    Every node picks its lowest-hashed neighbour, and is labelled by the edge which that neighbour
+    picked in turn. The leaves of a hub have no other choice, so they all merge in one pass.
+    """
+    pick = f"coalesce({_lowest('other', seed)} FILTER (WHERE other != node), node) AS pick"
+    neighbours = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
+    picks = store(neighbours.groupBy("node").agg(F.expr(pick)))
+    onward = picks.rows.selectExpr("node AS pick", "pick AS next_pick")
+    followed = look_up(picks.rows, onward, "pick", picks.row_count)
+    return _replace(picks, store(followed.selectExpr("node", "least(pick, next_pick) AS label")))
 
 
-def _trim(edges: Stored) -> Stored:
+def _trim(edges: DataFrame, edge_rows: int) -> Stored:
     """Peel off the edges at nodes that nothing enters or nothing leaves."""
-    while edges.row_count:
-        passable = (
-            edges.rows.selectExpr("posexplode(array(src, dst)) AS (end, node)")
-            .groupBy("node")
-            .agg(F.expr("min(end) != max(end) AS is_passable"))
-            .where("is_passable")
-            .select("node")
-        )
-        before = edges.row_count
-        edges = _replace(edges, store(_join_ends(edges.rows, passable, before)))
-        if edges.row_count > (1 - WORTHWHILE_TRIM) * before:
-            break
-    return edges
+    trimmed = _without_dead_ends(edges, edge_rows)
+    while 0 < trimmed.row_count <= (1 - WORTHWHILE_TRIM) * edge_rows:
+        edge_rows = trimmed.row_count
+        trimmed = _replace(trimmed, _without_dead_ends(trimmed.rows, edge_rows))
+    return trimmed
+
+
+def _without_dead_ends(edges: DataFrame, edge_rows: int) -> Stored:
+    passable = (
+        edges.selectExpr("posexplode(array(src, dst)) AS (end, node)")
+        .groupBy("node")
+        .agg(F.expr("min(end) != max(end) AS is_passable"))
+        .where("is_passable")
+        .select("node")
+    )
+    # An edge leaves every passable node, so there are no more of them than edges.
+    return store(_join_ends(edges, passable, edge_rows))
 
 
 def _lowest_in_reach(edges: DataFrame, seed: int) -> Stored:
@@ -134,18 +157,13 @@ def _lowest_in_reach(edges: DataFrame, seed: int) -> Stored:
     carries a mark down a long chain in ever longer jumps.
     """
     to_neighbours = edges.selectExpr(
-        "inline(array(struct(src AS node, dst AS via, true AS is_ahead),"
-        " struct(dst AS node, src AS via, false AS is_ahead)))",
-        "false AS is_own_mark",
+        "stack(2, src, dst, true, dst, src, false) AS (node, via, is_ahead)", "false AS is_own_mark"
     )
     nodes = to_neighbours.select("node").distinct()
     marks = store(nodes.selectExpr("node", "node AS ahead", "node AS behind"), marked=F.lit(True))
     while marks.marked_count:
         to_marks = marks.rows.selectExpr(
-            "node",
-            "inline(array(struct(ahead AS via, true AS is_ahead),"
-            " struct(behind AS via, false AS is_ahead)))",
-            "true AS is_own_mark",
+            "node", "stack(2, ahead, true, behind, false) AS (via, is_ahead)", "true AS is_own_mark"
         )
         answers = look_up(
             to_neighbours.unionByName(to_marks),
@@ -170,10 +188,6 @@ def _lowest(node: str, seed: int) -> str:
     return f"min_by({node}, xxhash64({seed}, {node}))"
 
 
-def _lower_end(seed: int) -> str:
-    return f"IF(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS lower"
-
-
 def _join_ends(edges: DataFrame, nodes: DataFrame, node_rows: int) -> DataFrame:
     """The edges between ``nodes``, with each end's columns as ``src_<name>`` and ``dst_<name>``."""
     joined = edges
@@ -183,19 +197,9 @@ def _join_ends(edges: DataFrame, nodes: DataFrame, node_rows: int) -> DataFrame:
     return joined
 
 
-def _follow(labels: DataFrame, label_rows: int, onward: DataFrame, onward_rows: int) -> DataFrame:
-    """Replace each label by the label that ``onward`` gives to it, if there is one."""
-    renamed = onward.selectExpr("node AS label", "label AS next_label")
-    followed = look_up(labels, renamed, "label", onward_rows, "left").selectExpr(
-        "node", "coalesce(next_label, label) AS label"
-    )
-    # The result is read several times, which is cheap only while the join is a broadcast.
-    return followed if is_broadcastable(label_rows) else store(followed).rows
-
-
 def _name_groups(labels: DataFrame) -> DataFrame:
     totals = [F.min("node").alias("group_id"), F.count("*").alias("group_size")]
-    return with_group_totals(labels, ["label"], totals, spread_by="node").drop("label")
+    return with_group_totals(store(labels).rows, ["label"], totals, spread_by="node").drop("label")
 
 
 def _replace(spent: Stored, following: Stored) -> Stored:

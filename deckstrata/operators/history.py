@@ -24,9 +24,10 @@ def version_periods(
 ) -> DataFrame:
     """One row per period in which a key existed with unchanged ``values``.
 
-    ``key``, ``time`` and ``deleted`` must be filled. Of changes with the same key and time, only
-    the last by ``sequence`` counts. The result has the key, the values, ``version_number``,
-    ``valid_from``, ``valid_to`` (null while the period lasts) and ``is_current``.
+    ``key``, ``time`` (a time without zone) and ``deleted`` must be filled. Of changes with the same
+    key and time, only the last by ``sequence`` counts. The result has the key, the values,
+    ``version_number``, ``valid_from``, ``valid_to`` (null while the period lasts) and
+    ``is_current``.
     """
     states = changes.selectExpr(
         f"{quote(key)} AS key",
@@ -75,7 +76,7 @@ def _periods(states: DataFrame, within: list[str]) -> DataFrame:
 
 def _cut_by_time(states: DataFrame, measured: DataFrame) -> DataFrame:
     """Number the rows by ``segment``, cutting at quantiles of the times in ``measured``."""
-    segments = min(4 * shuffle_partitions(states.sparkSession), MAX_SEGMENTS)
+    segments = min(16 * shuffle_partitions(states.sparkSession), MAX_SEGMENTS)
     cuts = measured.select(_moment()).approxQuantile(
         "moment", [index / segments for index in range(1, segments)], 0.25 / segments
     )
@@ -89,8 +90,9 @@ def _cut_by_time(states: DataFrame, measured: DataFrame) -> DataFrame:
 
 
 def _moment() -> Column:
-    since_1970 = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', valid_from)"
-    return F.expr(f"double({since_1970}) AS moment")
+    # timestampdiff would pass through the session's time zone, which swaps times in a skipped hour.
+    since_1970 = F.col("valid_from") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return since_1970.cast("decimal(20, 6)").cast("double").alias("moment")
 
 
 def _mend_seams(periods: DataFrame) -> DataFrame:

@@ -19,8 +19,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     values = [name for name in rows.columns if name.lower() not in map(str.lower, keys)]
     latest = F.expr(f"max_by(struct({quote_all(values)}), struct({quote_all(order)})) AS _latest")
-    unpacked = (f"_latest.{quote(name)}" if name in values else quote(name) for name in rows.columns)
-    return rows.groupBy(*map(column, keys)).agg(latest).selectExpr(*unpacked)
+    grouping = [column(name) for name in keys]
+    unpacked = rows.groupBy(*grouping).agg(latest).select(*grouping, "_latest.*")
+    return unpacked.selectExpr(*map(quote, rows.columns))
 
 
 def start_tracking(export: DataFrame, run_date: date) -> DataFrame:

@@ -51,15 +51,13 @@ def column_profile(rows: DataFrame, by: Sequence[str] = (), **measures: str) ->
 
 
 def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name``, ``row_count``, ``column_count`` and ``null_cells`` of each table, in one job."""
-    counted = {
-        name: rows.selectExpr(
-            "1L AS row_count",
-            "0 AS column_count",
-            " + ".join(f"bigint({quote(item)} IS NULL)" for item in rows.columns) + " AS null_cells",
-        )
-        for name, rows in tables.items()
-    }
+    """Per ``table_name``: ``row_count``, ``column_count`` and ``null_cells``, all in one job."""
+
+    def per_row(rows: DataFrame) -> DataFrame:
+        nulls = " + ".join(f"bigint({quote(name)} IS NULL)" for name in rows.columns)
+        return rows.selectExpr("1L AS row_count", "0 AS column_count", f"{nulls} AS null_cells")
+
+    counted = {name: per_row(rows) for name, rows in tables.items()}
     # One row per table carries its width and keeps an empty table in the result.
     widths = records_frame(
         next(iter(tables.values())).sparkSession,
@@ -112,11 +110,12 @@ def quantiles(
         )
         for name, measure in measures.items()
     ]
+    per_percent = F.inline(F.arrays_zip("pct", "estimate"))
     return (
         rows.groupBy(column(by))
         .agg(F.array(*sketches).alias("_measures"))
         .select(column(by), F.inline("_measures"), F.lit(list(percents)).alias("pct"))
         .where(F.col("value_count") > 0)
-        .select(column(by), "measure_name", "value_count", F.inline(F.arrays_zip("pct", "estimate")))
+        .select(column(by), "measure_name", "value_count", per_percent)
         .select(column(by), "measure_name", "pct", "value_count", "estimate")
     )

@@ -20,6 +20,9 @@ from deckstrata.session import shuffle_partitions
 # Keys below this share are left to adaptive execution. It bounds the hot keys at 2,000.
 MIN_HOT_SHARE = 0.001
 
+# A key with fewer rows is no burden to a task, whatever its share.
+MIN_HOT_ROWS = 1000
+
 # A lookup table of a few fixed-width columns is broadcast up to this many rows.
 BROADCAST_ROWS = 500_000
 
@@ -67,11 +70,14 @@ def find_hot_keys(rows: DataFrame, key: str, partner: DataFrame | None = None) -
         return HotKeys(key, {})
     partitions = shuffle_partitions(rows.sparkSession)
     min_share = max(0.25 / partitions, MIN_HOT_SHARE)
-    found = frequent_values(rows, F.xxhash64(column(key)), min_share).collect()
+    frequent = frequent_values(rows, F.xxhash64(column(key)), min_share).collect()
     # Pieces of a sixteenth of a partition stay even when several of them hash to one task.
-    return HotKeys(
-        key, {hot.value: ceil(16 * partitions * hot.estimated_rows / hot.table_rows) for hot in found}
-    )
+    pieces = {
+        found.value: ceil(16 * partitions * found.estimated_rows / found.table_rows)
+        for found in frequent
+        if found.estimated_rows >= MIN_HOT_ROWS
+    }
+    return HotKeys(key, pieces)
 
 
 def join_many_to_one(

@@ -85,7 +85,9 @@ def _match_by_join(
         join_many_to_many(positions, anchored_rules, "anchor")
         .where("field = match_field AND startswith(following, match_text)")
         .groupBy(*kept, "tag_name")
-        .agg(F.expr("count(DISTINCT rule_id) AS rule_count"), F.expr("min(rule_id) AS first_rule_id"))
+        .agg(
+            F.count_distinct("rule_id").alias("rule_count"), F.min("rule_id").alias("first_rule_id")
+        )
     )
     # A row collects one entry per tag at most.
     tags = F.sort_array(F.collect_list(F.struct("tag_name", "rule_count", "first_rule_id")))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from deckstrata.operators.frequent import frequent_values
 from deckstrata.operators.integrity import check_relationships, count_repeats
 from deckstrata.operators.projection import stack
-from deckstrata.operators.skew import join_many_to_one
+from deckstrata.operators.skew import join_many_to_one, look_up
 from deckstrata.plans.silver import SILVER_RULES
 from deckstrata.schema import CARD_KEY
 from deckstrata.session import map_concurrently
-from deckstrata.sources import TableReader
 from deckstrata.sources.layer import Layer
+from deckstrata.sources.scratch import store
 
 # The relationships of the report model: each parent key with the child keys that point at it.
 RELATIONSHIPS = {
@@ -25,9 +25,11 @@ RELATIONSHIPS = {
     ),
     "synergy_tag_rules.tag_name": ("synergy_combo_rules.first_tag",),
 }
+RELATED_TABLES = ("cards", "spawnables", "exile", "synergy_tag_rules", "synergy_combo_rules")
 
 # The child tables that Gold joins to the catalogue, with the flag that the card must have.
 JOINED_CHILDREN = {"spawnables": "is_spawnable", "exile": None}
+NULL_KEY = "null_key"
 
 # The columns of spawnables that are copied from the child's own card.
 COPIED_FROM_CARD = {
@@ -56,40 +58,41 @@ def model_relationships(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(checks, "parent_key").drop("parent_key")
 
 
-def lost_children(cards: DataFrame, children: DataFrame, flag: str | None = None) -> DataFrame:
-    """The child rows that a join to the cards with ``flag`` leaves out, each with its ``reason``."""
+def lost_parents(cards: DataFrame, children: DataFrame, flag: str | None = None) -> DataFrame:
+    """The card ids whose children a join to the cards with ``flag`` leaves out, and the reason."""
     admitted = F.lit(True) if flag is None else F.col(flag)
-    parents = cards.select(CARD_KEY, F.lit(True).alias("_known"), admitted.alias("_admitted"))
+    parents = cards.select(CARD_KEY, F.lit(True).alias("is_known"), admitted.alias("is_admitted"))
     reason = (
-        F.when(F.col(CARD_KEY).isNull(), "null_key")
-        .when(F.col("_known").isNull(), "unknown_card")
-        .when(F.col("_admitted").isNull(), "flag_null")
-        .when(~F.col("_admitted"), "flag_false")
+        F.when(F.col(CARD_KEY).isNull(), NULL_KEY)
+        .when(F.col("is_known").isNull(), "unknown_card")
+        .when(F.col("is_admitted").isNull(), "flag_null")
+        .when(~F.col("is_admitted"), "flag_false")
     )
     return (
-        join_many_to_one(children, parents, CARD_KEY, "left")
-        .withColumn("reason", reason)
+        children.groupBy(CARD_KEY)
+        .agg(F.count("*").alias("lost_rows"))
+        .join(parents, CARD_KEY, "left")
+        .select(CARD_KEY, reason.alias("reason"), "lost_rows")
         .where(F.col("reason").isNotNull())
-        .drop("_known", "_admitted")
     )
 
 
-def audit_join_losses(read: TableReader, quarantine: Layer) -> DataFrame:
-    """Quarantine the child rows that the Gold joins leave out, and count them per card and reason."""
-    cards = read("cards")
-    quarantine.publish_all(
-        map_concurrently(
-            quarantine.spark,
-            lambda table: lost_children(cards, read(table), JOINED_CHILDREN[table]),
-            JOINED_CHILDREN,
-        )
-    )
-    lost = {table: quarantine.read(table).select(CARD_KEY, "reason") for table in JOINED_CHILDREN}
-    return (
-        stack(lost, "child_table")
-        .groupBy("child_table", CARD_KEY, "reason")
-        .agg(F.count("*").alias("lost_rows"))
-    )
+def audit_join_losses(tables: Mapping[str, DataFrame], quarantine: Layer) -> DataFrame:
+    """Quarantine the child rows that the Gold joins leave out; count them per card and reason.
+
+    The lost ids are found from the key columns alone. While they are few, the whole rows are then
+    picked out without a shuffle.
+    """
+
+    def audit(table: str) -> DataFrame:
+        children = tables[table]
+        lost = store(lost_parents(tables["cards"], children, JOINED_CHILDREN[table]))
+        marked = look_up(children, lost.rows.drop("lost_rows"), CARD_KEY, lost.row_count, "left")
+        reason = F.when(F.col(CARD_KEY).isNull(), NULL_KEY).otherwise(F.col("reason"))
+        quarantine.publish(table, marked.withColumn("reason", reason).where("reason IS NOT NULL"))
+        return lost.rows
+
+    return stack(map_concurrently(quarantine.spark, audit, JOINED_CHILDREN), "child_table")
 
 
 def repeated_children(spawnables: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def repeated_children(spawnables: DataFrame) -> DataFrame:
 
 def copy_mismatches(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
     """Per child card and copied column, the spawn rows that disagree with the card itself."""
-    copies = spawnables.where("child_card_id IS NOT NULL").select("child_card_id", *COPIED_FROM_CARD)
+    copies = spawnables.select("child_card_id", *COPIED_FROM_CARD).dropna(subset="child_card_id")
     originals = cards.select(F.col(CARD_KEY).alias("child_card_id"), *COPIED_FROM_CARD.values())
     differing = [
         F.expr(f"count_if(NOT {copy} <=> {original}) AS {copy}")

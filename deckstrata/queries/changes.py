@@ -57,7 +57,8 @@ CHANGED_ROWS_EXTRACT_SQL = f"""
     SELECT narrowed.*, greatest(created_date, modified_date) AS changed_at
     FROM {sql.SILVER["cards"]} narrowed JOIN cards USING (card_id)
     WHERE coalesce(
-        changed_at >= (SELECT max(greatest(created_date, modified_date)) FROM cards_previous), true)"""
+        changed_at >= (SELECT max(greatest(created_date, modified_date)) FROM cards_previous),
+        true)"""
 
 
 def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ SNAPSHOT_MERGE_SQL = f"""
 
 
 def spawn_chain_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring last week's stored ``spawn_chain`` up to date, and list the parents whose rows changed."""
+    """Bring last week's stored ``spawn_chain`` up to date, and list the affected parents."""
     gold = Lakehouse.scratch(spark).gold
     build_gold(silver_reader(spark, data_dir, cards="cards_previous"), gold, ["spawn_chain"])
     read_silver = silver_reader(spark, data_dir)
@@ -150,7 +151,8 @@ def card_history(spark: SparkSession, data_dir: str) -> DataFrame:
 CARD_HISTORY_SQL = f"""
     WITH states AS (
         SELECT card_id AS id, modified_date AS valid_from, if(is_deleted, NULL, card) AS state
-        FROM (SELECT *, struct_pack(*COLUMNS(* EXCLUDE (modified_date, edit_id, is_deleted))) AS card
+        FROM (SELECT *,
+                     struct_pack(*COLUMNS(* EXCLUDE (modified_date, edit_id, is_deleted))) AS card
               FROM {sql.USABLE_EDITS})
         QUALIFY edit_id = max(edit_id) OVER (PARTITION BY card_id, modified_date)),
     starts AS (

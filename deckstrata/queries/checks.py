@@ -6,19 +6,21 @@ from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.plans.legacy import LEGACY_TABLE, repair_legacy_snapshot
 from deckstrata.quality.catalogue import cards_entered_twice, flag_violations, label_spellings
 from deckstrata.quality.children import (
+    RELATED_TABLES,
     audit_join_losses,
     copy_mismatches,
     model_relationships,
     repeated_children,
 )
+from deckstrata.quality.scorecard import SCORECARD_TABLE, run_quality_checks
 from deckstrata.queries import plain_sql as sql
 from deckstrata.queries.inputs import read_table, read_tables, snapshots
+from deckstrata.queries.profiles import STRUCTURAL_NULLS_SQL
 
 
 def relationship_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated, null, orphaned and childless keys in each relationship of the report model."""
-    tables = ("cards", "spawnables", "exile", "synergy_tag_rules", "synergy_combo_rules")
-    return model_relationships(read_tables(spark, data_dir, *tables))
+    return model_relationships(read_tables(spark, data_dir, *RELATED_TABLES))
 
 
 RELATIONSHIP_CHECK_SQL = sql.union_all(
@@ -43,8 +45,9 @@ RELATIONSHIP_CHECK_SQL = sql.union_all(
 
 
 def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the child rows that the Gold joins leave out, and count them by card and reason."""
-    return audit_join_losses(snapshots(spark, data_dir).read, Lakehouse.scratch(spark).quarantine)
+    """Quarantine the child rows that the Gold joins leave out; count them by card and reason."""
+    tables = read_tables(spark, data_dir, "cards", "spawnables", "exile")
+    return audit_join_losses(tables, Lakehouse.scratch(spark).quarantine)
 
 
 JOIN_LOSS_AUDIT_SQL = """
@@ -150,6 +153,38 @@ LABEL_VARIANTS_SQL = """
     QUALIFY count(*) OVER forms > 1"""
 
 
+def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all checks and store their findings; return each kind of fault with its rate."""
+    lakehouse = Lakehouse.scratch(spark)
+    run_quality_checks(snapshots(spark, data_dir).read, lakehouse.audit, lakehouse.quarantine)
+    return lakehouse.audit.read(SCORECARD_TABLE)
+
+
+QUALITY_SCORECARD_SQL = sql.union_all(
+    f"""SELECT *, faults / nullif(table_rows, 0) AS faults_per_row
+        FROM (SELECT '{check}' AS check_name, '{table}' AS table_name,
+                     coalesce((SELECT {faults}), 0)::BIGINT AS faults,
+                     {sql.row_count(table)} AS table_rows)"""
+    for (table, check), faults in {
+        ("cards", "unexplained_veteran_values"): f"""sum(unexpected_count)
+            FROM ({STRUCTURAL_NULLS_SQL})""",
+        ("cards", "broken_flag_rules"): f"count(*) FROM ({CARD_FLAG_VIOLATIONS_SQL})",
+        ("cards", "surplus_cards"): f"""count(*) - count(DISTINCT first_card_id)
+            FROM ({DUPLICATE_CARDS_SQL})""",
+        ("cards", "misspelled_labels"): f"""sum(card_count)
+            FROM ({LABEL_VARIANTS_SQL}) WHERE spelling != main_spelling""",
+        ("spawnables", "surplus_spawn_rows"): f"""count(*) - count(DISTINCT narrowed)
+            FROM {sql.SILVER["spawnables"]} narrowed""",
+        ("spawnables", "miscopied_spawn_values"): f"""sum(differing_rows)
+            FROM ({SPAWN_COPY_MISMATCH_SQL})""",
+        ("spawnables", "lost_spawn_rows"): f"""count(*) - {sql.row_count(sql.GOLD["spawn_chain"])}
+            FROM spawnables""",
+        ("exile", "lost_exile_rows"): f"""count(*) - {sql.row_count(sql.GOLD["exile_data"])}
+            FROM exile""",
+    }.items()
+)
+
+
 def legacy_snapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old catalogue snapshot as stored in the declared types, with each row's bad columns."""
     lakehouse = Lakehouse.scratch(spark)

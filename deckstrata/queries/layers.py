@@ -14,7 +14,7 @@ from deckstrata.sources.layer import Layer
 
 
 def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the six snapshots over a Bronze that holds an old catalogue, and profile every column."""
+    """Land the six snapshots over a Bronze that holds an old catalogue; profile every column."""
     bronze = Lakehouse.scratch(spark).bronze
     land_snapshots(snapshots(spark, data_dir, cards="cards_legacy"), bronze, ["cards"])
     land_snapshots(snapshots(spark, data_dir), bronze)
@@ -28,7 +28,7 @@ BRONZE_LAND_SQL = sql.union_all(
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Narrow the six source tables to Silver, and count the rows and nulls of every stored column."""
+    """Narrow the six source tables to Silver; count the rows and nulls of every stored column."""
     return _column_profiles(lakehouse_with_silver(spark, data_dir).silver).drop("data_type")
 
 

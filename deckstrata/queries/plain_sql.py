@@ -33,7 +33,8 @@ USABLE_EDITS = f"""(
 
 LATEST_EDITS = f"""(
     SELECT * FROM {USABLE_EDITS}
-    QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY modified_date DESC, edit_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY card_id ORDER BY modified_date DESC, edit_id DESC) = 1)"""
 
 EDITED_CARDS = f"""(
     WITH winners AS (
@@ -85,7 +86,8 @@ def columns(table: str) -> str:
         SELECT column_name, column_position, data_type, row_count, row_count - filled AS null_count
         FROM (SELECT column_name, (row_number() OVER ())::INT AS column_position,
                      CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
-                          WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS data_type
+                          WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type)
+                     END AS data_type
               FROM (DESCRIBE SELECT * FROM {table}))
         JOIN (SELECT * FROM (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM {table})
               UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE (row_count)))))
@@ -103,7 +105,7 @@ def summary(tables: dict[str, str]) -> str:
 
 
 def cells(table: str) -> str:
-    """A subquery with one row per card and column: ``key``, ``column_name`` and ``cell`` as text."""
+    """A subquery with a row per card and column: ``key``, ``column_name``, ``cell`` as text."""
     return f"""(
         SELECT * FROM (SELECT card_id AS key, COLUMNS(*)::VARCHAR FROM {table})
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (key)))))"""

@@ -29,7 +29,8 @@ def structural_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 STRUCTURAL_NULLS_SQL = f"""
     SELECT column_name, is_veteran, count(*) AS row_count, count(*) - count(cell) AS null_count,
            null_count / row_count AS null_share,
-           CASE is_veteran WHEN true THEN null_count WHEN false THEN count(cell) END AS unexpected_count
+           CASE is_veteran WHEN true THEN null_count WHEN false THEN count(cell) END
+               AS unexpected_count
     FROM {sql.cells("cards")} JOIN cards ON card_id = key
     WHERE column_name LIKE 'veteran%' AND column_name != 'veteran_image_path'
     GROUP BY column_name, is_veteran"""
@@ -58,22 +59,25 @@ NULL_RATE_DRIFT_SQL = f"""
            earlier.null_count / nullif(earlier.row_count, 0) AS previous_share,
            later.null_count / nullif(later.row_count, 0) AS current_share,
            coalesce(emptied, 0) AS became_null, coalesce(filled, 0) AS became_filled
-    FROM {sql.columns("cards_previous")} earlier JOIN {sql.columns("cards")} later USING (column_name)
+    FROM {sql.columns("cards_previous")} earlier
+    JOIN {sql.columns("cards")} later USING (column_name)
     LEFT JOIN (
         SELECT column_name, count(was.cell) FILTER (now.cell IS NULL) AS emptied,
                count(now.cell) FILTER (was.cell IS NULL) AS filled
-        FROM {sql.cells("cards_previous")} was JOIN {sql.cells("cards")} now USING (key, column_name)
+        FROM {sql.cells("cards_previous")} was
+        JOIN {sql.cells("cards")} now USING (key, column_name)
         GROUP BY column_name) USING (column_name)"""
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the old catalogue snapshot's columns differ from today's, and what of that reaches Silver."""
+    """How the old catalogue's columns differ from today's, and what of that reaches Silver."""
     return catalogue_drift(*read_tables(spark, data_dir, "cards_legacy", "cards").values())
 
 
 SCHEMA_DRIFT_REPORT_SQL = f"""
     SELECT *, drift != 'same' AND coalesce(new_position <= 23, false) AS affects_silver
-    FROM (SELECT column_name, was.column_position AS old_position, now.column_position AS new_position,
+    FROM (SELECT column_name,
+                 was.column_position AS old_position, now.column_position AS new_position,
                  was.data_type AS old_type, now.data_type AS new_type,
                  was.row_count - was.null_count AS old_filled,
                  now.row_count - now.null_count AS new_filled,

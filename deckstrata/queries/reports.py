@@ -61,7 +61,8 @@ REPORT_REFRESH_SQL = """
            veteran_count / nullif(sum(veteran_count) OVER (), 0) AS veteran_share,
            coalesce(sum(children) FILTER (is_spawnable), 0)::BIGINT AS spawn_rows
     FROM cards
-    LEFT JOIN (SELECT card_id, count(*) AS children FROM spawnables GROUP BY card_id) USING (card_id)
+    LEFT JOIN (SELECT card_id, count(*) AS children FROM spawnables GROUP BY card_id)
+        USING (card_id)
     GROUP BY card_nation"""
 
 
@@ -113,7 +114,8 @@ def top_spawners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_SPAWNERS_SQL = """
     SELECT card_nation,
-           (row_number() OVER (PARTITION BY card_nation ORDER BY count(*) DESC, card_id))::INT AS place,
+           (row_number() OVER (PARTITION BY card_nation ORDER BY count(*) DESC, card_id))::INT
+               AS place,
            card_id, card_name, count(*) AS spawn_rows, count(DISTINCT child_card_id) AS child_cards
     FROM cards JOIN spawnables USING (card_id) WHERE is_spawnable
     GROUP BY card_nation, card_id, card_name QUALIFY place <= 10"""

@@ -1,7 +1,6 @@
 """A page of slices as report users compose them, one for each way in which filters travel."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deckstrata.operators.projection import stack
 from deckstrata.plans.gold import gold_table
@@ -14,29 +13,29 @@ from deckstrata.session import map_concurrently
 SAVED_SLICES = {
     "children_of_active_cards": Slice(
         "spawnables",
-        {"children": Measure(), "avg_attack": Measure(F.avg, "spawn_attack")},
+        {"children": Measure(), "avg_attack": Measure("avg", "spawn_attack")},
         by=["card_nation", "spawn_card_type"],
         filters={"cards": "status = 'Active'"},
     ),
     "cards_with_strong_children": Slice(
         "cards",
-        {"cards": Measure(), "avg_cost": Measure(F.avg, "cost_to_play")},
+        {"cards": Measure(), "avg_cost": Measure("avg", "cost_to_play")},
         by=["expansion", "card_rarity"],
         filters={"spawnables": "spawn_attack >= 5"},
     ),
     "lent_permanent_spawners": Slice(
         "exile",
-        {"loans": Measure(), "cards": Measure(F.count_distinct, "card_id")},
+        {"loans": Measure(), "cards": Measure("distinct", "card_id")},
         by=["also_used_by"],
         filters={"cards": "is_permanent_pool", "spawnables": "child_card_id IS NOT NULL"},
     ),
     "loans_by_card_type": Slice("exile", {"loans": Measure()}, by=["card_type"]),
     "weather_costs": Slice(
-        "forecast", {"avg_cost": Measure(F.avg, "forecast_card_cost")}, by=["parent_card_name"]
+        "forecast", {"avg_cost": Measure("avg", "forecast_card_cost")}, by=["parent_card_name"]
     ),
     "rules_per_tag": Slice("synergy_tag_rules", {"rules": Measure()}, by=["tag_name"]),
     "best_combo_per_tag": Slice(
-        "synergy_combo_rules", {"best_score": Measure(F.max, "synergy_score")}, by=["first_tag"]
+        "synergy_combo_rules", {"best_score": Measure("max", "synergy_score")}, by=["first_tag"]
     ),
 }
 
@@ -71,13 +70,16 @@ GOLD_ADHOC_SLICING_SQL = sql.union_all(
                                IN (COLUMNS(* EXCLUDE (first_group, second_group))))"""
     for name, statement in {
         "children_of_active_cards": """
-            SELECT card_nation, spawn_card_type, count(*) AS children, avg(spawn_attack) AS avg_attack
+            SELECT card_nation, spawn_card_type, count(*) AS children,
+                   avg(spawn_attack) AS avg_attack
             FROM spawnables JOIN cards USING (card_id) WHERE status = 'Active'""",
         "cards_with_strong_children": """
-            SELECT expansion, card_rarity, count(*) AS cards, avg(cost_to_play) AS avg_cost FROM cards
+            SELECT expansion, card_rarity, count(*) AS cards, avg(cost_to_play) AS avg_cost
+            FROM cards
             WHERE card_id IN (SELECT card_id FROM spawnables WHERE spawn_attack >= 5)""",
         "lent_permanent_spawners": """
-            SELECT also_used_by, NULL, count(*) AS loans, count(DISTINCT card_id) AS cards FROM exile
+            SELECT also_used_by, NULL, count(*) AS loans, count(DISTINCT card_id) AS cards
+            FROM exile
             WHERE card_id IN (SELECT card_id FROM cards WHERE is_permanent_pool)
               AND card_id IN (SELECT card_id FROM spawnables WHERE child_card_id IS NOT NULL)""",
         "loans_by_card_type": """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deckstrata.queries.inputs import read_tables
-from deckstrata.reports.spawn_graph import descendants, endless_spawners, families, spawn_links
+from deckstrata.reports.spawn_graph import descendants, endless_spawners, families
 
 _LINKS = """links AS (
     SELECT DISTINCT card_id AS parent, child_card_id AS child
@@ -12,7 +12,7 @@ _LINKS = """links AS (
 
 def spawn_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card that a card can bring into play, directly or through its children."""
-    return descendants(_links(spark, data_dir))
+    return descendants(**read_tables(spark, data_dir, "cards", "spawnables"))
 
 
 SPAWN_DESCENDANTS_SQL = f"""
@@ -29,7 +29,7 @@ SPAWN_DESCENDANTS_SQL = f"""
 
 def spawn_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The family of every card that spawns or is spawned."""
-    return families(_links(spark, data_dir))
+    return families(**read_tables(spark, data_dir, "cards", "spawnables"))
 
 
 SPAWN_FAMILIES_SQL = f"""
@@ -48,7 +48,7 @@ SPAWN_FAMILIES_SQL = f"""
 
 def spawn_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that can spawn themselves again, and so never stop spawning."""
-    return endless_spawners(_links(spark, data_dir))
+    return endless_spawners(**read_tables(spark, data_dir, "cards", "spawnables"))
 
 
 SPAWN_LOOPS_SQL = f"""
@@ -58,7 +58,3 @@ SPAWN_LOOPS_SQL = f"""
     FROM paths there
     JOIN paths back ON back.card_id = there.descendant_id AND back.descendant_id = there.card_id
     GROUP BY there.card_id"""
-
-
-def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spawn_links(**read_tables(spark, data_dir, "cards", "spawnables"))

@@ -1,4 +1,4 @@
-"""Single reads and writes that return the stored rows themselves, where the builds return counts."""
+"""Single reads and writes. They return the stored rows, where the builds return counts."""
 
 from contextlib import suppress
 

@@ -25,7 +25,8 @@ def stream_latest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_after(stream, lakehouse.silver, CURRENT_TABLE)
 
 
-STREAM_LATEST_CARDS_SQL = f"SELECT * EXCLUDE (is_deleted) FROM {sql.LATEST_EDITS} WHERE NOT is_deleted"
+STREAM_LATEST_CARDS_SQL = f"""
+    SELECT * EXCLUDE (is_deleted) FROM {sql.LATEST_EDITS} WHERE NOT is_deleted"""
 
 
 def stream_spawn_chain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ WAREHOUSE_GOLD_CREATE_SQL = f"SELECT *, 'refused' AS second_create FROM ({_WAREH
 
 
 def warehouse_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh last week's Warehouse from the new export, and measure each table before and after."""
+    """Refresh last week's Warehouse from the new export; measure each table before and after."""
     lakehouse = lakehouse_with_silver(spark, data_dir, cards="cards_previous")
     silver, warehouse = lakehouse.silver, lakehouse.warehouse
     create_warehouse(silver, warehouse, PREVIOUS_EXPORT_DATE)
@@ -80,7 +80,7 @@ WAREHOUSE_GOLD_REFRESH_SQL = f"""
 
 
 def gold_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare a current Lakehouse Gold, row by row, with a Warehouse that missed the last refresh."""
+    """Compare a current Lakehouse Gold, row by row, with a Warehouse that missed a refresh."""
     lakehouse = lakehouse_with_silver(spark, data_dir, cards="cards_previous")
     create_warehouse(lakehouse.silver, lakehouse.warehouse, PREVIOUS_EXPORT_DATE)
     build_silver(snapshots(spark, data_dir).read, lakehouse.silver, ["cards"])

@@ -12,7 +12,7 @@ from deckstrata.schema import CARD_KEY
 
 
 def spawn_profile(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
-    """The spawned children by their parent's nation and their own type, whatever the parent's flag."""
+    """The spawned children by their parent's nation and their own type, whatever its flag."""
     stats = ("spawn_attack", "spawn_hit_point")
     per_parent = spawnables.groupBy(CARD_KEY, "spawn_card_type").agg(
         F.count("*").alias("spawn_rows"),

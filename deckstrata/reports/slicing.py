@@ -1,6 +1,6 @@
 """The questions that report users put together themselves over the Gold base tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +16,31 @@ from deckstrata.sources import TableReader
 CHILD_TABLES = ("spawnables", "exile")
 RELATED_TABLES = ("cards", *CHILD_TABLES)
 
+AGGREGATES = {
+    "count": F.count,
+    "distinct": F.count_distinct,
+    "sum": F.sum,
+    "avg": F.avg,
+    "min": F.min,
+    "max": F.max,
+}
+
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate function such as ``F.avg`` over a column; without a column, over the rows."""
+    """One of the ``AGGREGATES`` over a column; without a column, the number of rows."""
 
-    function: Callable[[Column], Column] = F.count
+    function: str = "count"
     of: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.function not in AGGREGATES:
+            raise ValueError(f"{self.function} is not one of {', '.join(AGGREGATES)}")
+
+    def aggregate(self) -> Column:
+        """The measure as an aggregate expression."""
+        return AGGREGATES[self.function](column(self.of)) if self.of else F.count("*")
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -75,8 +92,5 @@ def answer(read_gold: TableReader, request: Slice) -> DataFrame:
         )
     require_columns(rows, needed)
     return rows.groupBy(*map(column, request.by)).agg(
-        *(
-            measure.function(column(measure.of) if measure.of else F.lit(1)).alias(name)
-            for name, measure in request.measures.items()
-        )
+        *(measure.aggregate().alias(name) for name, measure in request.measures.items())
     )

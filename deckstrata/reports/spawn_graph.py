@@ -16,21 +16,23 @@ def spawn_links(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
     return linked.toDF("src", "dst").distinct()
 
 
-def descendants(links: DataFrame) -> DataFrame:
+def descendants(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
     """Every card that a card can bring into play, with the fewest links that it takes."""
-    return graph.shortest_hops(links).selectExpr("src AS card_id", "dst AS descendant_id", "hops")
+    return graph.shortest_hops(spawn_links(cards, spawnables)).selectExpr(
+        "src AS card_id", "dst AS descendant_id", "hops"
+    )
 
 
-def families(links: DataFrame) -> DataFrame:
-    """The groups of cards that spawning connects, which have to be rotated or rebalanced together."""
-    return graph.connected_components(links).selectExpr(
+def families(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
+    """The groups of cards that spawning connects, which must be rotated or rebalanced together."""
+    return graph.connected_components(spawn_links(cards, spawnables)).selectExpr(
         "node AS card_id", "group_id AS family_id", "group_size AS family_size"
     )
 
 
-def endless_spawners(links: DataFrame) -> DataFrame:
+def endless_spawners(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
     """The cards that can spawn themselves again, grouped by the loops that they share."""
-    return graph.loops(links).selectExpr(
+    return graph.loops(spawn_links(cards, spawnables)).selectExpr(
         "node AS card_id",
         "group_id AS loop_id",
         "group_size AS loop_size",

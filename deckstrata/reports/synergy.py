@@ -12,7 +12,8 @@ SEARCHED_FIELDS = ("keywords", "card_effect", "card_type", "card_sub_type")
 def card_tags(cards: DataFrame, tag_rules: DataFrame) -> DataFrame:
     """One row per card and tag, with the number of rules that give it and the first of them."""
     tagged = with_tags(cards, [CARD_KEY], tag_rules, SEARCHED_FIELDS)
-    return tagged.select(CARD_KEY, F.inline("tags"))
+    # A plain inline makes Spark filter on the array's size first, and so match every rule twice.
+    return tagged.select(CARD_KEY, F.inline_outer("tags")).where(F.col("tag_name").isNotNull())
 
 
 def combo_pair_counts(cards: DataFrame, tag_rules: DataFrame, combo_rules: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def combo_pair_counts(cards: DataFrame, tag_rules: DataFrame, combo_rules: DataF
         "combo_id", "second_tag", "posexplode(array(first_tag, second_tag)) AS (side, tag)"
     )
     counted = (
-        tag_sets.withColumn("tag", F.explode("tags"))
+        tag_sets.withColumn("tag", F.explode_outer("tags"))
         .join(sides, "tag")
         .groupBy("combo_id", "card_nation")
         .agg(
