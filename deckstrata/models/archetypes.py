@@ -26,8 +26,8 @@ def cluster_units(cards: DataFrame, archetypes: int = 8) -> DataFrame:
     """The ``archetype`` of every card that has all four stats, and that archetype's size."""
     units = cards.dropna(subset=CARD_STATS)
     points = store(units.groupBy(*CARD_STATS).agg(F.count("*").alias("cards")))
-    if not points.row_count:
-        return units.selectExpr(CARD_KEY, "0 AS archetype", "0L AS archetype_size")
+    if points.row_count < 2:
+        return units.selectExpr(CARD_KEY, "0 AS archetype", f"{units.count()}L AS archetype_size")
 
     features = _standardised(points.rows)
     # Seeding draws points by partition and position, so both are made to follow from the data.

@@ -5,10 +5,14 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The sketches of the scan's tasks are merged by this many tasks, not by a single one.
 MERGING_TASKS = 64
 
 
+def merging_task() -> Column:
+    """A key to group by, so that a huge scan's sketches are merged by many tasks and not by one."""
+    return F.spark_partition_id() % MERGING_TASKS
+
+
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
     """``value``, ``estimated_rows`` and ``table_rows`` for the values that dominate a table.
 
@@ -20,7 +24,7 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     # leave out a value whose count is within twice that, so k is sized for twice the error.
     tracked = ceil(2 * 2.625 / (min_share / 4))
     merged = (
-        rows.select(value.alias("value"), (F.spark_partition_id() % MERGING_TASKS).alias("task"))
+        rows.select(value.alias("value"), merging_task().alias("task"))
         .groupBy("task")
         .agg(
             F.expr(f"approx_top_k(value, {tracked}, {tracked})").alias("counted"),

@@ -199,7 +199,7 @@ def _join_ends(edges: DataFrame, nodes: DataFrame, node_rows: int) -> DataFrame:
 
 def _name_groups(labels: DataFrame) -> DataFrame:
     totals = [F.min("node").alias("group_id"), F.count("*").alias("group_size")]
-    return with_group_totals(store(labels).rows, ["label"], totals, spread_by="node").drop("label")
+    return with_group_totals(labels, ["label"], totals).drop("label")
 
 
 def _replace(spent: Stored, following: Stored) -> Stored:

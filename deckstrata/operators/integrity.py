@@ -53,7 +53,7 @@ def find_copies(
     """
     narrow = rows.select(column(key), *map(column, shown), row_digest(compared).alias("_digest"))
     totals = [F.min(column(key)).alias("first_key"), F.count("*").alias("group_size")]
-    grouped = with_group_totals(narrow, ["_digest"], totals, spread_by=key)
+    grouped = with_group_totals(narrow, ["_digest"], totals)
     return grouped.where(F.col("group_size") > 1).drop("_digest")
 
 
@@ -95,7 +95,7 @@ def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min_by("spelling", F.struct(-F.col("row_count"), "spelling")).alias("main_spelling"),
     ]
     return (
-        with_group_totals(spellings, ["column_name", "plain_form"], totals, spread_by="spelling")
+        with_group_totals(spellings, ["column_name", "plain_form"], totals)
         .where(F.col("spellings") > 1)
         .select("column_name", "spelling", "plain_form", "row_count", "main_spelling")
     )

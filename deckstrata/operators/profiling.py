@@ -2,21 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckstrata.functions.names import column, quote, text_literal
+from deckstrata.operators.frequent import merging_task
 from deckstrata.operators.projection import keep_columns, stack
 from deckstrata.sources.records import records_frame
 
 # 2^14 registers give a standard error of 0.8 %. Values are hashed first because the sketch takes
 # only some types and passes over empty text.
-DISTINCT_ESTIMATE = (
-    "hll_sketch_estimate(hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), 14))"
-)
-
-# A quantile is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 10_000
+_DISTINCT_SKETCH = "hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), 14)"
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -50,6 +46,28 @@ def column_profile(rows: DataFrame, by: Sequence[str] = (), **measures: str) ->
     return profiled.select(*groups, F.inline("_columns"))
 
 
+def distinct_estimates(rows: DataFrame) -> DataFrame:
+    """Per column: its exact rows and nulls, and an estimate of how many different values it has."""
+    sketched = column_profile(
+        rows.withColumn("_task", merging_task()), by=["_task"], sketch=_DISTINCT_SKETCH
+    )
+    # One row per column keeps it in the result when the table is empty.
+    columns = records_frame(
+        rows.sparkSession,
+        [(name.lower(), 0, 0) for name in rows.columns],
+        "column_name string, row_count bigint, null_count bigint",
+    )
+    return (
+        sketched.unionByName(columns, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("null_count").alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )
+
+
 def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``table_name``: ``row_count``, ``column_count`` and ``null_cells``, all in one job."""
 
@@ -95,27 +113,3 @@ def nulls_by_flag(rows: DataFrame, flag: str, columns: Sequence[str]) -> DataFra
         (nulls / total).alias("null_share"),
         unexpected.alias("unexpected_count"),
     )
-
-
-def quantiles(
-    rows: DataFrame, by: str, measures: Mapping[str, Column], percents: Sequence[int]
-) -> DataFrame:
-    """Estimated percentiles of each measure per group, with the exact number of values."""
-    fractions = [percent / 100 for percent in percents]
-    sketches = [
-        F.struct(
-            F.lit(name).alias("measure_name"),
-            F.count(measure).alias("value_count"),
-            F.percentile_approx(measure, fractions, QUANTILE_ACCURACY).alias("estimate"),
-        )
-        for name, measure in measures.items()
-    ]
-    per_percent = F.inline(F.arrays_zip("pct", "estimate"))
-    return (
-        rows.groupBy(column(by))
-        .agg(F.array(*sketches).alias("_measures"))
-        .select(column(by), F.inline("_measures"), F.lit(list(percents)).alias("pct"))
-        .where(F.col("value_count") > 0)
-        .select(column(by), "measure_name", "value_count", per_percent)
-        .select(column(by), "measure_name", "pct", "value_count", "estimate")
-    )

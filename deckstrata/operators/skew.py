@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from deckstrata.functions.names import column, quote, quote_all
 from deckstrata.operators.frequent import frequent_values
 from deckstrata.session import shuffle_partitions
+from deckstrata.sources.scratch import store
 
 # Keys below this share are left to adaptive execution. It bounds the hot keys at 2,000.
 MIN_HOT_SHARE = 0.001
@@ -135,25 +136,14 @@ def look_up(
     return join_many_to_one(many, one, key, how, hot)
 
 
-def with_group_totals(
-    rows: DataFrame, group: Sequence[str], totals: Sequence[Column], spread_by: str
-) -> DataFrame:
+def with_group_totals(rows: DataFrame, group: Sequence[str], totals: Sequence[Column]) -> DataFrame:
     """Give every row the aggregates of its group, as a window would, with no group in one task.
 
-    Rows are dealt into pieces by ``spread_by``, a column that varies within a group. The totals
-    are aggregated before the shuffle and sent back to just those pieces that their group has rows
-    in. Null is a group like any other.
+    The totals are aggregated before the shuffle and joined back with the hot groups split. That
+    takes three passes, so the rows are stored first. Null is a group like any other.
     """
-    pieces = shuffle_partitions(rows.sparkSession)
-    dealt = rows.selectExpr(
-        "*",
-        f"struct({quote_all(group)}) AS _group",
-        f"pmod(xxhash64({quote(spread_by)}), {pieces}) AS _piece",
-    )
-    # The set holds piece numbers, so it never has more entries than there are partitions.
-    per_group = dealt.groupBy("_group").agg(*totals, F.collect_set("_piece").alias("_piece"))
-    per_piece = per_group.withColumn("_piece", F.explode("_piece"))
-    return dealt.join(per_piece, ["_group", "_piece"]).drop("_group", "_piece")
+    keyed = store(rows).rows.selectExpr("*", f"struct({quote_all(group)}) AS _group")
+    return join_many_to_one(keyed, keyed.groupBy("_group").agg(*totals), "_group").drop("_group")
 
 
 def _key_type(rows: DataFrame, key: str) -> str | None:

@@ -53,7 +53,7 @@ def extract_changed_cards(
     filtering. The mark moves only after the batch is written, so a run that dies in between loses
     nothing: its rows are taken again. Give the batches a folder apart from the full snapshots.
     """
-    mark, run = read_mark(batches), batches.last_run() + 1
+    mark, run = read_mark(batches), batches.start_run()
     changed = cards_where(changed_since(mark)).withColumn("changed_at", F.greatest(*AUDIT_COLUMNS))
     batches.write(CHANGES_TABLE, keep_columns(changed, [*CARD_COLUMNS, "changed_at"]), run)
 

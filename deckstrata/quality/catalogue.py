@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from deckstrata.functions.rows import labels_where
 from deckstrata.operators.drift import schema_drift
 from deckstrata.operators.integrity import find_copies, spelling_variants
-from deckstrata.operators.profiling import nulls_by_flag, quantiles
+from deckstrata.operators.profiling import nulls_by_flag
+from deckstrata.operators.quantiles import quantiles
 from deckstrata.schema import (
     CARD_ATTRIBUTES,
     CARD_COLUMNS,
@@ -69,7 +70,8 @@ def catalogue_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def stat_spread(cards: DataFrame) -> DataFrame:
-    """Estimated percentiles of the stats and of the rules text's length, per card type."""
+    """Percentiles of the stats and of the rules text's length, per card type."""
     measures = {name: F.col(name) for name in CARD_STATS}
     measures["effect_length"] = F.length("card_effect")
-    return quantiles(cards, "card_type", measures, PERCENTILES)
+    spread = quantiles(cards, "card_type", measures, PERCENTILES)
+    return spread.withColumnRenamed("value", "estimate")

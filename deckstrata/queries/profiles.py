@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deckstrata.operators.drift import null_drift
-from deckstrata.operators.profiling import DISTINCT_ESTIMATE, column_profile, null_counts
+from deckstrata.operators.profiling import distinct_estimates, null_counts
 from deckstrata.operators.projection import stack, with_null_flags
 from deckstrata.quality.catalogue import catalogue_drift, stat_spread, veteran_nulls
 from deckstrata.quality.children import hot_parents
@@ -89,18 +89,28 @@ SCHEMA_DRIFT_REPORT_SQL = f"""
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls and an estimate of the distinct values in each column of the two main tables."""
-    profiles = {
-        name: column_profile(rows, distinct_estimate=DISTINCT_ESTIMATE)
-        for name, rows in read_tables(spark, data_dir, "cards", "spawnables").items()
-    }
-    return stack(profiles, "table_name").drop("column_position", "data_type")
+    tables = read_tables(spark, data_dir, "cards", "spawnables")
+    return stack({name: distinct_estimates(rows) for name, rows in tables.items()}, "table_name")
 
 
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of stats and text length per card type, to spot outliers early."""
+    """The spread of stats and text length per card type, to spot outliers early."""
     return stat_spread(read_table(spark, data_dir, "cards"))
 
 
+APPROX_STAT_QUANTILES_SQL = """
+    WITH ranked AS (
+        SELECT *, row_number() OVER (series ORDER BY value) AS place,
+               count(*) OVER series AS value_count
+        FROM (SELECT card_type, cost_to_play, cost_to_operate, attack, hit_point,
+                     length(card_effect)::INT AS effect_length FROM cards)
+        UNPIVOT (value FOR measure_name IN (COLUMNS(* EXCLUDE (card_type))))
+        WINDOW series AS (PARTITION BY card_type, measure_name))
+    SELECT card_type, measure_name, pct, value_count, min(value) AS estimate
+    FROM (SELECT *, unnest([25, 50, 75, 99]) AS pct FROM ranked)
+    WHERE place * 100 >= pct * value_count GROUP BY ALL"""
+
+
 def approx_hot_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that hold a hundredth or more of a child table, and so dominate its Gold table."""
     return hot_parents(read_tables(spark, data_dir, "spawnables", "exile"))

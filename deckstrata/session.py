@@ -18,6 +18,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Snapshots written by pandas hold nanosecond times, which Spark otherwise refuses to open.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # The state of a stream can outgrow memory, so it is kept on disk and saved by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for each column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

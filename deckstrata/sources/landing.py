@@ -13,10 +13,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from deckstrata.sources.filesystem import escape_glob, glob
+from deckstrata.sources.filesystem import escape_glob, glob, resolve
 from deckstrata.sources.parquet import parquet_writer
 
 _RUN_FOLDER = re.compile(r"(?P<folder>.*/run-(?P<run>\d+)-\w+)(/_SUCCESS)?")
+_STARTED_RUNS = "started_runs"
 
 
 class SnapshotError(RuntimeError):
@@ -60,6 +61,13 @@ class LandingFolder:
             raise SnapshotError(table, f"is missing in {self.folder}")
         return self.spark.read.parquet(*map(escape_glob, folders))
 
+    def start_run(self) -> int:
+        """Take the next run number, and leave a trace of it in case the run writes nothing."""
+        run = max(self.started_runs(), default=0) + 1
+        filesystem, path = resolve(self.spark, self._new_folder(_STARTED_RUNS, run))
+        filesystem.mkdirs(path)
+        return run
+
     def write(self, table: str, rows: DataFrame, run: int) -> int:
         """Write a table's snapshot for a run and return its number of rows.
 
@@ -71,7 +79,7 @@ class LandingFolder:
         (
             parquet_writer(rows.observe(counted, F.count("*").alias("rows")))
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.folder}/{table.lower()}/run-{run:06d}-{uuid.uuid4().hex[:8]}")
+            .save(self._new_folder(table, run))
         )
         return counted.get["rows"]
 
@@ -83,9 +91,9 @@ class LandingFolder:
         """The run whose snapshot of the table stands, if any."""
         return max(self.complete_runs(table), default=None)
 
-    def last_run(self) -> int:
-        """The last run that began to write anything; 0 before the first."""
-        return max((run for run, _ in self._run_folders("*/run-*")), default=0)
+    def started_runs(self) -> set[int]:
+        """The runs that have begun, however far they got."""
+        return {run for run, _ in self._run_folders("*/run-*")}
 
     def replaced_folders(self, table: str) -> list[str]:
         """What runs before the standing one wrote of a table, whole or in part."""
@@ -93,6 +101,9 @@ class LandingFolder:
         attempts = self._run_folders(f"{escape_glob(table.lower())}/run-*")
         return [folder for run, folder in attempts if run < standing]
 
+    def _new_folder(self, table: str, run: int) -> str:
+        return f"{self.folder}/{table.lower()}/run-{run:06d}-{uuid.uuid4().hex[:8]}"
+
     def _run_folders(self, pattern: str) -> list[tuple[int, str]]:
         matches = map(_RUN_FOLDER.fullmatch, glob(self.spark, self.folder, pattern))
         return [(int(match["run"]), match["folder"]) for match in matches if match]

@@ -1,13 +1,16 @@
 """A few rows of bookkeeping, such as the outcomes of a run, as a DataFrame."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def records_frame(spark: SparkSession, records: Sequence[Sequence], schema: str) -> DataFrame:
-    """Literal rows in one partition, built without starting a Python worker."""
-    rows = [F.struct(*map(F.lit, record)).cast(f"struct<{schema}>") for record in records]
-    table = F.array(*rows).cast(f"array<struct<{schema}>>")
+    """Rows of text, numbers and flags in one partition, built without starting a Python worker."""
+    struct = StructType.fromDDL(schema)
+    encoded = json.dumps([dict(zip(struct.names, record, strict=True)) for record in records])
+    table = F.from_json(F.lit(encoded), ArrayType(struct), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(table))

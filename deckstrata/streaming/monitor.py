@@ -1,9 +1,6 @@
 """The null check, run continuously over arriving edits."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,14 +12,6 @@ MONITOR_TABLE = "edit_nulls_by_day"
 WATCHED_COLUMNS = ("card_id", "card_type", "card_nation", "cost_to_play")
 LATE_AFTER_HOURS = 24
 
-# The ids of all edits seen are state, so it is kept on disk and checkpointed by its changes.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def daily_edit_nulls(edits: DataFrame) -> DataFrame:
     """Per day of editing: the edits other than deletes, their nulls, and those shipped late.
@@ -47,28 +36,14 @@ def daily_edit_nulls(edits: DataFrame) -> DataFrame:
 
 
 def monitor_edit_nulls(lakehouse: Lakehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep the audit table ``edit_nulls_by_day`` current; it has one row per day."""
+    """Keep the audit table ``edit_nulls_by_day`` current; it has one row per day.
+
+    The ids of all edits seen are state, which the library's session settings keep on disk.
+    """
     counts = daily_edit_nulls(inbox.stream(lakehouse.spark, CARD_EDIT_SCHEMA))
-    writer = (
+    return (
         inbox.writer(counts, lakehouse.checkpoint_of(MONITOR_TABLE))
         .outputMode("complete")
         .foreachBatch(lambda days, _: lakehouse.audit.publish(MONITOR_TABLE, days))
+        .start()
     )
-    with _settings(lakehouse.spark, STATE_ON_DISK):
-        return writer.start()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings while a stream starts. It takes a copy, and the session gets its own back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
