@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from deckstrata.functions.names import quote, quote_all
 from deckstrata.operators.merge import latest_per_key
-from deckstrata.operators.skew import find_hot_keys
+from deckstrata.operators.skew import large_groups
 from deckstrata.session import shuffle_partitions
+from deckstrata.sources.scratch import store
 
 MAX_SEGMENTS = 4096
 
@@ -35,15 +36,13 @@ def version_periods(
         f"{quote(sequence)} AS sequence",
         f"IF({quote(deleted)}, NULL, struct({quote_all(values)})) AS state",
     )
-    hot = find_hot_keys(states, "key")
-    is_hot = F.expr(hot.pieces_sql).isNotNull()
-    distinct = latest_per_key(states, ["key", "valid_from"], ["sequence"])
-
-    periods = _periods(distinct.where(~is_hot), ["key"])
-    if hot:
-        segments = _cut_by_time(distinct.where(is_hot), states.where(is_hot))
-        mended = _mend_seams(_periods(segments, ["key", "segment"]))
-        periods = periods.unionByName(mended.select(*periods.columns))
+    hot = large_groups(states, "key")
+    if hot.row_count:
+        of_hot_keys = states.join(F.broadcast(hot.rows), "key", "left_semi")
+        of_other_keys = states.join(F.broadcast(hot.rows), "key", "left_anti")
+        periods = _periods_by_key(of_other_keys).unionByName(_periods_by_segment(of_hot_keys))
+    else:
+        periods = _periods_by_key(states)
 
     return periods.where(F.col("state").isNotNull()).select(
         F.col("key").alias(key),
@@ -55,6 +54,21 @@ def version_periods(
     )
 
 
+def _periods_by_key(states: DataFrame) -> DataFrame:
+    """For keys of ordinary size, where one shuffle and one sort serve all windows."""
+    in_order = Window.partitionBy("key").orderBy("valid_from", "sequence")
+    is_outdone = F.lead("valid_from").over(in_order).eqNullSafe(F.col("valid_from"))
+    one_per_time = states.withColumn("is_outdone", is_outdone).where(~F.col("is_outdone"))
+    return _periods(one_per_time, ["key"]).drop("is_first")
+
+
+def _periods_by_segment(states: DataFrame) -> DataFrame:
+    """For hot keys. Even one time of them may be hot, so ties are settled by an aggregation."""
+    one_per_time = latest_per_key(states, ["key", "valid_from"], ["sequence"])
+    segments = _cut_by_time(one_per_time, measured=states)
+    return _mend_seams(store(_periods(segments, ["key", "segment"])).rows)
+
+
 def _periods(states: DataFrame, within: list[str]) -> DataFrame:
     """Collapse runs of equal states. A null state is a deletion and takes no version number."""
     in_order = Window.partitionBy(*within).orderBy("valid_from")
@@ -98,12 +112,13 @@ def _moment() -> Column:
 def _mend_seams(periods: DataFrame) -> DataFrame:
     """Join periods that run across segments, and continue version numbers and ends over them."""
     is_first, is_last = F.col("is_first"), F.col("valid_to").isNull()
-    segments = periods.groupBy("key", "segment").agg(
+    ends = periods.where(is_first | is_last)
+    segments = ends.groupBy("key", "segment").agg(
         F.max_by("state", is_first).alias("first_state"),
         F.max_by("state", is_last).alias("last_state"),
         F.min("valid_from").alias("first_start"),
         F.min("valid_to").alias("second_start"),
-        F.count("state").alias("versions"),
+        F.max("version_number").alias("versions"),
     )
 
     # These windows hold one row per segment, so MAX_SEGMENTS rows at most.
@@ -126,10 +141,11 @@ def _mend_seams(periods: DataFrame) -> DataFrame:
     return (
         periods.join(seams, ["key", "segment"])
         .where(~(is_first & F.col("continues")))
-        .withColumns(
-            {
-                "valid_to": F.coalesce("valid_to", "next_start"),
-                "version_number": F.col("version_number") + F.col("version_offset"),
-            }
+        .select(
+            "key",
+            "state",
+            "valid_from",
+            F.coalesce("valid_to", "next_start").alias("valid_to"),
+            (F.col("version_number") + F.col("version_offset")).alias("version_number"),
         )
     )

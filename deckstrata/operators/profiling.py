@@ -69,29 +69,17 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
 
 
 def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``table_name``: ``row_count``, ``column_count`` and ``null_cells``, all in one job."""
-
-    def per_row(rows: DataFrame) -> DataFrame:
-        nulls = " + ".join(f"bigint({quote(name)} IS NULL)" for name in rows.columns)
-        return rows.selectExpr("1L AS row_count", "0 AS column_count", f"{nulls} AS null_cells")
-
-    counted = {name: per_row(rows) for name, rows in tables.items()}
-    # One row per table carries its width and keeps an empty table in the result.
-    widths = records_frame(
-        next(iter(tables.values())).sparkSession,
-        [(name, 0, len(rows.columns), 0) for name, rows in tables.items()],
-        "table_name string, row_count bigint, column_count int, null_cells bigint",
-    )
-    return (
-        stack(counted, "table_name")
-        .unionByName(widths)
-        .groupBy("table_name")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.max("column_count").alias("column_count"),
-            F.sum("null_cells").alias("null_cells"),
+    """Per ``table_name``: its ``row_count``, ``column_count`` and ``null_cells``."""
+
+    def summary(rows: DataFrame) -> DataFrame:
+        filled = " + ".join(f"count({quote(name)})" for name in rows.columns)
+        return rows.selectExpr(
+            "count(*) AS row_count",
+            f"{len(rows.columns)} AS column_count",
+            f"count(*) * {len(rows.columns)} - ({filled}) AS null_cells",
         )
-    )
+
+    return stack({name: summary(rows) for name, rows in tables.items()}, "table_name")
 
 
 def refresh_summary(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deckstrata.functions.names import column, quote, quote_all
 from deckstrata.operators.frequent import frequent_values
 from deckstrata.session import shuffle_partitions
-from deckstrata.sources.scratch import store
+from deckstrata.sources.scratch import Stored, store
 
 # Keys below this share are left to adaptive execution. It bounds the hot keys at 2,000.
 MIN_HOT_SHARE = 0.001
@@ -81,6 +81,18 @@ def find_hot_keys(rows: DataFrame, key: str, partner: DataFrame | None = None) -
     return HotKeys(key, pieces)
 
 
+def large_groups(rows: DataFrame, key: str) -> Stored:
+    """All keys that would fill a quarter of a shuffle partition, so at most four per partition.
+
+    Unlike ``find_hot_keys`` this counts exactly and has no least share. It is for windows, whose
+    groups adaptive execution cannot split.
+    """
+    quarter = rows.select(F.count("*") / (4 * shuffle_partitions(rows.sparkSession))).scalar()
+    sizes = rows.groupBy(column(key)).agg(F.count("*").alias("_rows"))
+    is_large = F.col("_rows") >= F.greatest(quarter, F.lit(MIN_HOT_ROWS))
+    return store(sizes.where(is_large).drop("_rows"))
+
+
 def join_many_to_one(
     many: DataFrame, one: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -142,8 +154,12 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], totals: Sequence[Co
     The totals are aggregated before the shuffle and joined back with the hot groups split. That
     takes three passes, so the rows are stored first. Null is a group like any other.
     """
-    keyed = store(rows).rows.selectExpr("*", f"struct({quote_all(group)}) AS _group")
-    return join_many_to_one(keyed, keyed.groupBy("_group").agg(*totals), "_group").drop("_group")
+    stored = store(rows)
+    keyed = stored.rows.selectExpr("*", f"struct({quote_all(group)}) AS _group")
+    per_group = keyed.groupBy("_group").agg(*totals)
+    if stored.row_count < MIN_HOT_ROWS:
+        return keyed.join(per_group, "_group").drop("_group")
+    return join_many_to_one(keyed, per_group, "_group").drop("_group")
 
 
 def _key_type(rows: DataFrame, key: str) -> str | None:

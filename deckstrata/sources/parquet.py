@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-# On the card tables this is a third smaller than Spark's default codec, and no slower to write.
-COMPRESSION = "zstd"
+WRITE_OPTIONS = {
+    # On the card tables this is a third smaller than Spark's default codec, and about as fast.
+    "compression": "zstd",
+    # A task reads whole row groups. Snapshots often arrive as a few huge ones, which would
+    # otherwise be passed on from layer to layer and leave every later step to a few tasks.
+    "parquet.block.row.count.limit": "100000",
+}
 
-TABLE_FORMAT_SQL = f"USING parquet OPTIONS (compression '{COMPRESSION}')"
+_OPTIONS_SQL = ", ".join(f"'{name}' '{value}'" for name, value in WRITE_OPTIONS.items())
+TABLE_FORMAT_SQL = f"USING parquet OPTIONS ({_OPTIONS_SQL})"
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer for the rows, with format and codec set."""
-    return rows.write.format("parquet").option("compression", COMPRESSION)
+    """A writer for the rows, with the format and its options set."""
+    return rows.write.format("parquet").options(**WRITE_OPTIONS)

@@ -13,7 +13,7 @@ from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.plans.silver import SILVER_RULES
 from deckstrata.schema import CARD_EDIT_SCHEMA, CARD_KEY, SPAWNABLE_SCHEMA
 from deckstrata.sources.layer import Layer
-from deckstrata.sources.parquet import COMPRESSION
+from deckstrata.sources.parquet import WRITE_OPTIONS
 from deckstrata.streaming.inbox import Inbox
 
 EDITS_TABLE = "card_edits"
@@ -43,4 +43,4 @@ def _append(
 ) -> StreamingQuery:
     layer.create_schema()
     writer = inbox.writer(rows, lakehouse.checkpoint_of(table))
-    return writer.toTable(layer.name_of(table), format="parquet", compression=COMPRESSION)
+    return writer.toTable(layer.name_of(table), format="parquet", **WRITE_OPTIONS)

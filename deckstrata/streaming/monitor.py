@@ -1,5 +1,9 @@
 """The null check, run continuously over arriving edits."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,14 +26,13 @@ def daily_edit_nulls(edits: DataFrame) -> DataFrame:
     is_late = f"timestampadd(HOUR, -{LATE_AFTER_HOURS}, shipped_at) > modified_date"
     counted = {f"null_{name}": f"{name} IS NULL" for name in WATCHED_COLUMNS}
     counted["late_count"] = is_late
+    marked = edits.where("is_deleted IS NOT TRUE").selectExpr(
+        "edit_id",
+        "CAST(modified_date AS date) AS edit_day",
+        *(f"{condition} AS {name}" for name, condition in counted.items()),
+    )
     return (
-        edits.where("is_deleted IS NOT TRUE")
-        .selectExpr(
-            "edit_id",
-            "CAST(modified_date AS date) AS edit_day",
-            *(f"{condition} AS {name}" for name, condition in counted.items()),
-        )
-        .dropDuplicates(["edit_id"])
+        _each_edit_once(marked)
         .groupBy("edit_day")
         .agg(F.count("*").alias("edit_count"), *(F.count_if(name).alias(name) for name in counted))
     )
@@ -47,3 +50,17 @@ def monitor_edit_nulls(lakehouse: Lakehouse, inbox: Inbox) -> StreamingQuery:
         .foreachBatch(lambda days, _: lakehouse.audit.publish(MONITOR_TABLE, days))
         .start()
     )
+
+
+def _each_edit_once(edits: DataFrame) -> DataFrame:
+    """Drop redelivered edits.
+
+    A stream sends all copies of an edit to one task, so each Arrow batch first drops its own.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["edit_id"]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return edits.mapInArrow(thinned, edits.schema).dropDuplicates(["edit_id"])

@@ -5,7 +5,7 @@ import pytest
 from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.sources.layer import Layer, PublishError
 from tests.support.compare import assert_same_rows, values
-from tests.support.plans import plan_of, scanned_columns
+from tests.support.plans import largest_task_share, plan_of, scanned_columns
 from tests.support.tables import frame, with_failing_task
 
 
@@ -125,6 +125,12 @@ def test_filters_and_column_choices_reach_the_files(layer):
     assert scanned_columns(query) == [{"a", "b"}]
 
 
+def test_what_one_task_wrote_can_be_read_by_several(spark, layer, configure):
+    layer.publish("t", spark.range(400_000, numPartitions=1))
+    configure("spark.sql.files.openCostInBytes", "0")
+    assert largest_task_share(layer.read("t")) <= 0.5
+
+
 def test_lakehouses_with_different_prefixes_share_nothing(spark, lakehouse):
     other = Lakehouse(spark, lakehouse.root, prefix=f"other_{lakehouse.prefix}")
     lakehouse.gold.publish("t", spark.range(1))
