@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckstrata.cli.options import LAKEHOUSE, Command, open_database, open_lakehouse
 from deckstrata.plans import edits, incremental
 from deckstrata.plans.legacy import repair_legacy_snapshot
+from deckstrata.reports.trends import daily_nation_counts
 from deckstrata.schema import CARD_EDIT_SCHEMA
 from deckstrata.sources.landing import LandingFolder
 from deckstrata.streaming.appends import extend_spawn_chain, ingest_edits
@@ -58,6 +59,14 @@ def build_history(spark: SparkSession, args: Namespace) -> None:
     edits.build_card_history(open_lakehouse(spark, args).silver, _edits(spark, args))
 
 
+def build_trend(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the report table nation_counts_by_day from Bronze cards and the edits since."""
+    lakehouse = open_lakehouse(spark, args)
+    cards = lakehouse.bronze.read("cards")
+    counts = daily_nation_counts(cards, _edits(spark, args), args.export_date)
+    lakehouse.reports.publish("nation_counts_by_day", counts)
+
+
 def stream_edits(spark: SparkSession, args: Namespace) -> None:
     """Append arriving files of edits to Bronze card_edits."""
     ingest_edits(open_lakehouse(spark, args), _inbox(args)).awaitTermination()
@@ -103,6 +112,7 @@ COMMANDS = (
     Command(seed_catalogue, LAKEHOUSE),
     Command(apply_edits, [*LAKEHOUSE, "--input"]),
     Command(build_history, [*LAKEHOUSE, "--input"]),
+    Command(build_trend, [*LAKEHOUSE, "--input", "--export-date"]),
     Command(stream_edits, _STREAM),
     Command(stream_cards, _STREAM),
     Command(stream_spawn_chain, _STREAM),

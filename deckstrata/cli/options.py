@@ -24,6 +24,7 @@ OPTIONS = {
     "--allow-stale": {"action": "store_true", "help": "land snapshots whose last export failed"},
     "--run-id": {"help": "id of a stopped run to finish; by default a new run is started"},
     "--run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; by default today"},
+    "--export-date": {"type": date.fromisoformat, "required": True, "help": "day of Bronze cards"},
     "--stop-after": {"choices": MEDALLION_STEPS, "default": "gold", "help": "last step to run"},
     "--readers": {"type": int, "default": 8, "help": "database connections per table"},
     "--tables": {"nargs": "+", "default": SOURCE_TABLES, "help": "by default all six"},

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from deckstrata.functions.names import column, text_literal
 from deckstrata.functions.rows import row_digest
 from deckstrata.operators.projection import stack
-from deckstrata.operators.skew import with_group_totals
+from deckstrata.operators.skew import join_many_to_one, with_group_totals
+from deckstrata.sources.scratch import store
 
 
 def check_relationships(parent_keys: DataFrame, child_keys: Mapping[str, DataFrame]) -> DataFrame:
@@ -99,3 +100,24 @@ def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where(F.col("spellings") > 1)
         .select("column_name", "spelling", "plain_form", "row_count", "main_spelling")
     )
+
+
+def with_main_spellings(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The same rows with every variant spelling in the columns replaced by its main spelling.
+
+    The corrections are worked out beside the table and joined to it once, by its unique ``key``.
+    """
+    label = F.struct("column_name", "spelling").alias("label")
+    variants = spelling_variants(rows, columns).where("spelling != main_spelling")
+    cells = rows.unpivot(column(key), [column(name) for name in columns], "column_name", "spelling")
+    corrected = join_many_to_one(
+        cells.select(column(key), label), variants.select(label, "main_spelling"), "label"
+    )
+    # A row collects one correction per column at most.
+    by_column = F.map_from_entries(F.collect_list(F.struct("label.column_name", "main_spelling")))
+    corrections = store(corrected.groupBy(column(key)).agg(by_column.alias("_main"))).rows
+    return (
+        rows.join(corrections, key, "left")
+        .withColumns({name: F.coalesce(F.col("_main")[name], column(name)) for name in columns})
+        .select(*map(column, rows.columns))
+    )

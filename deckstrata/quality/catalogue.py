@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deckstrata.functions.rows import labels_where
 from deckstrata.operators.drift import schema_drift
-from deckstrata.operators.integrity import find_copies, spelling_variants
+from deckstrata.operators.integrity import find_copies, spelling_variants, with_main_spellings
 from deckstrata.operators.profiling import nulls_by_flag
 from deckstrata.operators.quantiles import quantiles
 from deckstrata.schema import (
@@ -63,6 +63,11 @@ def label_spellings(cards: DataFrame) -> DataFrame:
     return spelling_variants(cards, CARD_LABELS).withColumnRenamed("row_count", "card_count")
 
 
+def with_conformed_labels(cards: DataFrame) -> DataFrame:
+    """The cards with each label in the spelling that most cards use, so that no group is split."""
+    return with_main_spellings(cards, CARD_KEY, CARD_LABELS)
+
+
 def catalogue_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """The schema differences of two catalogue snapshots, and whether each one reaches Silver."""
     reaches_silver = F.col("column_name").isin(*CARD_COLUMNS) & (F.col("drift") != "same")

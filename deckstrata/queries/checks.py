@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.plans.legacy import LEGACY_TABLE, repair_legacy_snapshot
-from deckstrata.quality.catalogue import cards_entered_twice, flag_violations, label_spellings
+from deckstrata.quality.catalogue import (
+    cards_entered_twice,
+    flag_violations,
+    label_spellings,
+    with_conformed_labels,
+)
 from deckstrata.quality.children import (
     RELATED_TABLES,
     audit_join_losses,
@@ -14,7 +19,7 @@ from deckstrata.quality.children import (
 )
 from deckstrata.quality.scorecard import SCORECARD_TABLE, run_quality_checks
 from deckstrata.queries import plain_sql as sql
-from deckstrata.queries.inputs import read_table, read_tables, snapshots
+from deckstrata.queries.inputs import read_table, read_tables, silver_reader, snapshots
 from deckstrata.queries.profiles import STRUCTURAL_NULLS_SQL
 
 
@@ -153,6 +158,21 @@ LABEL_VARIANTS_SQL = """
     QUALIFY count(*) OVER forms > 1"""
 
 
+def conformed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver cards with every misspelled label replaced by the spelling that most cards use."""
+    return with_conformed_labels(silver_reader(spark, data_dir)("cards"))
+
+
+_MAIN_SPELLINGS = ", ".join(
+    f"""coalesce((SELECT main_spelling FROM variants
+                  WHERE column_name = '{name}' AND spelling = {name}), {name}) AS {name}"""
+    for name in ("card_type", "card_nation", "card_rarity", "card_sub_type", "status", "expansion")
+)
+CONFORMED_LABELS_SQL = f"""
+    WITH variants AS ({LABEL_VARIANTS_SQL})
+    SELECT * REPLACE ({_MAIN_SPELLINGS}) FROM {sql.SILVER["cards"]}"""
+
+
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all checks and store their findings; return each kind of fault with its rate."""
     lakehouse = Lakehouse.scratch(spark)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deckstrata.queries.inputs import read_tables
-from deckstrata.reports.synergy import card_tags, combo_pair_counts
+from deckstrata.reports.synergy import card_tags, combo_pair_counts, rule_usage
 
 
 def card_synergy_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,13 +11,32 @@ def card_synergy_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_tags(*read_tables(spark, data_dir, "cards", "synergy_tag_rules").values())
 
 
-CARD_SYNERGY_TAGS_SQL = """
-    SELECT card_id, tag_name, count(*) AS rule_count, min(rule_id) AS first_rule_id
+_MATCHES = """(
+    SELECT card_id, tag_name, rule_id
     FROM (SELECT card_id, match_field, searched FROM cards
           UNPIVOT (searched FOR match_field IN (keywords, card_effect, card_type, card_sub_type)))
     JOIN synergy_tag_rules USING (match_field)
-    WHERE tag_name IS NOT NULL AND match_text != '' AND contains(lower(searched), lower(match_text))
-    GROUP BY card_id, tag_name"""
+    WHERE tag_name IS NOT NULL AND match_text != ''
+      AND contains(lower(searched), lower(match_text)))"""
+
+CARD_SYNERGY_TAGS_SQL = f"""
+    SELECT card_id, tag_name, count(*) AS rule_count, min(rule_id) AS first_rule_id
+    FROM {_MATCHES} GROUP BY card_id, tag_name"""
+
+
+def tag_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cards each tag rule matches, so that rules which silently do nothing get mended."""
+    return rule_usage(*read_tables(spark, data_dir, "cards", "synergy_tag_rules").values())
+
+
+TAG_RULE_USAGE_SQL = f"""
+    SELECT rule_id, rules.tag_name, count(card_id) AS card_count,
+           CASE WHEN card_count > 0 THEN NULL WHEN rules.tag_name IS NULL THEN 'no_tag'
+                WHEN match_field IN ('keywords', 'card_effect', 'card_type', 'card_sub_type')
+                THEN if(match_text != '', 'no_match', 'no_text') ELSE 'unknown_field'
+           END AS idle_reason
+    FROM synergy_tag_rules rules LEFT JOIN {_MATCHES} USING (rule_id)
+    GROUP BY rule_id, rules.tag_name, match_field, match_text"""
 
 
 def synergy_combo_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckstrata.plans.gold import build_gold, spawn_chain
 from deckstrata.plans.lakehouse import Lakehouse
-from deckstrata.queries.inputs import read_table, read_tables, silver_reader
-from deckstrata.reports import children, nations, visuals
+from deckstrata.queries import plain_sql as sql
+from deckstrata.queries.inputs import EXPORT_DATE, read_table, read_tables, silver_reader
+from deckstrata.reports import children, nations, trends, visuals
 
 
 def count_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,31 @@ def count_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNT_BY_NATION_SQL = "SELECT card_nation, count(*) AS card_count FROM cards GROUP BY card_nation"
 
 
+def nation_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar chart over time: each nation's cards on every day on which the edits moved them."""
+    tables = read_tables(spark, data_dir, "cards", "card_edits")
+    return trends.daily_nation_counts(*tables.values(), EXPORT_DATE)
+
+
+# This works out the whole catalogue anew for every day.
+NATION_COUNTS_BY_DAY_SQL = f"""
+    WITH versions AS (
+        SELECT card_id, card_nation, modified_date, edit_id, is_deleted,
+               greatest(modified_date::DATE, DATE '2025-06-01') AS since FROM {sql.USABLE_EDITS}
+        UNION ALL
+        SELECT card_id, card_nation, modified_date, NULL, false, DATE '2025-06-01' FROM cards),
+    ranked AS (
+        SELECT *, row_number() OVER (
+                      PARTITION BY day, card_id ORDER BY modified_date DESC, edit_id DESC) AS age
+        FROM versions JOIN (SELECT DISTINCT since AS day FROM versions) ON since <= day),
+    counts AS (
+        SELECT day, card_nation, count(*) FILTER (age = 1 AND NOT is_deleted) AS card_count
+        FROM ranked GROUP BY ALL)
+    SELECT day, card_nation, card_count - lag(card_count, 1, 0) OVER by_day AS net_change,
+           card_count
+    FROM counts WINDOW by_day AS (PARTITION BY card_nation ORDER BY day) QUALIFY net_change != 0"""
+
+
 def dominant_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nation with the most cards."""
     return nations.largest_nation(read_table(spark, data_dir, "cards"))

@@ -3,13 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deckstrata.queries.inputs import read_tables
-from deckstrata.reports.spawn_graph import descendants, endless_spawners, families
+from deckstrata.reports.spawn_graph import descendants, endless_spawners, families, rotation_risks
 
 _LINKS = """links AS (
     SELECT DISTINCT card_id AS parent, child_card_id AS child
     FROM spawnables JOIN cards USING (card_id) WHERE is_spawnable AND child_card_id IS NOT NULL)"""
 
 
+def rotation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each expansion, the permanent cards that spawn one of its rotating cards."""
+    return rotation_risks(**read_tables(spark, data_dir, "cards", "spawnables"))
+
+
+ROTATION_IMPACT_SQL = f"""
+    WITH {_LINKS}
+    SELECT spawned.expansion, count(DISTINCT parent) AS permanent_parents,
+           count(DISTINCT child) AS rotating_children
+    FROM links JOIN cards spawner ON spawner.card_id = parent
+    JOIN cards spawned ON spawned.card_id = child
+    WHERE spawner.is_permanent_pool AND spawned.is_permanent_pool IS NOT TRUE GROUP BY ALL"""
+
+
 def spawn_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card that a card can bring into play, directly or through its children."""
     return descendants(**read_tables(spark, data_dir, "cards", "spawnables"))

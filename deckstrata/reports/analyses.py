@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from deckstrata.models.archetypes import cluster_units
 from deckstrata.models.fair_cost import fair_costs
 from deckstrata.models.type_fill import predict_types
+from deckstrata.quality.catalogue import with_conformed_labels
 from deckstrata.reports import children, nations, spawn_graph, synergy
 from deckstrata.session import map_concurrently
 from deckstrata.sources.layer import Layer
@@ -21,6 +22,7 @@ class Analysis(NamedTuple):
 
 
 ANALYSES = {
+    "conformed_labels": Analysis(with_conformed_labels, ["cards"]),
     "dominant_nation": Analysis(nations.largest_nation, ["cards"]),
     "veteran_concentration": Analysis(nations.veteran_lift, ["cards"]),
     "catalogue_slices": Analysis(nations.slicer_totals, ["cards"]),
@@ -28,9 +30,11 @@ ANALYSES = {
     "top_spawners": Analysis(children.busiest_spawners, ["cards", "spawnables"]),
     "exile_usage": Analysis(children.exile_lending, ["cards", "exile"]),
     "card_synergy_tags": Analysis(synergy.card_tags, ["cards", "synergy_tag_rules"]),
+    "tag_rule_usage": Analysis(synergy.rule_usage, ["cards", "synergy_tag_rules"]),
     "synergy_combo_counts": Analysis(
         synergy.combo_pair_counts, ["cards", "synergy_tag_rules", "synergy_combo_rules"]
     ),
+    "rotation_impact": Analysis(spawn_graph.rotation_risks, ["cards", "spawnables"]),
     "spawn_descendants": Analysis(spawn_graph.descendants, ["cards", "spawnables"]),
     "spawn_families": Analysis(spawn_graph.families, ["cards", "spawnables"]),
     "spawn_loops": Analysis(spawn_graph.endless_spawners, ["cards", "spawnables"]),

@@ -1,11 +1,13 @@
 """Spawn chains followed to their ends, since children can spawn in turn."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deckstrata.operators import graph
 from deckstrata.operators.enrich import flagged
 from deckstrata.operators.skew import join_many_to_one
 from deckstrata.schema import CARD_KEY
+from deckstrata.sources.scratch import store
 
 
 def spawn_links(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
@@ -16,6 +18,20 @@ def spawn_links(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
     return linked.toDF("src", "dst").distinct()
 
 
+def rotation_risks(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
+    """Per expansion, the permanent cards that would lose a child if it were rotated out."""
+    links = store(spawn_links(flagged(cards, "is_permanent_pool"), spawnables)).rows
+    rotating = cards.where("is_permanent_pool IS NOT TRUE")
+    return (
+        join_many_to_one(links, rotating.selectExpr("card_id AS dst", "expansion"), "dst")
+        .groupBy("expansion")
+        .agg(
+            F.count_distinct("src").alias("permanent_parents"),
+            F.count_distinct("dst").alias("rotating_children"),
+        )
+    )
+
+
 def descendants(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
     """Every card that a card can bring into play, with the fewest links that it takes."""
     return graph.shortest_hops(spawn_links(cards, spawnables)).selectExpr(

@@ -16,6 +16,30 @@ def card_tags(cards: DataFrame, tag_rules: DataFrame) -> DataFrame:
     return tagged.select(CARD_KEY, F.inline_outer("tags")).where(F.col("tag_name").isNotNull())
 
 
+def rule_usage(cards: DataFrame, tag_rules: DataFrame) -> DataFrame:
+    """Every tag rule with the number of cards that it matches, and the reason if there are none."""
+    one_tag_each = tag_rules.dropna(subset="tag_name").withColumn(
+        "tag_name", F.col("rule_id").cast("string")
+    )
+    matches = (
+        card_tags(cards, one_tag_each)
+        .groupBy(F.col("first_rule_id").alias("rule_id"))
+        .agg(F.count("*").alias("card_count"))
+    )
+    idle_reason = (
+        F.when(F.col("tag_name").isNull(), "no_tag")
+        .when(~F.coalesce("match_field", F.lit("")).isin(*SEARCHED_FIELDS), "unknown_field")
+        .when(F.coalesce("match_text", F.lit("")) == "", "no_text")
+        .when(F.col("card_count").isNull(), "no_match")
+    )
+    return tag_rules.join(matches, "rule_id", "left").select(
+        "rule_id",
+        "tag_name",
+        F.coalesce("card_count", F.lit(0)).alias("card_count"),
+        idle_reason.alias("idle_reason"),
+    )
+
+
 def combo_pair_counts(cards: DataFrame, tag_rules: DataFrame, combo_rules: DataFrame) -> DataFrame:
     """Per combo and nation, the unordered pairs of two cards that have the combo's two tags.
 

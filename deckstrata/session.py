@@ -23,6 +23,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A run generates several hundred classes, and later passes and batches need the same again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -139,11 +139,13 @@ def test_edits_in_batches_and_as_streams(run_on_lakehouse, built, tmp_path):
     assert run_on_lakehouse("stream-nation-counts", "--input", edits) == 0
     assert run_on_lakehouse("stream-null-monitor", "--input", edits) == 0
     assert run_on_lakehouse("stream-spawn-chain", "--input", children) == 0
+    assert run_on_lakehouse("build-trend", "--input", edits, "--export-date", "2025-06-01") == 0
 
     assert values(built.silver.read("cards_current"), "card_nation") == ["North", "North", "South"]
     assert values(built.silver.read("card_history"), "card_id") == [2]
     assert values(built.bronze.read("card_edits"), "edit_id") == [1]
     assert values(built.reports.read("nation_counts_live"), "card_count") == [1, 2]
+    assert values(built.reports.read("nation_counts_by_day"), "net_change") == [-1, 1, 1, 2]
     assert values(built.audit.read("edit_nulls_by_day"), "null_card_type") == [1]
     assert_same_rows(built.gold.read("spawn_chain_live"), built.gold.read("spawn_chain"))
 
