@@ -1,10 +1,11 @@
 """The two ways in which Gold tables derive from Silver: flag filters and parent-child joins."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deckstrata.functions.names import column, quote
 from deckstrata.operators.projection import require_columns, require_distinct_names
-from deckstrata.operators.skew import HotKeys, join_many_to_one
+from deckstrata.operators.skew import HotKeys, is_broadcastable, join_many_to_one
 
 
 def flagged(rows: DataFrame, flag: str) -> DataFrame:
@@ -24,4 +25,8 @@ def join_children(
     require_columns(children, [key])
     names = [*parents.columns, *(name for name in children.columns if name.lower() != key.lower())]
     require_distinct_names(names)
-    return join_many_to_one(children, parents, key, hot=hot).selectExpr(*map(quote, names))
+    if is_broadcastable(parents.count(), wide=True):
+        joined = children.join(F.broadcast(parents), key)
+    else:
+        joined = join_many_to_one(children, parents.hint("merge"), key, hot=hot)
+    return joined.selectExpr(*map(quote, names))

@@ -5,6 +5,8 @@ limit on depth. Each pass is written to shared storage, so losing an executor co
 most, and each join either broadcasts a side of checked size or splits its hot keys.
 """
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -31,25 +33,13 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     find the same pair many times over.
     """
     passes = [store(edges.withColumn("hops", F.lit(1)), marked=F.lit(True))]
-    known = passes[0].rows
     depth = stride = 1
     while frontier_rows := passes[-1].marked_count:
-        frontier = passes[-1].rows.where(F.col("hops") == depth).selectExpr("src", "dst AS via")
-        onward = known.where(F.col("hops") <= stride).selectExpr("src AS via", "dst", "hops")
-        if is_broadcastable(sum(earlier.row_count for earlier in passes)):
-            paths = onward.join(F.broadcast(frontier), "via")
-        else:
-            paths = join_many_to_many(frontier, onward, "via")
-        new_pairs = (
-            paths.groupBy("src", "dst")
-            .agg((F.min("hops") + depth).alias("hops"))
-            .join(known, ["src", "dst"], "left_anti")
-        )
+        new_pairs = _pairs_beyond(passes, depth, stride)
         depth += stride
         passes.append(store(new_pairs, marked=F.col("hops") == depth))
-        known = known.unionByName(passes[-1].rows)
         stride = 2 * stride if passes[-1].marked_count <= frontier_rows else 1
-    return known
+    return _all_rows(passes)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -115,6 +105,30 @@ def loops(edges: DataFrame) -> DataFrame:
     return _name_groups(labels)
 
 
+def _pairs_beyond(passes: Sequence[Stored], depth: int, stride: int) -> DataFrame:
+    """The pairs that are more than ``depth`` hops apart, by up to ``stride``."""
+    known = _all_rows(passes)
+    frontier = passes[-1].rows.where(F.col("hops") == depth).selectExpr("src", "dst AS via")
+    onward = known.where(F.col("hops") <= stride).selectExpr("src AS via", "dst", "hops")
+    if is_broadcastable(passes[-1].marked_count):
+        # Only what touches the frontier is shuffled. As few rows can fan out into very many, they
+        # are dealt out by their far end before the join.
+        frontier = F.broadcast(frontier)
+        cores = known.sparkSession.sparkContext.defaultParallelism
+        known = known.join(frontier, "src", "left_semi")
+        onward = onward.join(frontier, "via", "left_semi").repartition(cores, "dst")
+        paths = onward.join(frontier, "via")
+    else:
+        paths = join_many_to_many(frontier, onward, "via")
+    shortest = paths.groupBy("src", "dst").agg((F.min("hops") + depth).alias("hops"))
+    is_small = is_broadcastable(sum(earlier.row_count for earlier in passes))
+    return shortest.join(known.hint("broadcast" if is_small else "merge"), ["src", "dst"], "anti")
+
+
+def _all_rows(passes: Sequence[Stored]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (earlier.rows for earlier in passes))
+
+
 def _merge_neighbours(edges: DataFrame, seed: int) -> Stored:
     """A ``label`` for every ``node`` that it shares only with nodes connected to it.
 

@@ -24,8 +24,11 @@ MIN_HOT_SHARE = 0.001
 # A key with fewer rows is no burden to a task, whatever its share.
 MIN_HOT_ROWS = 1000
 
-# A lookup table of a few fixed-width columns is broadcast up to this many rows.
+# A table is broadcast up to this many rows: if it has a few fixed-width columns, and if it has free
+# text. Beyond that a merge join is asked for, because Spark's own check goes by the size of the
+# files, and millions of repetitive rows can fit in a few megabytes.
 BROADCAST_ROWS = 500_000
+WIDE_BROADCAST_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -98,7 +101,7 @@ def join_many_to_one(
 ) -> DataFrame:
     """Join on a key that may be skewed in ``many``: inner, left, left_semi or left_anti.
 
-    Whether ``one`` is broadcast is left to Spark's check of its size.
+    Unless ``one`` carries a hint, the strategy is left to Spark's check of the sizes.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would show the repeated rows of the other side")
@@ -122,12 +125,12 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     right = right.selectExpr(
         "*", f"{hot_right.one_piece_sql} AS _right", f"{hot_left.every_piece_sql} AS _left"
     )
-    return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")
+    return left.join(right.hint("merge"), [key, "_left", "_right"]).drop("_left", "_right")
 
 
-def is_broadcastable(narrow_rows: int) -> bool:
-    """Whether a table of a few fixed-width columns is small enough to send to every executor."""
-    return narrow_rows <= BROADCAST_ROWS
+def is_broadcastable(rows: int, wide: bool = False) -> bool:
+    """Whether a table of so many rows is small enough to send to every executor."""
+    return rows <= (WIDE_BROADCAST_ROWS if wide else BROADCAST_ROWS)
 
 
 def look_up(
@@ -145,7 +148,7 @@ def look_up(
     if is_broadcastable(one_rows):
         return many.join(F.broadcast(one), key, how)
     hot = find_hot_keys(many if measured is None else measured, key, one)
-    return join_many_to_one(many, one, key, how, hot)
+    return join_many_to_one(many, one.hint("merge"), key, how, hot)
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], totals: Sequence[Column]) -> DataFrame:
@@ -157,9 +160,9 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], totals: Sequence[Co
     stored = store(rows)
     keyed = stored.rows.selectExpr("*", f"struct({quote_all(group)}) AS _group")
     per_group = keyed.groupBy("_group").agg(*totals)
-    if stored.row_count < MIN_HOT_ROWS:
-        return keyed.join(per_group, "_group").drop("_group")
-    return join_many_to_one(keyed, per_group, "_group").drop("_group")
+    if is_broadcastable(stored.row_count, wide=True):
+        return keyed.join(F.broadcast(per_group), "_group").drop("_group")
+    return join_many_to_one(keyed, per_group.hint("merge"), "_group").drop("_group")
 
 
 def _key_type(rows: DataFrame, key: str) -> str | None:

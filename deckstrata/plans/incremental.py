@@ -10,7 +10,7 @@ from deckstrata.operators.compare import pair_by_key
 from deckstrata.operators.enrich import flagged
 from deckstrata.operators.merge import merge_export, start_tracking
 from deckstrata.operators.projection import keep_columns, stack
-from deckstrata.operators.skew import look_up
+from deckstrata.operators.skew import is_broadcastable, look_up
 from deckstrata.plans.gold import exile_data, spawn_chain
 from deckstrata.schema import AUDIT_COLUMNS, CARD_ATTRIBUTES, CARD_COLUMNS, CARD_KEY, FLAG_TABLES
 from deckstrata.session import map_concurrently
@@ -124,6 +124,9 @@ def update_spawn_chain(gold: Layer, cards: DataFrame, spawnables: DataFrame) ->
     changes = _store_changes(before, after)
 
     if changes.row_count:
+        if is_broadcastable(changes.row_count):
+            affected = F.broadcast(changes.rows.select(CARD_KEY))
+            spawnables = spawnables.join(affected, CARD_KEY, "left_semi")
         rebuilt = spawn_chain(_new_cards(changes), spawnables)
         gold.publish("spawn_chain", _unaffected(stored, changes).unionByName(rebuilt))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from deckstrata.functions.names import quote_all
 from deckstrata.operators.compare import compare_tables
-from deckstrata.operators.skew import find_hot_keys
+from deckstrata.operators.skew import find_hot_keys, is_broadcastable
 from deckstrata.schema import CARD_COLUMNS, CARD_KEY, SPAWN_VALUES
 from deckstrata.session import map_concurrently
 from deckstrata.sources.layer import Layer
@@ -23,16 +23,18 @@ BUILD_DATE = "created_date"
 # In the joins, `piece` spreads the children of a hot card over many tasks (see operators.skew).
 QUERIES = {
     "spawn_chain": """
-        SELECT {card_columns}, {spawn_values}, child_card_id, {run_date} AS created_date
-        FROM (SELECT {card_columns}, {every_piece} AS piece FROM {silver}.cards WHERE is_spawnable)
+        SELECT /*+ {strategy}(parent) */
+               {card_columns}, {spawn_values}, child_card_id, {run_date} AS created_date
+        FROM (SELECT {card_columns}, {every_piece} AS piece
+              FROM {silver}.cards WHERE is_spawnable) parent
         JOIN (SELECT card_id, {spawn_values}, child_card_id, {one_piece} AS piece
-              FROM {silver}.spawnables WHERE card_id IS NOT NULL)
+              FROM {silver}.spawnables WHERE card_id IS NOT NULL) child
         USING (card_id, piece)""",
     "exile_data": """
-        SELECT {card_columns}, exile_card_id, also_used_by
-        FROM (SELECT {card_columns}, {every_piece} AS piece FROM {silver}.cards)
+        SELECT /*+ {strategy}(parent) */ {card_columns}, exile_card_id, also_used_by
+        FROM (SELECT {card_columns}, {every_piece} AS piece FROM {silver}.cards) parent
         JOIN (SELECT card_id, exile_card_id, also_used_by, {one_piece} AS piece
-              FROM {silver}.exile WHERE card_id IS NOT NULL)
+              FROM {silver}.exile WHERE card_id IS NOT NULL) child
         USING (card_id, piece)""",
     "cards": "SELECT * FROM {silver}.cards",
     "spawnables": "SELECT * FROM {silver}.spawnables",
@@ -154,6 +156,12 @@ def _query(silver: Layer, table: str, run_date: date | None) -> str:
         "run_date": "current_date()" if run_date is None else f"DATE '{run_date.isoformat()}'",
     }
     if table in _JOINED_CHILDREN:
-        hot = find_hot_keys(silver.read(_JOINED_CHILDREN[table]), CARD_KEY, silver.read("cards"))
-        parts |= {"one_piece": hot.one_piece_sql, "every_piece": hot.every_piece_sql}
+        parts |= _join_parts(silver.read("cards"), silver.read(_JOINED_CHILDREN[table]))
     return QUERIES[table].format(**parts)
+
+
+def _join_parts(cards: DataFrame, children: DataFrame) -> dict[str, str]:
+    if is_broadcastable(cards.count(), wide=True):
+        return {"strategy": "BROADCAST", "one_piece": "0", "every_piece": "0"}
+    hot = find_hot_keys(children, CARD_KEY, cards)
+    return {"strategy": "MERGE", "one_piece": hot.one_piece_sql, "every_piece": hot.every_piece_sql}

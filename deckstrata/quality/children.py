@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckstrata.operators.enrich import join_children
 from deckstrata.operators.frequent import frequent_values
 from deckstrata.operators.integrity import check_relationships, count_repeats
 from deckstrata.operators.projection import stack
-from deckstrata.operators.skew import join_many_to_one, look_up
+from deckstrata.operators.skew import look_up
 from deckstrata.plans.silver import SILVER_RULES
 from deckstrata.schema import CARD_KEY
 from deckstrata.session import map_concurrently
@@ -116,7 +117,7 @@ def copy_mismatches(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
         for copy, original in COPIED_FROM_CARD.items()
     ]
     return (
-        join_many_to_one(copies, originals, "child_card_id")
+        join_children(originals, copies, "child_card_id")
         .groupBy("child_card_id")
         .agg(F.count("*").alias("compared_rows"), *differing)
         .unpivot(["child_card_id", "compared_rows"], None, "column_name", "differing_rows")

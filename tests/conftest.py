@@ -60,6 +60,7 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "WIDE_BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
 
 

@@ -2,7 +2,10 @@ import pytest
 
 from deckstrata.operators.enrich import flagged, join_children
 from deckstrata.operators.projection import RepeatedColumnsError
+from deckstrata.operators.skew import WIDE_BROADCAST_ROWS
+from deckstrata.sources.scratch import store
 from tests.support.compare import assert_same_rows
+from tests.support.plans import operators_of
 from tests.support.tables import frame
 
 
@@ -20,6 +23,12 @@ def test_every_child_with_a_parent_gives_one_row():
     assert_same_rows(joined, [("twins", 1, "a")] * 2)
 
 
+@pytest.mark.parametrize(("beyond", "join"), [(0, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_parents_are_broadcast_by_their_number_and_not_by_their_files(spark, beyond, join):
+    copies = spark.range(WIDE_BROADCAST_ROWS + beyond).selectExpr("id", "repeat('a', 999) AS text")
+    assert join in operators_of(join_children(store(copies).rows, spark.range(9), "id"))
+
+
 def test_another_shared_name_is_refused():
     with pytest.raises(RepeatedColumnsError, match="created_date"):
         join_children(frame("id int, created_date int"), frame("id int, Created_Date int"), "id")

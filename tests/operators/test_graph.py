@@ -3,9 +3,10 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from deckstrata.operators import graph
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, values
 from tests.support.tables import frame
 
 
@@ -78,6 +79,14 @@ def test_loops():
     assert_same_rows(graph.loops(as_frame(EDGES)), expected)
 
 
+def test_the_many_pairs_through_one_hub_are_made_by_all_tasks():
+    through_hub = [edge for node in range(1, 201) for edge in path(-node, 0, node)]
+    pairs = graph.shortest_hops(as_frame(through_hub).coalesce(1)).where("hops = 2")
+    per_task = values(pairs.groupBy(F.input_file_name()).count(), "count")
+    assert sum(per_task) == 200 * 200
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
 @pytest.mark.parametrize(
     ("algorithm", "rows"),
     [(graph.shortest_hops, 300 * 300), (graph.connected_components, 300), (graph.loops, 300)],

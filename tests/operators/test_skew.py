@@ -67,8 +67,7 @@ def test_keys_may_be_hot_on_both_sides(spark, hot_on_the_right):
     assert_same_rows(join_many_to_many(left, right, "key"), left.join(right, "key"))
 
 
-def test_a_lookup_is_broadcast_only_within_the_bound(spark, parents, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_lookup_is_broadcast_only_within_the_bound(spark, parents):
     many = skewed(spark, 9)
     assert "BroadcastExchange" in operators_of(look_up(many, parents, "key", BROADCAST_ROWS))
     beyond = look_up(many, parents, "key", BROADCAST_ROWS + 1)
