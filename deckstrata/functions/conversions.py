@@ -28,7 +28,9 @@ NUMBER_TO_INT = Conversion(
     absent="{value} IS NULL OR isnan({value})",
 )
 
-NUMBER_TO_BOOLEAN = Conversion(converts="{value} IN (0, 1)", result="{value} = 1")
+NUMBER_TO_BOOLEAN = Conversion(
+    converts="{value} IN (0, 1)", result="{value} = 1", absent="{value} IS NULL OR isnan({value})"
+)
 
 # `div` cuts towards zero, so a negative remainder takes one more microsecond off.
 NANOSECONDS_TO_TIME = Conversion(
@@ -37,11 +39,17 @@ NANOSECONDS_TO_TIME = Conversion(
     " TIMESTAMP_NTZ '1970-01-01 00:00:00')",
 )
 
+# pandas writes a column of nothing but nulls without a type, and Spark reads that as int.
+ONLY_NULLS = Conversion(converts="false", result="NULL")
+
 # The conversion for each pair of type found and type declared.
 CONVERSIONS = {
     ("double", "int"): NUMBER_TO_INT,
     ("bigint", "int"): NUMBER_TO_INT,
     ("int", "boolean"): NUMBER_TO_BOOLEAN,
     ("bigint", "boolean"): NUMBER_TO_BOOLEAN,
+    ("double", "boolean"): NUMBER_TO_BOOLEAN,
     ("bigint", "timestamp_ntz"): NANOSECONDS_TO_TIME,
+    ("int", "string"): ONLY_NULLS,
+    ("int", "timestamp_ntz"): ONLY_NULLS,
 }

@@ -2,14 +2,15 @@
 
 The model is least squares with common slopes and one intercept per card type. Centring within each
 type takes the intercepts out of the problem, so one aggregation yields a 3 x 3 system however many
-types there are. The sums are exact decimals and the system is solved in fractions, so extreme or
-collinear stats cost no precision.
+types there are. Outliers and collinear stats would ruin that in floating point, so the sums are
+whole numbers, the system is solved in fractions, and the model is applied in decimals.
 """
 
+from decimal import Decimal
 from fractions import Fraction
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckstrata.functions.rows import row_digest
@@ -19,49 +20,58 @@ from deckstrata.sources.scratch import store
 
 COST = "cost_to_play"
 PREDICTORS = ("cost_to_operate", "attack", "hit_point")
+TERMS = tuple(product(PREDICTORS, (*PREDICTORS, COST)))
 
-# A stat is left out if less than this sum of squares remains once the others are accounted for.
-NO_VARIATION = Fraction(1, 10_000)
+# Enough for a cost to be right to five places, whatever 32-bit value a stat has.
+SLOPE_PLACES = 16
 
 
 def fair_costs(cards: DataFrame) -> DataFrame:
     """``cost_to_play`` beside the model's ``fair_cost``, for every card that has all four stats."""
+    # The digest is a key of fixed width, under which null is a type like any other.
     units = cards.dropna(subset=CARD_STATS).select(
         CARD_KEY, *CARD_STATS, row_digest(["card_type"]).alias("type_key")
     )
-    terms = list(product(PREDICTORS, (*PREDICTORS, COST)))
     per_type = store(
         units.groupBy("type_key").agg(
             F.count("*").alias("cards"),
-            *(F.expr(f"sum(decimal({stat})) AS sum_{stat}") for stat in CARD_STATS),
-            *(F.expr(f"sum(decimal({a}) * {b}) AS sum_{a}_{b}") for a, b in terms),
+            *(F.expr(f"sum(decimal({stat})) AS {stat}") for stat in CARD_STATS),
+            *(F.expr(f"sum(decimal({a}) * {b}) AS {a}_{b}") for a, b in TERMS),
         )
     )
-    centred = per_type.rows.selectExpr(
-        *(f"coalesce(sum(sum_{a}_{b} - sum_{a} * sum_{b} / cards), 0) AS {a}_{b}" for a, b in terms)
-    ).first()
-    slopes = solve_normal_equations(
-        [[Fraction(centred[f"{a}_{b}"]) for b in (*PREDICTORS, COST)] for a in PREDICTORS]
+    slopes = _solve(_normal_equations(per_type.rows))
+    worth = sum(_as_decimal(slope) * F.col(stat) for slope, stat in zip(slopes, PREDICTORS))
+    intercept = ((F.col(COST) - worth) / F.col("cards")).alias("intercept")
+    intercepts = per_type.rows.select("type_key", intercept)
+    return look_up(units, intercepts, "type_key", per_type.row_count).select(
+        CARD_KEY, COST, (F.col("intercept") + worth).cast("double").alias("fair_cost")
     )
 
-    means = per_type.rows.selectExpr(
-        "type_key", *(f"double(sum_{stat}) / cards AS mean_{stat}" for stat in CARD_STATS)
+
+def _normal_equations(per_type: DataFrame) -> list[list[Fraction]]:
+    """The rows ``[X'X | X'y]`` for stats that are centred within their type."""
+    # Types of equal size share a denominator, and n cards make fewer than sqrt(2 n) sizes.
+    per_size = (
+        per_type.groupBy("cards")
+        .agg(*(F.expr(f"sum(cards * {a}_{b} - {a} * {b}) AS {a}_{b}") for a, b in TERMS))
+        .collect()
     )
-    fair_cost = F.col(f"mean_{COST}")
-    for stat, slope in zip(PREDICTORS, slopes):
-        fair_cost += slope * (F.col(stat) - F.col(f"mean_{stat}"))
-    priced = look_up(units, means, "type_key", per_type.row_count)
-    return priced.select(CARD_KEY, COST, fair_cost.alias("fair_cost"))
+
+    def centred(a: str, b: str) -> Fraction:
+        return sum(Fraction(sums[f"{a}_{b}"]) / sums.cards for sums in per_size)
+
+    return [[centred(a, b) for b in (*PREDICTORS, COST)] for a in PREDICTORS]
 
 
-def solve_normal_equations(system: list[list[Fraction]]) -> list[float]:
-    """Gauss-Jordan elimination on rows ``[X'X | X'y]``; a redundant predictor gets slope 0."""
-    rows, used = list(system), set()
+def _solve(rows: list[list[Fraction]]) -> list[Fraction]:
+    """Gauss-Jordan elimination. The row of a redundant predictor, and so its slope, ends as 0."""
     for index in range(len(rows)):
-        pivot = rows[index][index]
-        if pivot > NO_VARIATION:
-            used.add(index)
+        if pivot := rows[index][index]:
             unit = [value / pivot for value in rows[index]]
             rows = [[a - row[index] * b for a, b in zip(row, unit)] for row in rows]
             rows[index] = unit
-    return [float(row[-1]) if index in used else 0.0 for index, row in enumerate(rows)]
+    return [row[-1] for row in rows]
+
+
+def _as_decimal(slope: Fraction) -> Column:
+    return F.lit(Decimal(f"{int(slope * 10**SLOPE_PLACES)}e-{SLOPE_PLACES}"))

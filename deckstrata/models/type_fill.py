@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from deckstrata.operators.skew import across_all_cores
 from deckstrata.schema import CARD_KEY, CARD_STATS
 from deckstrata.sources.scratch import store
 
@@ -41,9 +42,10 @@ def predict_types(cards: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     hasher = HashingTF(numFeatures=HASH_WIDTH, binary=True, inputCol="tokens", outputCol="features")
-    examples = hasher.transform(
-        cards.select(CARD_KEY, "card_type", split.alias("split_name"), _tokens().alias("tokens"))
-    ).drop("tokens")
+    tokenised = across_all_cores(cards, CARD_KEY).select(
+        CARD_KEY, "card_type", split.alias("split_name"), _tokens().alias("tokens")
+    )
+    examples = hasher.transform(tokenised).drop("tokens")
     train = examples.where(F.col("split_name") == "train")
     types = train.groupBy("card_type").agg(F.count("*").alias("cards")).orderBy("card_type")
 

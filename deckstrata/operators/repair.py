@@ -35,7 +35,7 @@ def repair_types(rows: DataFrame, declared: Mapping[str, str], key: str) -> Repa
         elif found_kind == kind or name.lower() == key.lower():
             values[name] = quote(name)
         elif conversion := CONVERSIONS.get((found_kind, kind)):
-            values[name] = conversion.value_sql(name)
+            values[name] = f"CAST({conversion.value_sql(name)} AS {kind})"
             checks[name] = conversion.is_bad_sql(name)
         else:
             raise TypeError(f"{name} is {found_kind}, which has no conversion to {kind}")

@@ -165,5 +165,15 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], totals: Sequence[Co
     return join_many_to_one(keyed, per_group.hint("merge"), "_group").drop("_group")
 
 
+def across_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by a unique key if most cores would idle, as over a file of few row groups.
+
+    That pays only ahead of costly work per row. Finding it out reads no column.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores, column(key)) if 2 * busy_tasks <= cores else rows
+
+
 def _key_type(rows: DataFrame, key: str) -> str | None:
     return {name.lower(): kind for name, kind in rows.dtypes}.get(key.lower())

@@ -1,3 +1,5 @@
+from fractions import Fraction
+
 import numpy as np
 import pytest
 
@@ -9,15 +11,24 @@ from tests.support.tables import raw, sample_folder, sample_records
 PREDICTORS = ("cost_to_operate", "attack", "hit_point")
 
 
+def projection(target, columns):
+    """The point of the columns' span that is nearest to the target, in exact fractions."""
+    basis = []
+    for entries in columns:
+        exact = np.array([Fraction(entry) for entry in entries])
+        rest = exact - sum(axis * (axis @ exact) / (axis @ axis) for axis in basis)
+        if any(rest):
+            basis.append(rest)
+    return sum(axis * (axis @ np.array(target, dtype=object)) / (axis @ axis) for axis in basis)
+
+
 def assert_least_squares(priced, cards):
-    """The costs are those of a plain least-squares fit with one indicator column per type."""
+    """The costs are those of a least-squares fit with one indicator column per type."""
     units = [c for c in cards if None not in map(c.get, (*PREDICTORS, "cost_to_play"))]
-    types = list({unit.get("card_type") for unit in units})
-    stats = [[unit[stat] for stat in PREDICTORS] for unit in units]
-    indicators = [[unit.get("card_type") == kind for kind in types] for unit in units]
-    design = np.hstack([stats, indicators], dtype=float)
-    design /= np.maximum(np.abs(design).max(axis=0), 1)
-    fitted = design @ np.linalg.lstsq(design, [unit["cost_to_play"] for unit in units])[0]
+    types = [unit.get("card_type") for unit in units]
+    indicators = [[found == kind for found in types] for kind in set(types)]
+    stats = [[unit[stat] for unit in units] for stat in PREDICTORS]
+    fitted = map(float, projection([unit["cost_to_play"] for unit in units], indicators + stats))
     expected = {(unit["card_id"], unit["cost_to_play"]): fit for unit, fit in zip(units, fitted)}
     found = {(row.card_id, row.cost_to_play): row.fair_cost for row in priced.collect()}
     assert found == pytest.approx(expected, rel=1e-5, abs=1e-4)
@@ -28,8 +39,9 @@ def test_the_sample_catalogue(spark):
 
 
 @pytest.mark.usefixtures("at_any_size")
-def test_extreme_stats_and_null_types():
-    cards = awkward_tables()["cards"]
+@pytest.mark.parametrize("seed", [2, 12, 14])
+def test_extreme_stats_and_null_types(seed):
+    cards = awkward_tables(seed)["cards"]
     assert_least_squares(fair_costs(raw("cards", *cards)), cards)
 
 

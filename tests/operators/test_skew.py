@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from deckstrata.operators.skew import (
     BROADCAST_ROWS,
+    across_all_cores,
     find_hot_keys,
     join_many_to_many,
     join_many_to_one,
@@ -82,3 +83,8 @@ def test_group_totals_equal_a_window_without_its_one_task(spark, configure):
     windowed = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
     assert_same_rows(totalled, windowed)
     assert largest_task_share(totalled) < 2 / 16
+
+
+def test_rows_are_dealt_out_only_if_cores_would_idle(spark):
+    assert largest_task_share(across_all_cores(spark.range(999, numPartitions=1), "id")) < 0.3
+    assert "Exchange" not in operators_of(across_all_cores(spark.range(999, numPartitions=4), "id"))

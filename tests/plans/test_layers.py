@@ -1,3 +1,6 @@
+from datetime import datetime
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from deckstrata.plans.gold import build_gold, define_flag_filters
 from deckstrata.plans.legacy import LEGACY_TABLE, repair_legacy_snapshot
 from deckstrata.plans.silver import SilverRule, as_silver, build_silver
 from deckstrata.schema import CARD_COLUMNS, FLAG_TABLES, SOURCE_TABLES
-from deckstrata.sources.landing import SnapshotError
+from deckstrata.sources.landing import LandingFolder, SnapshotError
 from deckstrata.sources.layer import PublishError
 from tests.support.compare import assert_same_rows, values
 from tests.support.source import current_versions, landed, source_reader
@@ -91,3 +94,23 @@ def test_a_legacy_row_with_a_bad_value_is_both_repaired_and_quarantined(lakehous
     assert values(lakehouse.silver.read(LEGACY_TABLE), "card_id") == [1, 2]
     received = snapshot.where("card_id = 2").withColumn("bad_columns", F.lit("attack"))
     assert_same_rows(lakehouse.quarantine.read(LEGACY_TABLE), received)
+
+
+def test_a_snapshot_that_pandas_wrote_is_landed_and_repaired(spark, lakehouse, tmp_path):
+    widened = {
+        "card_id": [1, 2],
+        "attack": [3, None],
+        "is_veteran": [1, None],
+        "keywords": [None, None],
+        "is_spawnable": [None, None],
+        "created_date": pd.to_datetime(["2025-03-09 02:30:00.000001999", None]),
+        "modified_date": [None, None],
+    }
+    pd.DataFrame(widened).to_parquet(tmp_path / "cards.parquet")
+    land_snapshots(LandingFolder(spark, str(tmp_path)), lakehouse.bronze, ["cards"])
+    repair_legacy_snapshot(lakehouse, lakehouse.bronze.read("cards"))
+
+    repaired = lakehouse.silver.read(LEGACY_TABLE).select(*widened)
+    assert repaired.dtypes == raw("cards").select(*widened).dtypes
+    entered = datetime(2025, 3, 9, 2, 30, 0, 1)
+    assert_same_rows(repaired, [(1, 3, True, None, None, entered, None), (2, *[None] * 6)])
