@@ -1,4 +1,9 @@
-"""Working a new full export of the catalogue into stored tables, in place of rebuilding them."""
+"""Working a new full export of the catalogue into stored tables, in place of rebuilding them.
+
+Parquet files cannot be changed, so an update copies the unaffected rows into a new version, which
+takes no shuffle while the affected ids can be broadcast. Beyond that, telling the rows apart would
+cost more than deriving them all again, so that is done instead, with the same result.
+"""
 
 from collections.abc import Callable
 from datetime import date
@@ -10,7 +15,7 @@ from deckstrata.operators.compare import pair_by_key
 from deckstrata.operators.enrich import flagged
 from deckstrata.operators.merge import merge_export, start_tracking
 from deckstrata.operators.projection import keep_columns, stack
-from deckstrata.operators.skew import is_broadcastable, look_up
+from deckstrata.operators.skew import is_broadcastable
 from deckstrata.plans.gold import exile_data, spawn_chain
 from deckstrata.schema import AUDIT_COLUMNS, CARD_ATTRIBUTES, CARD_COLUMNS, CARD_KEY, FLAG_TABLES
 from deckstrata.session import map_concurrently
@@ -114,8 +119,7 @@ def update_spawn_chain(gold: Layer, cards: DataFrame, spawnables: DataFrame) ->
     """Bring the stored ``spawn_chain`` up to date with new Silver cards; list the changed parents.
 
     ``spawnables`` must be the table that it was built from. Only the affected parents are joined
-    to their children again. Parquet files cannot be changed, so the other rows are copied into
-    the new version as they are. If no parent is affected, nothing is written.
+    to their children again. If there are none, nothing is written.
     """
     stored = gold.read("spawn_chain")
     before = stored.groupBy(*CARD_COLUMNS).agg(F.count("*").alias("children"))
@@ -123,12 +127,12 @@ def update_spawn_chain(gold: Layer, cards: DataFrame, spawnables: DataFrame) ->
     after = flagged(cards, "is_spawnable").join(children, CARD_KEY)
     changes = _store_changes(before, after)
 
-    if changes.row_count:
-        if is_broadcastable(changes.row_count):
-            affected = F.broadcast(changes.rows.select(CARD_KEY))
-            spawnables = spawnables.join(affected, CARD_KEY, "left_semi")
-        rebuilt = spawn_chain(_new_cards(changes), spawnables)
-        gold.publish("spawn_chain", _unaffected(stored, changes).unionByName(rebuilt))
+    if not is_broadcastable(changes.row_count):
+        gold.publish("spawn_chain", spawn_chain(cards, spawnables))
+    elif changes.row_count:
+        affected = spawnables.join(_affected_ids(changes), CARD_KEY, "left_semi")
+        rebuilt = spawn_chain(_new_cards(changes), affected)
+        gold.publish("spawn_chain", _replace_affected(stored, changes, rebuilt))
 
     return changes.rows.selectExpr(
         CARD_KEY,
@@ -144,17 +148,18 @@ def update_flag_tables(gold: Layer, cards: DataFrame) -> DataFrame:
     A table without changes is not written.
     """
     stored = gold.read_all(FLAG_TABLES)
+    members = {table: flagged(cards, flag) for table, flag in FLAG_TABLES.items()}
 
-    def changes_of(table: str) -> Stored:
-        return _store_changes(stored[table], flagged(cards, FLAG_TABLES[table]))
+    def updated(table: str, found: Stored) -> DataFrame:
+        if not is_broadcastable(found.row_count):
+            return members[table]
+        return _replace_affected(stored[table], found, _new_cards(found))
 
-    changes = map_concurrently(gold.spark, changes_of, FLAG_TABLES)
+    changes = map_concurrently(
+        gold.spark, lambda table: _store_changes(stored[table], members[table]), FLAG_TABLES
+    )
     gold.publish_all(
-        {
-            table: _unaffected(stored[table], found).unionByName(_new_cards(found))
-            for table, found in changes.items()
-            if found.row_count
-        }
+        {table: updated(table, found) for table, found in changes.items() if found.row_count}
     )
     return stack({table: found.rows for table, found in changes.items()}, "table_name").selectExpr(
         "table_name",
@@ -169,8 +174,12 @@ def _store_changes(old: DataFrame, new: DataFrame) -> Stored:
     return store(pair_by_key(old, new, CARD_KEY, CARD_ATTRIBUTES).where("change IS NOT NULL"))
 
 
-def _unaffected(stored: DataFrame, changes: Stored) -> DataFrame:
-    return look_up(stored, changes.rows.select(CARD_KEY), CARD_KEY, changes.row_count, "left_anti")
+def _affected_ids(few_changes: Stored) -> DataFrame:
+    return F.broadcast(few_changes.rows.select(CARD_KEY))
+
+
+def _replace_affected(stored: DataFrame, few_changes: Stored, new_rows: DataFrame) -> DataFrame:
+    return stored.join(_affected_ids(few_changes), CARD_KEY, "left_anti").unionByName(new_rows)
 
 
 def _new_cards(changes: Stored) -> DataFrame:

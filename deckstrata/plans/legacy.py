@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from deckstrata.operators.repair import repair_types
 from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.schema import AUDIT_TYPES, CARD_KEY, CARD_TYPES
+from deckstrata.sources.parquet import in_few_files
 
 LEGACY_TABLE = "cards_legacy"
 
@@ -12,5 +13,5 @@ LEGACY_TABLE = "cards_legacy"
 def repair_legacy_snapshot(lakehouse: Lakehouse, snapshot: DataFrame) -> None:
     """Store every row in Silver with the declared types, and quarantine bad rows as received."""
     repair = repair_types(snapshot, CARD_TYPES | AUDIT_TYPES, CARD_KEY)
-    lakehouse.quarantine.publish(LEGACY_TABLE, repair.rejected)
+    lakehouse.quarantine.publish(LEGACY_TABLE, in_few_files(repair.rejected))
     lakehouse.silver.publish(LEGACY_TABLE, repair.repaired)

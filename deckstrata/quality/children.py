@@ -14,6 +14,7 @@ from deckstrata.plans.silver import SILVER_RULES
 from deckstrata.schema import CARD_KEY
 from deckstrata.session import map_concurrently
 from deckstrata.sources.layer import Layer
+from deckstrata.sources.parquet import in_few_files
 from deckstrata.sources.scratch import store
 
 # The relationships of the report model: each parent key with the child keys that point at it.
@@ -90,7 +91,8 @@ def audit_join_losses(tables: Mapping[str, DataFrame], quarantine: Layer) -> Dat
         lost = store(lost_parents(tables["cards"], children, JOINED_CHILDREN[table]))
         marked = look_up(children, lost.rows.drop("lost_rows"), CARD_KEY, lost.row_count, "left")
         reason = F.when(F.col(CARD_KEY).isNull(), NULL_KEY).otherwise(F.col("reason"))
-        quarantine.publish(table, marked.withColumn("reason", reason).where("reason IS NOT NULL"))
+        rejected = marked.withColumn("reason", reason).where("reason IS NOT NULL")
+        quarantine.publish(table, in_few_files(rejected))
         return lost.rows
 
     return stack(map_concurrently(quarantine.spark, audit, JOINED_CHILDREN), "child_table")

@@ -45,7 +45,7 @@ def combo_pair_counts(cards: DataFrame, tag_rules: DataFrame, combo_rules: DataF
 
     The pairs are counted and never listed. With A cards of the first tag, B of the second and C
     of both, there are A * B ordered choices, less C that pick one card twice, less C (C - 1) / 2
-    that pick the same two cards the other way round.
+    that pick the same two cards in reverse.
     """
     with_nation = cards.where(F.col("card_nation").isNotNull())
     tag_sets = (

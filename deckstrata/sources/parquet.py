@@ -17,3 +17,8 @@ TABLE_FORMAT_SQL = f"USING parquet OPTIONS ({_OPTIONS_SQL})"
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for the rows, with the format and its options set."""
     return rows.write.format("parquet").options(**WRITE_OPTIONS)
+
+
+def in_few_files(sparse: DataFrame) -> DataFrame:
+    """Gather what a narrow filter has left, so that not every task writes a tiny file."""
+    return sparse.hint("rebalance")
