@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deckstrata.functions.names import column, quote
 from deckstrata.operators.projection import require_columns, require_distinct_names
-from deckstrata.operators.skew import HotKeys, is_broadcastable, join_many_to_one
+from deckstrata.operators.skew import PIECE, HotKeys, find_hot_keys, is_broadcastable
 
 
 def flagged(rows: DataFrame, flag: str) -> DataFrame:
@@ -25,8 +25,20 @@ def join_children(
     require_columns(children, [key])
     names = [*parents.columns, *(name for name in children.columns if name.lower() != key.lower())]
     require_distinct_names(names)
+    parents, children = ready_to_join(parents, children, key, hot)
+    return children.join(parents, [key, PIECE]).selectExpr(*map(quote, names))
+
+
+def ready_to_join(
+    parents: DataFrame, children: DataFrame, key: str, hot: HotKeys | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a column ``_piece``, for an inner join on it and the key.
+
+    Parents are broadcast only if they are few. Otherwise the children of hot ones are dealt out.
+    """
     if is_broadcastable(parents.count(), wide=True):
-        joined = children.join(F.broadcast(parents), key)
+        parents, hot = F.broadcast(parents), HotKeys(key, {})
     else:
-        joined = join_many_to_one(children, parents.hint("merge"), key, hot=hot)
-    return joined.selectExpr(*map(quote, names))
+        parents = parents.hint("merge")
+        hot = find_hot_keys(children, key, parents) if hot is None else hot
+    return hot.repeat(parents), hot.deal(children.where(column(key).isNotNull()))

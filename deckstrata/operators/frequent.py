@@ -18,7 +18,8 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
 
     Every value with at least ``min_share`` of the rows is listed, and none with less than half of
     that. An estimate is off by at most a quarter of ``min_share`` of the rows; ``table_rows`` is
-    exact. The result has at most ``2 / min_share`` rows.
+    exact. The result has at most ``2 / min_share`` rows, and tells how many merged ``sketches``
+    it came from: as many as there were tasks with rows, up to ``MERGING_TASKS``.
     """
     # A frequent-items sketch that tracks k values errs by at most 2.625 / k of its input. It may
     # leave out a value whose count is within twice that, so k is sized for twice the error.
@@ -35,9 +36,10 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     entries = merged.agg(
         F.flatten(F.collect_list("counted")).alias("counted"),
         F.sum("table_rows").alias("table_rows"),
-    ).select(F.inline("counted"), "table_rows")
+        F.count("*").alias("sketches"),
+    ).select(F.inline("counted"), "table_rows", "sketches")
     return (
-        entries.groupBy(F.col("item").alias("value"), "table_rows")
+        entries.groupBy(F.col("item").alias("value"), "table_rows", "sketches")
         .agg(F.sum("count").alias("estimated_rows"))
         .where(F.col("estimated_rows") >= F.col("table_rows") * (0.75 * min_share))
     )

@@ -1,4 +1,4 @@
-"""Choosing, adding and converting columns. No operator here adds, drops or moves a row."""
+"""Choosing, adding and converting columns, and stacking tables. Nothing here shuffles a row."""
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckstrata.functions.names import column, quote, quote_all
-from deckstrata.operators.frequent import frequent_values
+from deckstrata.operators.frequent import MERGING_TASKS, frequent_values
 from deckstrata.session import shuffle_partitions
 from deckstrata.sources.scratch import Stored, store
 
@@ -30,6 +30,8 @@ MIN_HOT_ROWS = 1000
 BROADCAST_ROWS = 500_000
 WIDE_BROADCAST_ROWS = 10_000
 
+PIECE = "_piece"
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -37,32 +39,40 @@ class HotKeys:
 
     key: str
     pieces: Mapping[int, int]
+    read_by_few_tasks: bool = False
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    @property
-    def pieces_sql(self) -> str:
-        """SQL for the number of pieces of a row's key; null if it is not hot."""
-        if not self.pieces:
-            return "CAST(NULL AS int)"
-        entries = ", ".join(f"{hashed}L, {count}" for hashed, count in self.pieces.items())
-        return f"try_element_at(map({entries}), xxhash64({quote(self.key)}))"
-
-    @property
-    def one_piece_sql(self) -> str:
-        """SQL for the piece that a row belongs to.
+    def deal(self, rows: DataFrame, name: str = PIECE) -> DataFrame:
+        """Add the piece that each row belongs to. A task that is run again deals the same way.
 
-        It follows from the row's values and its input partition. Exact copies of one row are
-        therefore spread too, and a task that is run again deals its rows out the same way.
+        The piece follows from a row's values and its task, which spreads exact copies too. Where
+        there are too few tasks for that, the rows are sorted and each one's place counts as well.
+        A stream cannot be sorted, so there the copies that one task reads stay together.
         """
-        piece = f"pmod(xxhash64(*, spark_partition_id()), {self.pieces_sql})"
-        return f"coalesce(CAST({piece} AS int), 0)"
+        if not self:
+            return rows.withColumn(name, F.lit(0))
+        values = ", ".join(f"{value}, {value} IS NULL" for value in map(quote, rows.columns))
+        content = F.expr(f"IF({self._pieces_sql} IS NULL, NULL, xxhash64({values}))")
+        hashed, place = rows.withColumn(name, content), "spark_partition_id()"
+        if self.read_by_few_tasks and not rows.isStreaming:
+            hashed, place = hashed.sortWithinPartitions(name), "monotonically_increasing_id()"
+        piece = f"coalesce(int(pmod(xxhash64({name}, {place}), {self._pieces_sql})), 0)"
+        return hashed.withColumn(name, F.expr(piece))
+
+    def repeat(self, rows: DataFrame, name: str = PIECE) -> DataFrame:
+        """Repeat each row of the join's other side once for every piece of its key."""
+        if not self:
+            return rows.withColumn(name, F.lit(0))
+        every_piece = f"explode(sequence(0, coalesce({self._pieces_sql}, 1) - 1))"
+        return rows.withColumn(name, F.expr(every_piece))
 
     @property
-    def every_piece_sql(self) -> str:
-        """SQL that repeats a row once for each piece of its key."""
-        return f"explode(sequence(0, coalesce({self.pieces_sql}, 1) - 1))"
+    def _pieces_sql(self) -> str:
+        """SQL for the number of pieces of a row's key; null if it is not hot."""
+        entries = ", ".join(f"{hashed}L, {count}" for hashed, count in self.pieces.items())
+        return f"try_element_at(map({entries}), xxhash64({quote(self.key)}))"
 
 
 def find_hot_keys(rows: DataFrame, key: str, partner: DataFrame | None = None) -> HotKeys:
@@ -81,7 +91,7 @@ def find_hot_keys(rows: DataFrame, key: str, partner: DataFrame | None = None) -
         for found in frequent
         if found.estimated_rows >= MIN_HOT_ROWS
     }
-    return HotKeys(key, pieces)
+    return HotKeys(key, pieces, any(found.sketches < MERGING_TASKS for found in frequent))
 
 
 def large_groups(rows: DataFrame, key: str) -> Stored:
@@ -111,20 +121,14 @@ def join_many_to_one(
         return many.join(one, key, how)
     if how in ("inner", "left_semi"):
         many = many.where(column(key).isNotNull())
-    dealt = many.selectExpr("*", f"{hot.one_piece_sql} AS _piece")
-    repeated = one.selectExpr("*", f"{hot.every_piece_sql} AS _piece")
-    return dealt.join(repeated, [key, "_piece"], how).drop("_piece")
+    return hot.deal(many).join(hot.repeat(one), [key, PIECE], how).drop(PIECE)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join on a key that may be skewed on either side; one hot on both becomes a grid."""
     hot_left, hot_right = find_hot_keys(left, key, right), find_hot_keys(right, key, left)
-    left = left.selectExpr(
-        "*", f"{hot_left.one_piece_sql} AS _left", f"{hot_right.every_piece_sql} AS _right"
-    )
-    right = right.selectExpr(
-        "*", f"{hot_right.one_piece_sql} AS _right", f"{hot_left.every_piece_sql} AS _left"
-    )
+    left = hot_right.repeat(hot_left.deal(left, "_left"), "_right")
+    right = hot_left.repeat(hot_right.deal(right, "_right"), "_left")
     return left.join(right.hint("merge"), [key, "_left", "_right"]).drop("_left", "_right")
 
 

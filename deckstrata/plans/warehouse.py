@@ -7,12 +7,12 @@ are created once and then keep their structure: a refresh fills them by position
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from string import Template
 
 from pyspark.sql import DataFrame
 
-from deckstrata.functions.names import quote_all
 from deckstrata.operators.compare import compare_tables
-from deckstrata.operators.skew import find_hot_keys, is_broadcastable
+from deckstrata.operators.enrich import ready_to_join
 from deckstrata.schema import CARD_COLUMNS, CARD_KEY, SPAWN_VALUES
 from deckstrata.session import map_concurrently
 from deckstrata.sources.layer import Layer
@@ -20,35 +20,26 @@ from deckstrata.sources.parquet import TABLE_FORMAT_SQL
 
 BUILD_DATE = "created_date"
 
-# In the joins, `piece` spreads the children of a hot card over many tasks (see operators.skew).
+# A name in braces is that Silver table with one more column, `_piece`, which splits hot cards.
 QUERIES = {
     "spawn_chain": """
-        SELECT /*+ {strategy}(parent) */
-               {card_columns}, {spawn_values}, child_card_id, {run_date} AS created_date
-        FROM (SELECT {card_columns}, {every_piece} AS piece
-              FROM {silver}.cards WHERE is_spawnable) parent
-        JOIN (SELECT card_id, {spawn_values}, child_card_id, {one_piece} AS piece
-              FROM {silver}.spawnables WHERE card_id IS NOT NULL) child
-        USING (card_id, piece)""",
+        SELECT $card_columns, $spawn_values, child_card_id, $run_date AS created_date
+        FROM {cards} card JOIN {spawnables} USING (card_id, _piece) WHERE is_spawnable""",
     "exile_data": """
-        SELECT /*+ {strategy}(parent) */ {card_columns}, exile_card_id, also_used_by
-        FROM (SELECT {card_columns}, {every_piece} AS piece FROM {silver}.cards) parent
-        JOIN (SELECT card_id, exile_card_id, also_used_by, {one_piece} AS piece
-              FROM {silver}.exile WHERE card_id IS NOT NULL) child
-        USING (card_id, piece)""",
-    "cards": "SELECT * FROM {silver}.cards",
-    "spawnables": "SELECT * FROM {silver}.spawnables",
-    "forecast": "SELECT * FROM {silver}.forecast",
-    "exile": "SELECT * FROM {silver}.exile",
-    "synergy_tag_rules": "SELECT * FROM {silver}.synergy_tag_rules",
-    "synergy_combo_rules": "SELECT * FROM {silver}.synergy_combo_rules",
-    "eligible_for_forecast": "SELECT * FROM {silver}.cards WHERE is_forecastable",
-    "veteran_cards": "SELECT * FROM {silver}.cards WHERE is_veteran",
-    "permanent_pool_cards": "SELECT * FROM {silver}.cards WHERE is_permanent_pool",
+        SELECT $card_columns, exile_card_id, also_used_by
+        FROM {cards} card JOIN {exile} USING (card_id, _piece)""",
+    "cards": "SELECT * FROM $silver.cards",
+    "spawnables": "SELECT * FROM $silver.spawnables",
+    "forecast": "SELECT * FROM $silver.forecast",
+    "exile": "SELECT * FROM $silver.exile",
+    "synergy_tag_rules": "SELECT * FROM $silver.synergy_tag_rules",
+    "synergy_combo_rules": "SELECT * FROM $silver.synergy_combo_rules",
+    "eligible_for_forecast": "SELECT * FROM $silver.cards WHERE is_forecastable",
+    "veteran_cards": "SELECT * FROM $silver.cards WHERE is_veteran",
+    "permanent_pool_cards": "SELECT * FROM $silver.cards WHERE is_permanent_pool",
 }
 WAREHOUSE_TABLES = tuple(QUERIES)
-
-_JOINED_CHILDREN = {"spawn_chain": "spawnables", "exile_data": "exile"}
+JOINED_TABLES = {"spawn_chain": ("cards", "spawnables"), "exile_data": ("cards", "exile")}
 
 
 class TablesExistError(RuntimeError):
@@ -136,32 +127,27 @@ def _build(
     sql = warehouse.spark.sql
 
     def fill(table: str, version: str) -> None:
-        query = _query(silver, table, run_date)
+        statement = f"CREATE TABLE {version} {TABLE_FORMAT_SQL} AS"
         if table in refilled:
             # An empty twin takes the place of TRUNCATE, which would show readers an empty table.
             structure = warehouse.read(table).schema.toDDL()
             sql(f"CREATE TABLE {version} ({structure}) {TABLE_FORMAT_SQL}")
-            sql(f"INSERT INTO {version} {query}")
-        else:
-            sql(f"CREATE TABLE {version} {TABLE_FORMAT_SQL} AS {query}")
+            statement = f"INSERT INTO {version}"
+        sql(f"{statement} {_query(silver, table, run_date)}", **_join_sides(silver, table))
 
     warehouse.publish_built({table: partial(fill, table) for table in tables})
 
 
 def _query(silver: Layer, table: str, run_date: date | None) -> str:
-    parts = {
-        "silver": silver.qualified_schema,
-        "card_columns": quote_all(CARD_COLUMNS),
-        "spawn_values": quote_all(SPAWN_VALUES),
-        "run_date": "current_date()" if run_date is None else f"DATE '{run_date.isoformat()}'",
-    }
-    if table in _JOINED_CHILDREN:
-        parts |= _join_parts(silver.read("cards"), silver.read(_JOINED_CHILDREN[table]))
-    return QUERIES[table].format(**parts)
-
-
-def _join_parts(cards: DataFrame, children: DataFrame) -> dict[str, str]:
-    if is_broadcastable(cards.count(), wide=True):
-        return {"strategy": "BROADCAST", "one_piece": "0", "every_piece": "0"}
-    hot = find_hot_keys(children, CARD_KEY, cards)
-    return {"strategy": "MERGE", "one_piece": hot.one_piece_sql, "every_piece": hot.every_piece_sql}
+    return Template(QUERIES[table]).substitute(
+        silver=silver.qualified_schema,
+        card_columns=", ".join(f"card.{name}" for name in CARD_COLUMNS),
+        spawn_values=", ".join(SPAWN_VALUES),
+        run_date="current_date()" if run_date is None else f"DATE '{run_date.isoformat()}'",
+    )
+
+
+def _join_sides(silver: Layer, table: str) -> dict[str, DataFrame]:
+    if names := JOINED_TABLES.get(table):
+        return dict(zip(names, ready_to_join(*map(silver.read, names), CARD_KEY)))
+    return {}

@@ -13,11 +13,12 @@ from deckstrata.operators.skew import (
 )
 from tests.support.compare import assert_same_rows
 from tests.support.plans import largest_task_share, operators_of
+from tests.support.tables import frame
 
 
-def skewed(spark, rows, hot="7L"):
+def skewed(spark, rows, hot="7L", tasks=32):
     """A third of the rows are exact copies under one key."""
-    return spark.range(rows, numPartitions=32).selectExpr(
+    return spark.range(rows, numPartitions=tasks).selectExpr(
         f"IF(id % 3 = 0, {hot}, nullif(id % 500, 1)) AS key", "IF(id % 3 = 0, 0, id) AS value"
     )
 
@@ -38,13 +39,28 @@ def test_splitting_hot_keys_changes_no_join(spark, parents, how, hot):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("hot", ["7L", "NULL"])
-def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, parents, configure, hot):
+@pytest.mark.parametrize("tasks", [1, 32, 200])
+def test_a_third_of_the_rows_under_one_key_are_shared_out(spark, parents, configure, hot, tasks):
     configure("spark.sql.shuffle.partitions", "16")
-    many = skewed(spark, 30_000, hot)
+    many = skewed(spark, 30_000, hot, tasks)
     assert largest_task_share(many.join(parents, "key", "left")) > 1 / 3
     assert largest_task_share(join_many_to_one(many, parents, "key", "left")) < 2 / 16
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_task_deals_the_same_way_whatever_order_its_rows_come_in():
+    rows = [(7 if number % 2 else number, number % 5) for number in range(200)]
+    forwards, backwards = (
+        frame("key int, value int", *order).coalesce(1) for order in (rows, rows[::-1])
+    )
+    hot = find_hot_keys(forwards, "key")
+    assert hot.read_by_few_tasks
+    assert_same_rows(hot.deal(forwards), hot.deal(backwards))
+    # Besides the merge join's own two, the sort that fixes the order must survive optimisation.
+    joined = join_many_to_one(forwards, frame("key int", (7,)), "key")
+    assert operators_of(joined).count("Sort") == 3
+
+
 def test_a_join_that_would_show_repeated_parents_is_refused(spark, parents):
     with pytest.raises(ValueError):
         join_many_to_one(skewed(spark, 9), parents, "key", "full")
