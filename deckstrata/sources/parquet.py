@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, DataFrameWriter
 
 WRITE_OPTIONS = {
-    # On the card tables this is a third smaller than Spark's default codec, and about as fast.
+    # On the card tables this is a quarter smaller than Spark's default codec, and about as fast.
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     # A task reads whole row groups. Snapshots often arrive as a few huge ones, which would
     # otherwise be passed on from layer to layer and leave every later step to a few tasks.
     "parquet.block.row.count.limit": "100000",
+    # Every row group tries a dictionary anew. Labels fit in this one, and free text gives up early.
+    "parquet.dictionary.page.size": "131072",
 }
 
 _OPTIONS_SQL = ", ".join(f"'{name}' '{value}'" for name, value in WRITE_OPTIONS.items())
