@@ -43,7 +43,12 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, ``group_id`` (the smallest node connected to it either way) and ``group_size``.
+    """``node``, ``group_id`` (the smallest node connected to it either way) and ``group_size``."""
+    return _name_groups(component_labels(edges))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """For every ``node``, a ``label``: some one node of its component, the same for all of them.
 
     The graph is contracted until no edge is left. Each pass leaves a fraction of the nodes,
     whatever the graph's diameter (after Boegeholz, Brand and Todor, "In-database connected
@@ -65,7 +70,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = look_up(earlier.rows, onward, "label", later.row_count, "left").selectExpr(
             "node", "coalesce(next_label, label) AS label"
         )
-    return _name_groups(labels)
+    return labels
 
 
 def loops(edges: DataFrame) -> DataFrame:
