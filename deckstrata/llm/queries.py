@@ -8,9 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckstrata.llm.credentials import STRONG_KINDS, find_secrets
+from deckstrata.llm.decontamination import with_leaks
 from deckstrata.llm.exact_dedup import exact_duplicates
+from deckstrata.llm.extraction import fit_extractor
+from deckstrata.llm.language import fit_languages
 from deckstrata.llm.licenses import scan_licenses
 from deckstrata.llm.mixing import Mix, plan_mix, repeating_weights
+from deckstrata.llm.near_dedup import near_duplicates
+from deckstrata.llm.odd_sketch import Similarity
+from deckstrata.llm.quality import fit_quality
+from deckstrata.llm.toxicity import fit_toxicity
+
+PREDICTED = "int(score >= 0.3) AS predicted"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -23,6 +32,15 @@ def training_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, repeating_weights(docs, (3, 1, 2)), budget_share=1.5, max_epochs=2)
 
 
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark as ``question`` and ``answer``; the answer is the last of several lines."""
+    last_line = F.substring_index("text", "\n", -1)
+    answer = F.when(last_line != F.col("text"), last_line)
+    question = F.left("text", F.length("text") - F.zeroifnull(F.length(answer)))
+    items = read_table(spark, data_dir, "benchmark")
+    return items.select("item_id", question.alias("question"), answer.alias("answer"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     return training_mix(read_table(spark, data_dir, "documents")).usage()
@@ -49,6 +67,101 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+NEAR_DEDUP_SQL = r"""
+    WITH RECURSIVE worded AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+'
+        ) AS words
+        FROM documents
+    ), shingles AS (
+        SELECT DISTINCT doc_id, unnest(
+            [concat_ws(' ', words[n], words[n + 1], words[n + 2])
+             FOR n IN generate_series(1, greatest(len(words) - 2, 1))]
+        ) AS shingle
+        FROM worded WHERE len(words) > 0
+    ), sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles
+        FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    ), links AS (
+        SELECT a.doc_id, b.doc_id AS other
+        FROM (shingles JOIN sizes USING (doc_id)) a
+        JOIN (shingles JOIN sizes USING (doc_id)) b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+        HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))
+    ), reached AS (
+        SELECT doc_id, doc_id AS other FROM sizes
+        UNION
+        SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+    )
+    SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+    FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies: 85 % alike in shingles of three words."""
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    return near_duplicates(read_table(spark, data_dir, "documents"), similarity)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds."""
+    docs = read_table(spark, data_dir, "documents")
+    return with_leaks(docs, benchmark_items(spark, data_dir)).selectExpr(
+        "document.doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "leaks.item_id AS item_ids",
+        "array_max(leaks.score) AS score",
+        "array_max(leaks.question_overlap) AS question_overlap",
+        "array_max(leaks.answer_overlap) AS answer_overlap",
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the fifth that is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    prediction = fit_languages(docs.where(~held_out)).predict(F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), prediction.alias("found")).selectExpr(
+        "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.family"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the quarter that is held out.
+
+    ``predicted`` goes by one fixed threshold, ``flagged`` by that of the document's language.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return docs.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        model.score(F.col("text")).alias("score"),
+        model.threshold(F.col("lang")).alias("threshold"),
+    ).selectExpr(
+        "doc_id", "held_out", "score", PREDICTED, "threshold", "score >= threshold AS flagged"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    text = fit_extractor(pages).main_text(F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the fifth that is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    score = model.score(F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.selectExpr("*", PREDICTED)
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the spans that are telling alone, and all spans."""
     strong = [kind.name for kind in STRONG_KINDS]
@@ -66,3 +179,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a row's id falls into one of several even folds; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
