@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deckstrata.functions.names import column, quote
 from deckstrata.operators.projection import require_columns, require_distinct_names
-from deckstrata.operators.skew import PIECE, HotKeys, find_hot_keys, is_broadcastable
+from deckstrata.operators.skew import PIECE, HotKeys, find_hot_keys, fits_broadcast
 
 
 def flagged(rows: DataFrame, flag: str) -> DataFrame:
@@ -34,9 +34,9 @@ def ready_to_join(
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a column ``_piece``, for an inner join on it and the key.
 
-    Parents are broadcast only if they are few. Otherwise the children of hot ones are dealt out.
+    Parents are broadcast only if they are small. Otherwise the children of hot ones are dealt out.
     """
-    if is_broadcastable(parents.count(), wide=True):
+    if fits_broadcast(parents):
         parents, hot = F.broadcast(parents), HotKeys(key, {})
     else:
         parents = parents.hint("merge")

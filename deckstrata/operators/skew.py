@@ -6,6 +6,7 @@ the key column alone, and deal their rows out over many tasks. The matching rows
 are repeated once per piece. Which keys count as hot never changes the result.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
@@ -29,17 +30,19 @@ MIN_HOT_ROWS = 1000
 # files, and millions of repetitive rows can fit in a few megabytes.
 BROADCAST_ROWS = 500_000
 WIDE_BROADCAST_ROWS = 10_000
+WIDE_BROADCAST_BYTES = 16 * 2**20
 
 PIECE = "_piece"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The number of pieces for each hot value of ``key``, by the hash of the value."""
+    """The number of pieces for each hot value of ``key``, by its hash as a ``key_type``."""
 
     key: str
     pieces: Mapping[int, int]
     read_by_few_tasks: bool = False
+    key_type: str | None = None
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -49,11 +52,11 @@ class HotKeys:
 
         The piece follows from a row's values and its task, which spreads exact copies too. Where
         there are too few tasks for that, the rows are sorted and each one's place counts as well.
-        A stream cannot be sorted, so there the copies that one task reads stay together.
         """
         if not self:
             return rows.withColumn(name, F.lit(0))
-        values = ", ".join(f"{value}, {value} IS NULL" for value in map(quote, rows.columns))
+        hashable = [quote(n) for n, kind in rows.dtypes if not re.search(r"\b(map<|variant)", kind)]
+        values = ", ".join(f"{value}, {value} IS NULL" for value in hashable)
         content = F.expr(f"IF({self._pieces_sql} IS NULL, NULL, xxhash64({values}))")
         hashed, place = rows.withColumn(name, content), "spark_partition_id()"
         if self.read_by_few_tasks and not rows.isStreaming:
@@ -72,26 +75,27 @@ class HotKeys:
     def _pieces_sql(self) -> str:
         """SQL for the number of pieces of a row's key; null if it is not hot."""
         entries = ", ".join(f"{hashed}L, {count}" for hashed, count in self.pieces.items())
-        return f"try_element_at(map({entries}), xxhash64({quote(self.key)}))"
+        return f"try_element_at(map({entries}), {_key_hash_sql(self.key, self.key_type)})"
 
 
 def find_hot_keys(rows: DataFrame, key: str, partner: DataFrame | None = None) -> HotKeys:
     """The keys, null included, that would fill a quarter of a shuffle partition on their own.
 
-    If the join ``partner`` has another key type, equal keys hash differently and none is split.
+    If the join ``partner`` has another key type, both sides are hashed in the wider of the two.
     """
+    key_type = None
     if partner is not None and _key_type(rows, key) != _key_type(partner, key):
-        return HotKeys(key, {})
+        key_type = _key_type(rows.select(column(key)).union(partner.select(column(key))), key)
     partitions = shuffle_partitions(rows.sparkSession)
     min_share = max(0.25 / partitions, MIN_HOT_SHARE)
-    frequent = frequent_values(rows, F.xxhash64(column(key)), min_share).collect()
+    frequent = frequent_values(rows, F.expr(_key_hash_sql(key, key_type)), min_share).collect()
     # Pieces of a sixteenth of a partition stay even when several of them hash to one task.
     pieces = {
         found.value: ceil(16 * partitions * found.estimated_rows / found.table_rows)
         for found in frequent
         if found.estimated_rows >= MIN_HOT_ROWS
     }
-    return HotKeys(key, pieces, any(found.sketches < MERGING_TASKS for found in frequent))
+    return HotKeys(key, pieces, any(found.sketches < MERGING_TASKS for found in frequent), key_type)
 
 
 def large_groups(rows: DataFrame, key: str) -> Stored:
@@ -137,6 +141,15 @@ def is_broadcastable(rows: int, wide: bool = False) -> bool:
     return rows <= (WIDE_BROADCAST_ROWS if wide else BROADCAST_ROWS)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table with free text is small enough, by its rows and then by that text's bytes."""
+    if not is_broadcastable(rows.count(), wide=True):
+        return False
+    texts = [column(name) for name, kind in rows.dtypes if kind == "string"]
+    text_bytes = rows.agg(F.sum(F.octet_length(F.concat_ws("", *texts)))).first()[0]
+    return (text_bytes or 0) <= WIDE_BROADCAST_BYTES
+
+
 def look_up(
     many: DataFrame,
     one: DataFrame,
@@ -166,7 +179,8 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], totals: Sequence[Co
     per_group = keyed.groupBy("_group").agg(*totals)
     if is_broadcastable(stored.row_count, wide=True):
         return keyed.join(F.broadcast(per_group), "_group").drop("_group")
-    return join_many_to_one(keyed, per_group.hint("merge"), "_group").drop("_group")
+    # Adaptive execution splits the smaller hot groups only if both sides are plain shuffles.
+    return join_many_to_one(keyed, store(per_group).rows.hint("merge"), "_group").drop("_group")
 
 
 def across_all_cores(rows: DataFrame, key: str) -> DataFrame:
@@ -179,5 +193,9 @@ def across_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, column(key)) if 2 * busy_tasks <= cores else rows
 
 
+def _key_hash_sql(key: str, key_type: str | None) -> str:
+    return f"xxhash64(CAST({quote(key)} AS {key_type}))" if key_type else f"xxhash64({quote(key)})"
+
+
 def _key_type(rows: DataFrame, key: str) -> str | None:
     return {name.lower(): kind for name, kind in rows.dtypes}.get(key.lower())
