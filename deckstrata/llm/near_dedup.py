@@ -131,12 +131,12 @@ def _components(
 def _candidate_groups(nodes: DataFrame) -> DataFrame:
     """``leader`` and ``node`` for everyone in a shared bucket: at most a row per node and band."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    leaders = (
+    leaders = store(
         banded.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
         .where("nodes > 1")
     )
-    joined = join_many_to_one(banded, leaders.hint("merge"), "bucket")
+    joined = join_many_to_one(banded, leaders.rows.hint("merge"), "bucket")
     return joined.select("leader", "node").distinct()
 
 
