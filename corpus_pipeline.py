@@ -45,7 +45,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, with its ``epoch`` and ``position`` in the mix."""
+    """Each document as often as the mix takes it, with its ``epoch`` and ``position``."""
     return training_mix(docs).documents()
 
 

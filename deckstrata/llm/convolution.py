@@ -22,8 +22,8 @@ FILTERS_PER_WIDTH = 8
 # A long text is convolved so many words at a time.
 SLAB_WORDS = 20_000
 
-LEARNING_RATE = 0.05
-EMBEDDING_RATE = 0.05
+LEARNING_RATE = 0.02
+EMBEDDING_RATE = 0.3
 EPOCHS = 4
 MIN_STEPS = 6000
 
@@ -80,7 +80,8 @@ class Network:
                 responses[:-place] += vectors[place:] @ self.kernels[place]
             best = responses[:SLAB_WORDS].argmax(axis=0)
             peaks = responses[best, filters]
-            maxima, places = np.maximum(maxima, peaks), np.where(peaks > maxima, start + best, places)
+            places = np.where(peaks > maxima, start + best, places)
+            maxima = np.maximum(maxima, peaks)
         pooled = np.maximum(maxima + self.filter_bias, 0)
         logit = float(pooled @ self.output) + self.output_bias
         return float(1 + np.tanh(logit / 2)) / 2, pooled, places
@@ -121,8 +122,8 @@ def _initial_network(
     embeddings = 0.01 * generator.standard_normal((len(lean), DIMENSIONS), np.float32)
     embeddings[:, 0] = lean
     widths = _widths()
-    kernels = 0.1 * generator.standard_normal((widths.max(), DIMENSIONS, len(widths)), np.float32)
-    kernels[:, 0] += 0.3 / widths
+    kernels = 0.3 * generator.standard_normal((widths.max(), DIMENSIONS, len(widths)), np.float32)
+    kernels[:, 0] = kernels[:, 0] / 3 + 0.3 / widths
     kernels *= np.arange(widths.max())[:, None, None] < widths
     zeros = np.zeros(len(widths), np.float32)
     return Network(embeddings, kernels, zeros, zeros + 0.1, -3.0)

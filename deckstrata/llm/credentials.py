@@ -107,7 +107,8 @@ def find_secrets(
         parts.join(_linked(parts, reach).hint("merge"), ["row", "kind", "start"], "left")
         .where("is_strong OR is_linked")
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "kind", span.alias("span")))).alias("all"))
+        .agg(F.collect_list(F.struct("start", "kind", span.alias("span"))).alias("all"))
+        .withColumn("all", F.sort_array("all"))
     )
     return scanned.join(found.hint("merge"), "row", "left").select(
         "doc_id", F.coalesce("all.span", F.array()).alias("spans")

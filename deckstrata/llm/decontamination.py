@@ -181,7 +181,8 @@ def _leaks(shard: _Shard, rule: LeakRule, texts: Sequence[str]) -> list[list[tup
 
     retrieved: list[dict[int, float]] = [{} for _ in texts]
     for hits in shard.index.search(owners(lengths), terms, rule.min_score):
-        for passage, item, score in zip(hits.queries, shard.item_of_segment[hits.entries], hits.scores):
+        items = shard.item_of_segment[hits.entries]
+        for passage, item, score in zip(hits.queries, items, hits.scores):
             best = retrieved[text_of[passage]]
             best[item] = max(best.get(item, 0), score)
     return [
@@ -192,21 +193,24 @@ def _leaks(shard: _Shard, rule: LeakRule, texts: Sequence[str]) -> list[list[tup
     ]
 
 
-def _verify(text: list[int], retrieved: Sequence[tuple[_Item, float]], rule: LeakRule) -> list[tuple]:
+def _verify(
+    text: list[int], retrieved: Sequence[tuple[_Item, float]], rule: LeakRule
+) -> list[tuple]:
     """The retrieved items whose wording the text repeats."""
     runs_of_text = cache(lambda size: set(_runs(text, size)))
 
     def overlap(field: list[int]) -> float | None:
         size = min(rule.run_words, len(field))
-        starts = [start for start, run in enumerate(_runs(field, size)) if run in runs_of_text(size)]
+        starts = [n for n, run in enumerate(_runs(field, size)) if run in runs_of_text(size)]
         covered = {start + place for start in starts for place in range(size)}
         return len(covered) / len(field) if field else None
 
     leaks = []
     for item, score in retrieved:
-        telling = [field for field in item[1:] if len(field) >= rule.telling_words]
-        if any(overlap(part) >= rule.min_overlap for part in (item.question + item.answer, *telling)):
-            leaks.append((item.item_id, round(score, 6), overlap(item.question), overlap(item.answer)))
+        fields = (item.question, item.answer)
+        telling = [field for field in fields if len(field) >= rule.telling_words]
+        if max(map(overlap, [item.question + item.answer, *telling])) >= rule.min_overlap:
+            leaks.append((item.item_id, round(score, 6), *map(overlap, fields)))
     return leaks
 
 

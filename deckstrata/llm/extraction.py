@@ -168,7 +168,8 @@ def _tally(page: Page, region: range) -> Counter[Feature]:
 
 def _without_mark(page: Page) -> Page:
     plain = {"<article>": "<div>", "</article>": "</div>", "<main>": "<div>", "</main>": "</div>"}
-    return Page([t._replace(kind=plain[t.kind]) if t.kind in plain else t for t in page.tokens], None)
+    tokens = [token._replace(kind=plain.get(token.kind, token.kind)) for token in page.tokens]
+    return Page(tokens, marked=None)
 
 
 def _is_words(token: Token) -> bool:

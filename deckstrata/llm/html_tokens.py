@@ -14,7 +14,9 @@ BLOCK_BREAK = "\0"
 FURNITURE = "<furniture>"
 
 # Elements of HTML by their part in a page.
-TEXT_BLOCKS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+TEXT_BLOCKS = frozenset(
+    "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split()
+)
 CONTAINERS = frozenset(
     "address article aside body center details dialog div dl fieldset figure footer form header "
     "hgroup hr html main menu nav ol section summary table tbody tfoot thead tr ul".split()

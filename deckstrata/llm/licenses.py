@@ -95,7 +95,7 @@ def _words(text: Column) -> Column:
 
 
 def _shingles(words: Column) -> Column:
-    """The distinct shingles as text. A lambda would end code generation, so a pattern lists them."""
+    """The distinct shingles as text, listed by a pattern since a lambda ends code generation."""
     at_each_word = rf"(?<!\S)(?=(\S+(?: \S+){{{SHINGLE_WORDS - 1}}}))"
     return F.array_distinct(F.regexp_extract_all(F.array_join(words, " "), F.lit(at_each_word), 1))
 
@@ -105,7 +105,8 @@ def _describe(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
     numbered = [(number, *template) for number, template in enumerate(templates)]
-    table = records_frame(spark, numbered, "template int, license string, terms string, text string")
+    schema = "template int, license string, terms string, text string"
+    table = records_frame(spark, numbered, schema)
     return table.withColumn("words", _words(F.col("text"))).drop("text")
 
 

@@ -124,7 +124,7 @@ def plan_mix(
 def repeating_weights(
     docs: DataFrame, pattern: Sequence[float], source_column: str = "source"
 ) -> DataFrame:
-    """``source`` and ``weight``: the pattern, repeated over the sources by code point, null last."""
+    """``source`` and ``weight``: the pattern repeated over the sources by code point, null last."""
     sources = docs.select(column(source_column).alias("source")).distinct()
     ranked = with_running_total(
         sources.withColumn("is_null", F.isnull("source")), "rank", F.lit(1), ["is_null", "source"]

@@ -74,7 +74,7 @@ class Similarity:
         return set(map(b" ".join, zip(*(words[place:] for place in range(size)))))
 
     def sign(self, texts: Sequence[str]) -> list[tuple]:
-        """A value of ``SIGNATURE_TYPE`` for each text; without bands and sketch if it is wordless."""
+        """A value of ``SIGNATURE_TYPE`` for each text; a wordless one has no bands or sketch."""
         shingles, counts = self._hashed_shingles(texts)
         signatures: list[tuple] = [(0, None, None)] * len(texts)
         if not len(worded := np.flatnonzero(counts)):

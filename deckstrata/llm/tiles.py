@@ -61,7 +61,7 @@ def screen(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 def confirm(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges ``src`` and ``dst`` between the labels that a chain of alike texts connects.
 
-    A pair with close sketches is compared on its whole shingle sets, unless it is connected already.
+    A pair with close sketches is compared on its whole shingle sets, if it is not yet connected.
     """
     least, out_of = similarity.exact_threshold.as_integer_ratio()
 

@@ -39,7 +39,7 @@ class ToxicityModel:
         return text_function(self._scores, "double")(text)
 
     def threshold(self, lang: Column) -> Column:
-        """The score from which a text in this language counts as toxic. The language may be null."""
+        """The score from which a text in this language, which may be null, counts as toxic."""
         entries = [F.lit(part) for entry in self.thresholds.items() for part in entry]
         own = F.try_element_at(F.create_map(entries), lang) if entries else F.lit(None)
         return F.coalesce(own, F.lit(self.common_threshold))

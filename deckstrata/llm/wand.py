@@ -1,4 +1,4 @@
-"""An inverted index that finds every entry above a score by block-max WAND, for many queries at once.
+"""An inverted index that finds all entries above a score by block-max WAND, for many queries.
 
 Blocks are ranges of entry numbers, the same for all terms, and each term records its highest impact
 in every block where it occurs. The sum of those maxima bounds a query's score within the block, so
