@@ -1,94 +1,63 @@
 """Tagging rows by stored rules of the form "this column contains this text"."""
 
-from collections import defaultdict
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckstrata.functions.names import column, quote, text_literal
-from deckstrata.operators.skew import join_many_to_many
+from deckstrata.functions.names import column
 
-# Up to this many rules become one expression; more are matched by a join.
-MAX_INLINE_RULES = 500
+# The rules go to every task as one array. A larger rule table is refused, not cut short.
+MAX_RULE_BYTES = 16 * 2**20
 
-# In that join, a rule is found by this many of its first characters and then checked in full.
-ANCHOR_LENGTH = 8
+_RULE_TYPE = "struct<tag_name: string, rule_id: bigint, match_text: string>"
 
 
 def with_tags(
     rows: DataFrame, identity: Sequence[str], rules: DataFrame, fields: Sequence[str]
 ) -> DataFrame:
-    """The ``identity`` columns, which must tell the rows apart, and each row's array of ``tags``.
+    """The ``identity`` columns and each row's array of ``tags``, found in the scan.
 
     A rule (``rule_id``, ``tag_name``, ``match_field``, ``match_text``) matches if that field of the
     row contains the text anywhere, both in lower case. No character is a wildcard. A rule without
     tag or text, or on a column outside ``fields``, matches nothing.
 
     The array is ordered by ``tag_name`` and also gives each tag's ``rule_count`` and
-    ``first_rule_id``. A row without any tag has an empty array or is left out.
+    ``first_rule_id``. It is empty for a row without any tag.
     """
+    texts = F.array(*(F.lower(column(name)) for name in fields))
+    matching = F.zip_with(
+        texts,
+        _rules_by_field(rules, fields),
+        lambda text, own: F.filter(own, lambda rule: text.contains(rule.match_text)),
+    )
+    # Sorted, the matches of a tag stand together, and the first of them has the lowest id.
+    starts = """array_compact(transform(
+        _matches, (rule, n) -> IF(rule.tag_name <=> get(_matches, n - 1).tag_name, NULL, n)))"""
+    tags = """transform(_starts, (start, n) -> struct(
+        _matches[start].tag_name AS tag_name,
+        bigint(coalesce(get(_starts, n + 1), size(_matches)) - start) AS rule_count,
+        _matches[start].rule_id AS first_rule_id))"""
+    kept = [column(name) for name in identity]
+    return (
+        rows.select(*kept, F.sort_array(F.flatten(matching)).alias("_matches"))
+        .withColumn("_starts", F.expr(starts))
+        .select(*kept, F.expr(tags).alias("tags"))
+    )
+
+
+def _rules_by_field(rules: DataFrame, fields: Sequence[str]) -> Column:
+    """A constant with one array of usable rules for each field."""
+    rule = F.struct("tag_name", "rule_id", F.lower("match_text").alias("match_text"))
     usable = rules.where(
         F.col("match_field").isin(*fields)
         & F.col("tag_name").isNotNull()
         & (F.col("match_text") != "")
-    ).select("rule_id", "tag_name", "match_field", F.lower("match_text").alias("match_text"))
-    few = usable.take(MAX_INLINE_RULES + 1)
-    if 0 < len(few) <= MAX_INLINE_RULES:
-        return _match_inline(rows, identity, few, fields)
-    return _match_by_join(rows, identity, usable, fields)
-
-
-def _match_inline(
-    rows: DataFrame, identity: Sequence[str], rules: Sequence[Row], fields: Sequence[str]
-) -> DataFrame:
-    """Test all rules during the scan, without any shuffle."""
-    lowered = {name: f"_text_{index}" for index, name in enumerate(fields)}
-    tests: dict[str, dict[int, str]] = defaultdict(dict)
-    for rule in sorted(rules, key=lambda rule: (rule.tag_name, rule.rule_id)):
-        text = text_literal(rule.match_text)
-        tests[rule.tag_name][rule.rule_id] = f"contains({lowered[rule.match_field]}, {text})"
-
-    entries = []
-    for tag, by_rule in tests.items():
-        rule_count = " + ".join(f"IF({test}, 1L, 0L)" for test in by_rule.values())
-        first_rule = " ".join(f"WHEN {test} THEN {rule_id}L" for rule_id, test in by_rule.items())
-        entries.append(
-            f"IF({' OR '.join(by_rule.values())}, struct({text_literal(tag)} AS tag_name,"
-            f" {rule_count} AS rule_count, CASE {first_rule} END AS first_rule_id), NULL)"
-        )
-    kept = [quote(name) for name in identity]
-    texts = [f"lower({quote(name)}) AS {text}" for name, text in lowered.items()]
-    tags = f"array_compact(array({', '.join(entries)})) AS tags"
-    return rows.selectExpr(*kept, *texts).selectExpr(*kept, tags)
-
-
-def _match_by_join(
-    rows: DataFrame, identity: Sequence[str], rules: DataFrame, fields: Sequence[str]
-) -> DataFrame:
-    """Join every position of every text to the rules that begin with the same characters."""
-    length = F.length("match_text")
-    shortest, longest = (size or 1 for size in rules.agg(F.min(length), F.max(length)).first())
-    anchor_lengths = range(min(shortest, ANCHOR_LENGTH), min(longest, ANCHOR_LENGTH) + 1)
-    anchored_rules = rules.withColumn("anchor", F.substring("match_text", 1, ANCHOR_LENGTH))
-
-    kept = [column(name) for name in identity]
-    # The lookahead yields the text that follows each position, as far as the longest rule needs.
-    following = F.regexp_extract_all(F.lower("text"), F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
-    anchors = F.array(*(F.substring("following", 1, size) for size in anchor_lengths))
-    positions = (
-        rows.unpivot(kept, [column(name) for name in fields], "field", "text")
-        .select(*kept, "field", F.explode(following).alias("following"))
-        .withColumn("anchor", F.explode(F.array_distinct(anchors)))
-    )
-    per_tag = (
-        join_many_to_many(positions, anchored_rules, "anchor")
-        .where("field = match_field AND startswith(following, match_text)")
-        .groupBy(*kept, "tag_name")
-        .agg(
-            F.count_distinct("rule_id").alias("rule_count"), F.min("rule_id").alias("first_rule_id")
-        )
-    )
-    # A row collects one entry per tag at most.
-    tags = F.sort_array(F.collect_list(F.struct("tag_name", "rule_count", "first_rule_id")))
-    return per_tag.groupBy(*kept).agg(tags.alias("tags"))
+    ).select("match_field", rule.alias("rule"))
+    size = usable.agg(F.sum(F.octet_length(F.to_json("rule")))).first()[0] or 0
+    if size > MAX_RULE_BYTES:
+        raise ValueError(f"the tag rules take {size} bytes; at most {MAX_RULE_BYTES} are possible")
+    listed = usable.collect()
+    by_field = [[row.rule.asDict() for row in listed if row.match_field == n] for n in fields]
+    return F.from_json(F.lit(json.dumps(by_field)), f"array<array<{_RULE_TYPE}>>")

@@ -8,6 +8,7 @@ from deckstrata.operators import tagging
 from deckstrata.operators.tagging import with_tags
 from tests.support.awkward import TEXTS
 from tests.support.compare import assert_same_rows
+from tests.support.plans import operators_of
 from tests.support.tables import frame
 
 FIELDS = ("a", "b")
@@ -21,13 +22,13 @@ RULES = [
 RULE_SCHEMA = "rule_id bigint, tag_name string, match_field string, match_text string"
 
 
-def tags_by_hand():
+def tags_by_hand(rules):
     matches = defaultdict(list)
-    for (key, *texts), (rule, tag, field, needle) in product(ROWS, RULES):
+    for (key, *texts), (rule, tag, field, needle) in product(ROWS, rules):
         text = dict(zip(FIELDS, texts)).get(field)
         if tag is not None and needle and text and needle.lower() in text.lower():
             matches[key, tag].append(rule)
-    return [(key, tag, len(rules), min(rules)) for (key, tag), rules in matches.items()]
+    return [(key, tag, len(found), min(found)) for (key, tag), found in matches.items()]
 
 
 def tags(rules):
@@ -36,11 +37,14 @@ def tags(rules):
     return tagged.select("id", F.inline("tags"))
 
 
-@pytest.mark.parametrize("inline_rules", [tagging.MAX_INLINE_RULES, 0], ids=["inline", "by join"])
-def test_rules_match_plain_text_anywhere_in_any_case(monkeypatch, inline_rules):
-    monkeypatch.setattr(tagging, "MAX_INLINE_RULES", inline_rules)
-    assert_same_rows(tags(RULES), tags_by_hand())
+@pytest.mark.parametrize("count", [0, 45, 501, 5000])
+def test_any_number_of_rules_match_plain_text_in_the_scan(count):
+    rules = [(number, *RULES[number % len(RULES)][1:]) for number in range(count)]
+    assert_same_rows(tags(rules), tags_by_hand(rules))
+    assert "Exchange" not in operators_of(tags(rules))
 
 
-def test_without_rules_nothing_is_tagged():
-    assert tags([]).collect() == []
+def test_rules_too_large_for_every_task_are_refused(monkeypatch):
+    monkeypatch.setattr(tagging, "MAX_RULE_BYTES", 100)
+    with pytest.raises(ValueError, match="at most 100"):
+        tags(RULES)
