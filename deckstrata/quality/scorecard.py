@@ -23,7 +23,21 @@ class Score(NamedTuple):
     faults: str
 
 
+def _relationship_score(table: str, relationship: str, faults: str) -> Score:
+    return Score(table, "relationships", f"IF(relationship = '{relationship}', {faults}, 0)")
+
+
 SCORES = {
+    # Every relationship to the cards reports their key, so one is read. A tag may be repeated.
+    "repeated_card_ids": _relationship_score("cards", "exile.card_id", "repeated_parent_keys"),
+    "null_card_ids": _relationship_score("cards", "exile.card_id", "null_parent_keys"),
+    **{
+        f"unknown_{key.replace('.', '_')}": _relationship_score(
+            key.split(".")[0], key, "orphan_children"
+        )
+        for keys in children.RELATIONSHIPS.values()
+        for key in keys
+    },
     "unexplained_veteran_values": Score("cards", "structural_nulls", "unexpected_count"),
     "broken_flag_rules": Score("cards", "card_flag_violations", "1"),
     "surplus_cards": Score("cards", "duplicate_cards", "IF(card_id = first_card_id, 0, 1)"),

@@ -186,6 +186,20 @@ QUALITY_SCORECARD_SQL = sql.union_all(
                      coalesce((SELECT {faults}), 0)::BIGINT AS faults,
                      {sql.row_count(table)} AS table_rows)"""
     for (table, check), faults in {
+        ("cards", "repeated_card_ids"): """count(card_id)
+            FROM (SELECT card_id FROM cards GROUP BY card_id HAVING count(*) > 1)""",
+        ("cards", "null_card_ids"): "count(*) - count(card_id) FROM cards",
+        **{
+            (table, f"unknown_{table}_{key}"): f"""count(child.{key})
+                FROM {table} child ANTI JOIN {parent} parent ON child.{key} = parent.{parent_key}"""
+            for table, key, parent, parent_key in (
+                ("spawnables", "card_id", "cards", "card_id"),
+                ("spawnables", "child_card_id", "cards", "card_id"),
+                ("exile", "card_id", "cards", "card_id"),
+                ("exile", "exile_card_id", "cards", "card_id"),
+                ("synergy_combo_rules", "first_tag", "synergy_tag_rules", "tag_name"),
+            )
+        },
         ("cards", "unexplained_veteran_values"): f"""sum(unexpected_count)
             FROM ({STRUCTURAL_NULLS_SQL})""",
         ("cards", "broken_flag_rules"): f"count(*) FROM ({CARD_FLAG_VIOLATIONS_SQL})",
