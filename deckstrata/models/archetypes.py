@@ -15,11 +15,12 @@ from deckstrata.schema import CARD_KEY, CARD_STATS
 from deckstrata.sources.scratch import store
 
 SEED = 1
-MAX_ITERATIONS = 50
 POINTS_PER_TASK = 100_000
 
-# The fit ends when no centre moves further than this, in standard deviations.
+# The fit ends only when no centre moves further than this, in standard deviations. Every step
+# lowers the sum of squares, so that moment comes, and Spark's limit on the steps is lifted.
 SETTLED = 0.02
+NO_LIMIT = 2**31 - 1
 
 
 def cluster_units(cards: DataFrame, archetypes: int = 8) -> DataFrame:
@@ -39,7 +40,7 @@ def cluster_units(cards: DataFrame, archetypes: int = 8) -> DataFrame:
     model = KMeans(
         k=archetypes,
         seed=SEED,
-        maxIter=MAX_ITERATIONS,
+        maxIter=NO_LIMIT,
         tol=SETTLED,
         weightCol="cards",
         predictionCol="archetype",

@@ -125,6 +125,9 @@ def _pairs_beyond(passes: Sequence[Stored], depth: int, stride: int) -> DataFram
         paths = onward.join(frontier, "via")
     else:
         paths = join_many_to_many(frontier, onward, "via")
+        sources = store(frontier.select("src").distinct())
+        if is_broadcastable(sources.row_count):
+            known = known.join(F.broadcast(sources.rows), "src", "left_semi")
     shortest = paths.groupBy("src", "dst").agg((F.min("hops") + depth).alias("hops"))
     is_small = is_broadcastable(sum(earlier.row_count for earlier in passes))
     return shortest.join(known.hint("broadcast" if is_small else "merge"), ["src", "dst"], "anti")
