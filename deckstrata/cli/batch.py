@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from deckstrata.cli.options import LAKEHOUSE, Command, open_database, open_lakehouse
 from deckstrata.plans import flows, warehouse
 from deckstrata.plans.export import export_tables
+from deckstrata.plans.gold_runs import restorable_runs, roll_back_gold
 from deckstrata.sources.landing import LandingFolder
 
 PARITY_TABLE = "gold_parity"
@@ -64,6 +65,17 @@ def compare_golds(spark: SparkSession, args: Namespace) -> None:
         raise RuntimeError(f"the Golds differ in: {names}")
 
 
+def gold_runs(spark: SparkSession, args: Namespace) -> None:
+    """Print the runs that Gold can be put back to."""
+    for run_id in restorable_runs(open_lakehouse(spark, args)):
+        print(run_id)
+
+
+def roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Put all of Lakehouse Gold back to an earlier run."""
+    roll_back_gold(open_lakehouse(spark, args), args.to_run)
+
+
 def expired_versions(spark: SparkSession, args: Namespace) -> None:
     """Print the statements that would drop the table versions no longer kept."""
     for layer in open_lakehouse(spark, args).layers:
@@ -91,6 +103,8 @@ COMMANDS = (
     Command(create_warehouse, [*LAKEHOUSE, "--run-date"]),
     Command(refresh_warehouse, [*LAKEHOUSE, "--run-date"]),
     Command(compare_golds, LAKEHOUSE),
+    Command(gold_runs, LAKEHOUSE),
+    Command(roll_back, [*LAKEHOUSE, "--to-run"]),
     Command(expired_versions, LAKEHOUSE),
     Command(replaced_snapshots, ["--landing", "--tables"]),
 )

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deckstrata.cli.options import LAKEHOUSE, Command, open_database, open_lakehouse
-from deckstrata.plans import edits, incremental
+from deckstrata.plans import edits, gold_update, incremental
+from deckstrata.plans.flows import new_run_id
 from deckstrata.plans.legacy import repair_legacy_snapshot
 from deckstrata.reports.trends import daily_nation_counts
 from deckstrata.schema import CARD_EDIT_SCHEMA
@@ -33,9 +34,8 @@ def merge_export(spark: SparkSession, args: Namespace) -> None:
 
 
 def update_gold(spark: SparkSession, args: Namespace) -> None:
-    """Work Silver's catalogue into the stored Gold, and record which cards that affected."""
-    lakehouse = open_lakehouse(spark, args)
-    incremental.update_gold(lakehouse.silver.read("cards"), lakehouse.gold, lakehouse.audit)
+    """Work Silver's cards and children into the stored Gold, and record which cards changed."""
+    gold_update.update_gold(open_lakehouse(spark, args), args.run_id or new_run_id())
 
 
 def repair_legacy(spark: SparkSession, args: Namespace) -> None:
@@ -80,7 +80,9 @@ def stream_cards(spark: SparkSession, args: Namespace) -> None:
 def stream_spawn_chain(spark: SparkSession, args: Namespace) -> None:
     """Join arriving files of children to Silver cards, into Gold spawn_chain_live."""
     lakehouse = open_lakehouse(spark, args)
-    extend_spawn_chain(lakehouse, _inbox(args), lakehouse.silver.read("cards")).awaitTermination()
+    version = lakehouse.silver.current_version("cards")
+    cards = lakehouse.silver.read(version)
+    extend_spawn_chain(lakehouse, _inbox(args), cards, version).awaitTermination()
 
 
 def stream_nation_counts(spark: SparkSession, args: Namespace) -> None:
@@ -107,7 +109,7 @@ _STREAM = (*LAKEHOUSE, "--input", "--interval")
 COMMANDS = (
     Command(extract_changes, ["--batches", "--readers"]),
     Command(merge_export, [*LAKEHOUSE, "--input", "--run-date"]),
-    Command(update_gold, LAKEHOUSE),
+    Command(update_gold, [*LAKEHOUSE, "--run-id"]),
     Command(repair_legacy, [*LAKEHOUSE, "--input"]),
     Command(seed_catalogue, LAKEHOUSE),
     Command(apply_edits, [*LAKEHOUSE, "--input"]),

@@ -15,11 +15,20 @@ from deckstrata.reports.slicing import AGGREGATES
 from deckstrata.schema import SOURCE_TABLES
 from deckstrata.sources.jdbc import Connection, Database
 from deckstrata.sources.layer import Layer
+from deckstrata.sources.storage import Storage
 
 OPTIONS = {
     "--root": {"required": True, "help": "folder of the lakehouse"},
     "--prefix": {"default": "", "help": "start of the lakehouse's schema and folder names"},
-    "--keep-versions": {"type": int, "default": 1, "help": "replaced versions to keep per table"},
+    "--keep-versions": {
+        "type": int,
+        "default": 1,
+        "help": "replaced versions to keep per table; a run drops only the surplus that it wrote"
+        " itself, and expired-versions lists that of earlier runs",
+    },
+    "--format": {"default": Storage.format, "help": "file format of the tables"},
+    "--catalog": {"default": Storage.catalog, "help": "catalog that holds the schemas"},
+    "--to-run": {"required": True, "help": "id of a run that gold-runs lists"},
     "--landing": {"required": True, "help": "folder of the snapshots"},
     "--allow-stale": {"action": "store_true", "help": "land snapshots whose last export failed"},
     "--run-id": {"help": "id of a stopped run to finish; by default a new run is started"},
@@ -60,7 +69,7 @@ OPTIONS = {
     "table": {"choices": SOURCE_TABLES, "help": "the table whose rows are measured"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
 }
-LAKEHOUSE = ("--root", "--prefix", "--keep-versions")
+LAKEHOUSE = ("--root", "--prefix", "--keep-versions", "--format", "--catalog")
 
 
 @dataclass(frozen=True)
@@ -74,7 +83,8 @@ class Command:
 
 def open_lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
     """The lakehouse that the options name."""
-    return Lakehouse(spark, args.root, args.prefix, args.keep_versions)
+    storage = Storage(args.format, args.catalog)
+    return Lakehouse(spark, args.root, args.prefix, args.keep_versions, storage)
 
 
 def chosen_gold(lakehouse: Lakehouse, args: Namespace) -> Layer:

@@ -28,6 +28,13 @@ NUMBER_TO_INT = Conversion(
     absent="{value} IS NULL OR isnan({value})",
 )
 
+# Beyond 2^53 a double no longer tells which whole number it was made from.
+NUMBER_TO_BIGINT = Conversion(
+    converts="{value} = rint({value}) AND {value} BETWEEN -9007199254740991 AND 9007199254740991",
+    result="CAST({value} AS bigint)",
+    absent="{value} IS NULL OR isnan({value})",
+)
+
 NUMBER_TO_BOOLEAN = Conversion(
     converts="{value} IN (0, 1)", result="{value} = 1", absent="{value} IS NULL OR isnan({value})"
 )
@@ -39,17 +46,20 @@ NANOSECONDS_TO_TIME = Conversion(
     " TIMESTAMP_NTZ '1970-01-01 00:00:00')",
 )
 
-# pandas writes a column of nothing but nulls without a type, and Spark reads that as int.
+# pandas writes a column of nothing but nulls without a type, and Spark reads that as int or void.
 ONLY_NULLS = Conversion(converts="false", result="NULL")
 
 # The conversion for each pair of type found and type declared.
 CONVERSIONS = {
     ("double", "int"): NUMBER_TO_INT,
     ("bigint", "int"): NUMBER_TO_INT,
+    ("double", "bigint"): NUMBER_TO_BIGINT,
+    ("int", "bigint"): NUMBER_TO_BIGINT,
     ("int", "boolean"): NUMBER_TO_BOOLEAN,
     ("bigint", "boolean"): NUMBER_TO_BOOLEAN,
     ("double", "boolean"): NUMBER_TO_BOOLEAN,
     ("bigint", "timestamp_ntz"): NANOSECONDS_TO_TIME,
     ("int", "string"): ONLY_NULLS,
     ("int", "timestamp_ntz"): ONLY_NULLS,
+    **{("void", kind): ONLY_NULLS for kind in ("int", "bigint", "boolean", "string")},
 }

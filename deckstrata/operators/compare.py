@@ -47,6 +47,30 @@ def diff_by_key(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str
     )
 
 
+def changes_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The keys, null included, whose rows differ between two tables with the same columns.
+
+    ``rows_removed`` and ``rows_added`` are left once equal rows cancel one for one, and
+    ``rows_after`` are all in ``new``. Only digests are shuffled, which also spreads a hot key.
+    """
+    digests = {
+        is_new: rows.select(column(key), row_digest(old.columns).alias("digest"))
+        for is_new, rows in ((False, old), (True, new))
+    }
+    return (
+        stack(digests, "is_new")
+        .groupBy(column(key), "digest")
+        .agg(F.expr("count_if(NOT is_new) AS before"), F.expr("count_if(is_new) AS after"))
+        .groupBy(column(key))
+        .agg(
+            F.expr("sum(greatest(before - after, 0)) AS rows_removed"),
+            F.expr("sum(greatest(after - before, 0)) AS rows_added"),
+            F.expr("sum(after) AS rows_after"),
+        )
+        .where("rows_removed > 0 OR rows_added > 0")
+    )
+
+
 def compare_tables(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """For each named pair of tables, count the rows left over once equal rows cancel one for one.
 

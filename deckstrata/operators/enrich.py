@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deckstrata.functions.names import column, quote
 from deckstrata.operators.projection import require_columns, require_distinct_names
-from deckstrata.operators.skew import PIECE, HotKeys, find_hot_keys, fits_broadcast
+from deckstrata.operators.skew import fits_broadcast, join_many_to_one
 
 
 def flagged(rows: DataFrame, flag: str) -> DataFrame:
@@ -13,32 +13,19 @@ def flagged(rows: DataFrame, flag: str) -> DataFrame:
     return rows.where(column(flag))
 
 
-def join_children(
-    parents: DataFrame, children: DataFrame, key: str, hot: HotKeys | None = None
-) -> DataFrame:
+def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """One row per child that has a parent: the parent's columns, then the child's, the key once.
 
     Null keys match nothing and repeated children all stay. Any other column name that both sides
-    share is refused. ``hot`` must be given when the children are a stream.
+    share is refused. Parents are broadcast only if they are small; otherwise the children of hot
+    ones are dealt out.
     """
     require_columns(parents, [key])
     require_columns(children, [key])
     names = [*parents.columns, *(name for name in children.columns if name.lower() != key.lower())]
     require_distinct_names(names)
-    parents, children = ready_to_join(parents, children, key, hot)
-    return children.join(parents, [key, PIECE]).selectExpr(*map(quote, names))
-
-
-def ready_to_join(
-    parents: DataFrame, children: DataFrame, key: str, hot: HotKeys | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a column ``_piece``, for an inner join on it and the key.
-
-    Parents are broadcast only if they are small. Otherwise the children of hot ones are dealt out.
-    """
     if fits_broadcast(parents):
-        parents, hot = F.broadcast(parents), HotKeys(key, {})
+        joined = children.join(F.broadcast(parents), key)
     else:
-        parents = parents.hint("merge")
-        hot = find_hot_keys(children, key, parents) if hot is None else hot
-    return hot.repeat(parents), hot.deal(children.where(column(key).isNotNull()))
+        joined = join_many_to_one(children, parents.hint("merge"), key)
+    return joined.selectExpr(*map(quote, names))

@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckstrata.functions.conversions import CONVERSIONS
+from deckstrata.functions.conversions import CONVERSIONS, Conversion
 from deckstrata.functions.names import quote
 from deckstrata.functions.rows import comma_list, labels_where
 from deckstrata.operators.projection import require_columns
@@ -19,6 +19,28 @@ class Repair(NamedTuple):
     rejected: DataFrame
 
 
+def restore_types(rows: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """Convert in place the columns that an export has widened; all others stay as they are.
+
+    A value that does not convert becomes null.
+    """
+    restored = {
+        name: F.expr(conversion.value_sql(name)).cast(kind)
+        for name, (kind, conversion) in _conversions(rows, declared).items()
+    }
+    return rows.withColumns(restored) if restored else rows
+
+
+def unconvertible_rows(rows: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """The rows, as received, in which ``restore_types`` loses a value, with the ``bad_columns``."""
+    return rows.select("*", _bad_columns(rows, declared)).where(F.col("bad_columns").isNotNull())
+
+
+def is_widened(rows: DataFrame, declared: Mapping[str, str]) -> bool:
+    """Whether ``restore_types`` has anything to convert."""
+    return bool(_conversions(rows, declared))
+
+
 def repair_types(rows: DataFrame, declared: Mapping[str, str], key: str) -> Repair:
     """Convert to the declared columns and types; the key is never converted.
 
@@ -26,23 +48,30 @@ def repair_types(rows: DataFrame, declared: Mapping[str, str], key: str) -> Repa
     A declared column that the snapshot lacks is null throughout.
     """
     require_columns(rows, [key])
-    found = {name.lower(): kind for name, kind in rows.dtypes}
-    values, checks = {}, {}
-    for name, kind in declared.items():
-        found_kind = found.get(name.lower())
-        if found_kind is None:
-            values[name] = f"CAST(NULL AS {kind})"
-        elif found_kind == kind or name.lower() == key.lower():
-            values[name] = quote(name)
-        elif conversion := CONVERSIONS.get((found_kind, kind)):
-            values[name] = f"CAST({conversion.value_sql(name)} AS {kind})"
-            checks[name] = conversion.is_bad_sql(name)
-        else:
-            raise TypeError(f"{name} is {found_kind}, which has no conversion to {kind}")
-
-    bad_columns = comma_list(labels_where(checks)).alias("bad_columns")
-    converted = (F.expr(f"{sql} AS {quote(name)}") for name, sql in values.items())
-    return Repair(
-        repaired=rows.select(*converted, bad_columns),
-        rejected=rows.select("*", bad_columns).where(F.col("bad_columns").isNotNull()),
+    others = {name: kind for name, kind in declared.items() if name.lower() != key.lower()}
+    restored = restore_types(rows.select("*", _bad_columns(rows, others)), others)
+    found = {name.lower(): kind for name, kind in restored.dtypes}
+    for name, kind in others.items():
+        if found.get(name.lower(), kind) != kind:
+            raise TypeError(f"{name} is {found[name.lower()]}, which has no conversion to {kind}")
+    values = (
+        f"{quote(name) if name.lower() in found else f'CAST(NULL AS {kind})'} AS {quote(name)}"
+        for name, kind in declared.items()
     )
+    return Repair(restored.selectExpr(*values, "bad_columns"), unconvertible_rows(rows, others))
+
+
+def _conversions(rows: DataFrame, declared: Mapping[str, str]) -> dict[str, tuple[str, Conversion]]:
+    """The declared type and the way to it, for each column that has another and can get there."""
+    found = {name.lower(): (name, kind) for name, kind in rows.dtypes}
+    conversions = {}
+    for declared_name, kind in declared.items():
+        name, found_kind = found.get(declared_name.lower(), (None, None))
+        if conversion := CONVERSIONS.get((found_kind, kind)):
+            conversions[name] = (kind, conversion)
+    return conversions
+
+
+def _bad_columns(rows: DataFrame, declared: Mapping[str, str]) -> Column:
+    checks = {name: way.is_bad_sql(name) for name, (_, way) in _conversions(rows, declared).items()}
+    return comma_list(labels_where(checks)).alias("bad_columns")

@@ -32,6 +32,9 @@ BROADCAST_ROWS = 500_000
 WIDE_BROADCAST_ROWS = 10_000
 WIDE_BROADCAST_BYTES = 16 * 2**20
 
+# Up to so many keys are handed to a scan as a filter, by which it skips buckets and pages.
+FILTER_KEYS = 1000
+
 PIECE = "_piece"
 
 
@@ -59,7 +62,7 @@ class HotKeys:
         values = ", ".join(f"{value}, {value} IS NULL" for value in hashable)
         content = F.expr(f"IF({self._pieces_sql} IS NULL, NULL, xxhash64({values}))")
         hashed, place = rows.withColumn(name, content), "spark_partition_id()"
-        if self.read_by_few_tasks and not rows.isStreaming:
+        if self.read_by_few_tasks:
             hashed, place = hashed.sortWithinPartitions(name), "monotonically_increasing_id()"
         piece = f"coalesce(int(pmod(xxhash64({name}, {place}), {self._pieces_sql})), 0)"
         return hashed.withColumn(name, F.expr(piece))
@@ -168,6 +171,16 @@ def look_up(
     return join_many_to_one(many, one.hint("merge"), key, how, hot)
 
 
+def with_keys(rows: DataFrame, keys: Stored, key: str) -> DataFrame:
+    """The rows whose integer key is among ``keys``. A table bucketed by it is never shuffled."""
+    wanted = keys.rows.select(column(key)).dropna()
+    if keys.row_count <= FILTER_KEYS:
+        listed = ", ".join(f"{value}L" for (value,) in wanted.collect())
+        return rows.where(f"{quote(key)} IN ({listed})" if listed else "false")
+    strategy = "broadcast" if is_broadcastable(keys.row_count) else "merge"
+    return rows.join(wanted.hint(strategy), key, "left_semi")
+
+
 def with_group_totals(rows: DataFrame, group: Sequence[str], totals: Sequence[Column]) -> DataFrame:
     """Give every row the aggregates of its group, as a window would, with no group in one task.
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from deckstrata.operators.history import version_periods
 from deckstrata.operators.merge import latest_per_key
+from deckstrata.operators.repair import restore_types
+from deckstrata.plans.keyed import KeyedTable
 from deckstrata.plans.lakehouse import Lakehouse
-from deckstrata.schema import CARD_ATTRIBUTES, CARD_COLUMNS, CARD_KEY
-from deckstrata.sources.bucketed import BucketedTable
+from deckstrata.schema import AUDIT_TYPES, CARD_ATTRIBUTES, CARD_COLUMNS, CARD_KEY, CARD_TYPES
 from deckstrata.sources.layer import Layer
 
 CURRENT_TABLE = "cards_current"
@@ -29,8 +30,8 @@ def versions_from_edits(edits: DataFrame) -> DataFrame:
 
 
 def versions_from_export(cards: DataFrame) -> DataFrame:
-    """The raw cards of a full export as versions, in the shape of ``versions_from_edits``."""
-    return cards.selectExpr(
+    """The raw cards of a full export as versions, in the shape and types of those from edits."""
+    return restore_types(cards, CARD_TYPES | AUDIT_TYPES).selectExpr(
         *CARD_COLUMNS, "modified_date", "CAST(NULL AS bigint) AS edit_id", "false AS is_deleted"
     )
 
@@ -43,50 +44,28 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 class EditedCatalogue:
     """A table of cards that takes inserts, updates and deletes at the cost of the batch alone.
 
-    Parquet rows cannot be changed in place, and rewriting the catalogue for every batch would not
-    scale. So a batch is appended to ``<name>_versions``, and ``<name>`` is a view of each card's
-    latest version. The versions are bucketed by card, which makes that a sort within each bucket
-    and no shuffle. Deletes stay as versions, so that a late, older edit cannot revive a card.
+    ``<name>_versions`` holds each card's latest version, and ``<name>`` is a view of those that are
+    not deletes. Deletes stay as versions, so that a late, older edit cannot revive a card.
     Applying edits twice or in another order gives the same table.
     """
 
-    def __init__(self, layer: Layer, name: str, max_files_per_bucket: int = 16):
+    def __init__(self, layer: Layer, name: str):
         self.layer = layer
         self.name = name
-        self.max_files_per_bucket = max_files_per_bucket
-        self.versions = BucketedTable(layer, f"{name}_versions", CARD_KEY)
+        self.versions = KeyedTable(layer, f"{name}_versions", CARD_KEY, VERSION_ORDER)
 
     def read(self) -> DataFrame:
         """The standing version of every card that is not deleted."""
         return self.layer.read(self.name)
 
-    def standing_versions(self, cards: DataFrame) -> DataFrame:
-        """The standing version, deleted or not, of each card whose id is in ``cards``."""
-        asked = self.versions.read().join(cards.select(CARD_KEY), CARD_KEY, "left_semi")
-        return latest_versions(asked)
-
     def upsert(self, latest: DataFrame) -> None:
         """Merge in at most one version per card, creating the table if need be."""
-        self.versions.append(latest)
+        self.versions.upsert(latest)
         if not self.layer.exists(self.name):
-            self._define_view()
-        elif self.versions.files_per_bucket() > self.max_files_per_bucket:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the stored versions without those that have been superseded."""
-        self.versions.rewrite(latest_versions(self.versions.read()))
-
-    def _define_view(self) -> None:
-        # A card has one version per file at most, so the window's groups stay small.
-        self.layer.define_view(
-            self.name,
-            f"""SELECT * EXCEPT (is_deleted, age)
-                FROM (SELECT *, row_number() OVER (
-                          PARTITION BY card_id ORDER BY modified_date DESC, edit_id DESC) AS age
-                      FROM {self.layer.name_of(self.versions.name)})
-                WHERE age = 1 AND NOT is_deleted""",
-        )
+            versions = self.layer.name_of(self.versions.name)
+            self.layer.define_view(
+                self.name, f"SELECT * EXCEPT (is_deleted) FROM {versions} WHERE NOT is_deleted"
+            )
 
 
 def seed_catalogue(lakehouse: Lakehouse, cards: DataFrame) -> None:

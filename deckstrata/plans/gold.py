@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from deckstrata.functions.names import quote
 from deckstrata.operators.enrich import flagged, join_children
 from deckstrata.operators.projection import keep_columns
-from deckstrata.operators.skew import HotKeys
 from deckstrata.schema import CARD_COLUMNS, CARD_KEY, EXILE_VALUES, FLAG_TABLES, SOURCE_TABLES
 from deckstrata.session import map_concurrently
 from deckstrata.sources import TableReader
@@ -16,9 +15,9 @@ from deckstrata.sources.layer import Layer
 GOLD_TABLES = ("spawn_chain", "exile_data", *SOURCE_TABLES, *FLAG_TABLES)
 
 
-def spawn_chain(cards: DataFrame, spawnables: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def spawn_chain(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
     """Each spawnable card beside every child that it spawns, with all columns of both."""
-    return join_children(flagged(cards, "is_spawnable"), spawnables, CARD_KEY, hot)
+    return join_children(flagged(cards, "is_spawnable"), spawnables, CARD_KEY)
 
 
 def exile_data(cards: DataFrame, exile: DataFrame) -> DataFrame:
@@ -40,9 +39,11 @@ def gold_table(read_silver: TableReader, table: str) -> DataFrame:
     return read_silver(table)
 
 
-def build_gold(read_silver: TableReader, gold: Layer, tables: Sequence[str] = GOLD_TABLES) -> None:
-    """Replace the Gold tables. Readers keep all earlier tables until all new ones are written."""
-    gold.publish_all(
+def build_gold(
+    read_silver: TableReader, gold: Layer, tables: Sequence[str] = GOLD_TABLES
+) -> dict[str, str]:
+    """Replace the Gold tables, once all new ones are written, and return their versions."""
+    return gold.publish_all(
         map_concurrently(gold.spark, lambda table: gold_table(read_silver, table), tables)
     )
 

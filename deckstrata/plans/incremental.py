@@ -1,9 +1,4 @@
-"""Working a new full export of the catalogue into stored tables, in place of rebuilding them.
-
-Parquet files cannot be changed, so an update copies the unaffected rows into a new version, which
-takes no shuffle while the affected ids can be broadcast. Beyond that, telling the rows apart would
-cost more than deriving them all again, so that is done instead, with the same result.
-"""
+"""Extracting only the cards that changed, and merging a full export into a tracked catalogue."""
 
 from collections.abc import Callable
 from datetime import date
@@ -12,17 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckstrata.operators.compare import pair_by_key
-from deckstrata.operators.enrich import flagged
 from deckstrata.operators.merge import merge_export, start_tracking
-from deckstrata.operators.projection import keep_columns, stack
-from deckstrata.operators.skew import is_broadcastable
-from deckstrata.plans.gold import exile_data, spawn_chain
-from deckstrata.schema import AUDIT_COLUMNS, CARD_ATTRIBUTES, CARD_COLUMNS, CARD_KEY, FLAG_TABLES
-from deckstrata.session import map_concurrently
+from deckstrata.operators.projection import keep_columns
+from deckstrata.schema import AUDIT_COLUMNS, CARD_ATTRIBUTES, CARD_COLUMNS, CARD_KEY
 from deckstrata.sources.bucketed import BucketedTable
 from deckstrata.sources.landing import LandingFolder
 from deckstrata.sources.layer import Layer
-from deckstrata.sources.scratch import Stored, store
 
 CHANGES_TABLE = "card_changes"
 MARK_TABLE = "card_changes_mark"
@@ -102,86 +92,4 @@ def merge_catalogue(silver: Layer, cards: DataFrame, run_date: date) -> None:
     if tracked.exists():
         tracked.rewrite(merge_export(tracked.read(), export, CARD_KEY, run_date))
     else:
-        tracked.append(start_tracking(export, run_date))
-
-
-def update_gold(cards: DataFrame, gold: Layer, audit: Layer) -> None:
-    """Work new Silver cards into all of Gold, keeping the child tables that it holds.
-
-    The audit tables ``spawn_chain_changes`` and ``flag_table_changes`` list the affected cards.
-    """
-    audit.publish("spawn_chain_changes", update_spawn_chain(gold, cards, gold.read("spawnables")))
-    audit.publish("flag_table_changes", update_flag_tables(gold, cards))
-    gold.publish_all({"cards": cards, "exile_data": exile_data(cards, gold.read("exile"))})
-
-
-def update_spawn_chain(gold: Layer, cards: DataFrame, spawnables: DataFrame) -> DataFrame:
-    """Bring the stored ``spawn_chain`` up to date with new Silver cards; list the changed parents.
-
-    ``spawnables`` must be the table that it was built from. Only the affected parents are joined
-    to their children again. If there are none, nothing is written.
-    """
-    stored = gold.read("spawn_chain")
-    before = stored.groupBy(*CARD_COLUMNS).agg(F.count("*").alias("children"))
-    children = spawnables.groupBy(CARD_KEY).agg(F.count("*").alias("children"))
-    after = flagged(cards, "is_spawnable").join(children, CARD_KEY)
-    changes = _store_changes(before, after)
-
-    if not is_broadcastable(changes.row_count):
-        gold.publish("spawn_chain", spawn_chain(cards, spawnables))
-    elif changes.row_count:
-        affected = spawnables.join(_affected_ids(changes), CARD_KEY, "left_semi")
-        rebuilt = spawn_chain(_new_cards(changes), affected)
-        gold.publish("spawn_chain", _replace_affected(stored, changes, rebuilt))
-
-    return changes.rows.selectExpr(
-        CARD_KEY,
-        "IF(change = 'changed', 'replaced', change) AS change_kind",
-        "coalesce(old.children, 0) AS rows_before",
-        "coalesce(new.children, 0) AS rows_after",
-    )
-
-
-def update_flag_tables(gold: Layer, cards: DataFrame) -> DataFrame:
-    """Apply new Silver cards to the stored flag tables; return who entered, left or was updated.
-
-    A table without changes is not written.
-    """
-    stored = gold.read_all(FLAG_TABLES)
-    members = {table: flagged(cards, flag) for table, flag in FLAG_TABLES.items()}
-
-    def updated(table: str, found: Stored) -> DataFrame:
-        if not is_broadcastable(found.row_count):
-            return members[table]
-        return _replace_affected(stored[table], found, _new_cards(found))
-
-    changes = map_concurrently(
-        gold.spark, lambda table: _store_changes(stored[table], members[table]), FLAG_TABLES
-    )
-    gold.publish_all(
-        {table: updated(table, found) for table, found in changes.items() if found.row_count}
-    )
-    return stack({table: found.rows for table, found in changes.items()}, "table_name").selectExpr(
-        "table_name",
-        CARD_KEY,
-        "CASE change WHEN 'added' THEN 'entered' WHEN 'removed' THEN 'left' ELSE 'updated' END"
-        " AS change_kind",
-        "IF(new IS NULL, old.card_name, new.card_name) AS card_name",
-    )
-
-
-def _store_changes(old: DataFrame, new: DataFrame) -> Stored:
-    return store(pair_by_key(old, new, CARD_KEY, CARD_ATTRIBUTES).where("change IS NOT NULL"))
-
-
-def _affected_ids(few_changes: Stored) -> DataFrame:
-    return F.broadcast(few_changes.rows.select(CARD_KEY))
-
-
-def _replace_affected(stored: DataFrame, few_changes: Stored, new_rows: DataFrame) -> DataFrame:
-    return stored.join(_affected_ids(few_changes), CARD_KEY, "left_anti").unionByName(new_rows)
-
-
-def _new_cards(changes: Stored) -> DataFrame:
-    present = changes.rows.where("new IS NOT NULL")
-    return present.selectExpr(CARD_KEY, *(f"new.{name}" for name in CARD_ATTRIBUTES))
+        tracked.create(start_tracking(export, run_date))

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from deckstrata.sources.filesystem import absolute
 from deckstrata.sources.layer import Layer
 from deckstrata.sources.scratch import new_scratch_folder
+from deckstrata.sources.storage import Storage
 
 
 class Lakehouse:
@@ -16,15 +17,22 @@ class Lakehouse:
     written to, and keeps the folder that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "", keep_versions: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        keep_versions: int = 1,
+        storage: Storage = Storage(),
+    ):
         self.spark = spark
         self.root = absolute(spark, root)
         self.prefix = prefix
         self.layers: list[Layer] = []
 
         def layer(name: str) -> Layer:
-            schema = prefix + name
-            self.layers.append(Layer(spark, schema, f"{self.root}/{schema}", keep_versions))
+            schema, location = prefix + name, f"{self.root}/{prefix}{name}"
+            self.layers.append(Layer(spark, schema, location, keep_versions, storage))
             return self.layers[-1]
 
         self.bronze = layer("bronze")

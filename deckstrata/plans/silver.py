@@ -1,4 +1,4 @@
-"""Silver: Bronze without the image paths and audit times that analysis has no use for."""
+"""Silver: Bronze in the declared types, without the image paths and audit times."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -6,16 +6,19 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from deckstrata.operators.projection import cast_columns, drop_columns, keep_columns
+from deckstrata.operators.repair import is_widened, restore_types, unconvertible_rows
 from deckstrata.schema import (
     AUDIT_COLUMNS,
     CARD_COLUMNS,
     FORECAST_IMAGE_PATHS,
+    SILVER_TYPES,
     SOURCE_TABLES,
     SPAWN_IMAGE_PATHS,
 )
 from deckstrata.session import map_concurrently
 from deckstrata.sources import TableReader
 from deckstrata.sources.layer import Layer
+from deckstrata.sources.parquet import in_few_files
 
 
 @dataclass(frozen=True)
@@ -23,11 +26,13 @@ class SilverRule:
     """Which columns of a table reach Silver, and in which types. No rule changes the rows.
 
     ``keep`` is strict: a missing column is an error and new source columns stay out. ``drop`` is
-    tolerant: a missing name is passed over and new source columns come through.
+    tolerant: a missing name is passed over and new source columns come through. Columns that an
+    export has widened get their declared ``types`` back; ``casts`` are applied whatever is found.
     """
 
     keep: Sequence[str] | None = None
     drop: Sequence[str] = ()
+    types: Mapping[str, str] = field(default_factory=dict)
     casts: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -37,17 +42,22 @@ class SilverRule:
     def apply(self, rows: DataFrame) -> DataFrame:
         """The Silver form of a Bronze table."""
         if self.keep is None:
-            return cast_columns(drop_columns(rows, self.drop), self.casts)
-        return cast_columns(keep_columns(rows, self.keep), self.casts)
+            narrow = drop_columns(rows, self.drop)
+        else:
+            narrow = keep_columns(rows, self.keep)
+        return cast_columns(restore_types(narrow, self.types), self.casts)
 
 
+_COLUMNS = {
+    "cards": {"keep": CARD_COLUMNS},
+    "spawnables": {"drop": (*SPAWN_IMAGE_PATHS, *AUDIT_COLUMNS)},
+    "forecast": {"drop": (*FORECAST_IMAGE_PATHS, *AUDIT_COLUMNS)},
+    "exile": {"drop": AUDIT_COLUMNS},
+    "synergy_tag_rules": {"drop": AUDIT_COLUMNS},
+    "synergy_combo_rules": {"drop": AUDIT_COLUMNS},
+}
 SILVER_RULES = {
-    "cards": SilverRule(keep=CARD_COLUMNS),
-    "spawnables": SilverRule(drop=(*SPAWN_IMAGE_PATHS, *AUDIT_COLUMNS)),
-    "forecast": SilverRule(drop=(*FORECAST_IMAGE_PATHS, *AUDIT_COLUMNS)),
-    "exile": SilverRule(drop=AUDIT_COLUMNS),
-    "synergy_tag_rules": SilverRule(drop=AUDIT_COLUMNS),
-    "synergy_combo_rules": SilverRule(drop=AUDIT_COLUMNS),
+    table: SilverRule(**columns, types=SILVER_TYPES[table]) for table, columns in _COLUMNS.items()
 }
 
 
@@ -66,3 +76,19 @@ def build_silver(
 ) -> None:
     """Replace the Silver tables. If one of them breaks its rule, none is replaced."""
     silver.publish_all(map_concurrently(silver.spark, as_silver(read_bronze, rules), tables))
+
+
+def quarantine_unconvertible(
+    read_bronze: TableReader, quarantine: Layer, rules: Mapping[str, SilverRule] = SILVER_RULES
+) -> None:
+    """Copy the raw rows that lose a value on their way to Silver to ``<table>_unconvertible``.
+
+    A table that arrives in its declared types is not scanned, and only clears an earlier finding.
+    """
+
+    def check(table: str) -> None:
+        rows, types, name = read_bronze(table), rules[table].types, f"{table}_unconvertible"
+        if is_widened(rows, types) or quarantine.exists(name):
+            quarantine.publish(name, in_few_files(unconvertible_rows(rows, types)))
+
+    map_concurrently(quarantine.spark, check, rules)

@@ -1,7 +1,7 @@
 """Warehouse Gold: a second Gold, built by SQL statements that read Silver in place.
 
-It shares no table definition with Lakehouse Gold, so comparing the two checks both. Its tables
-are created once and then keep their structure: a refresh fills them by position.
+It shares only the lists of column names with Lakehouse Gold, so comparing the two checks both. Its
+tables are created once and then keep their structure: a refresh fills them by position.
 """
 
 from collections.abc import Sequence
@@ -11,23 +11,39 @@ from string import Template
 
 from pyspark.sql import DataFrame
 
+from deckstrata.operators import skew
 from deckstrata.operators.compare import compare_tables
-from deckstrata.operators.enrich import ready_to_join
-from deckstrata.schema import CARD_COLUMNS, CARD_KEY, SPAWN_VALUES
-from deckstrata.session import map_concurrently
+from deckstrata.schema import CARD_COLUMNS, SPAWN_VALUES
+from deckstrata.session import map_concurrently, shuffle_partitions
 from deckstrata.sources.layer import Layer
-from deckstrata.sources.parquet import TABLE_FORMAT_SQL
 
 BUILD_DATE = "created_date"
 
-# A name in braces is that Silver table with one more column, `_piece`, which splits hot cards.
+# Names Silver's cards `card` and a child table `child`, each with one more join key, `piece`. The
+# children of a card that would fill a quarter of a partition are dealt into pieces, and the card is
+# repeated for each. At most four cards per partition can be that large, which bounds `hot`. A row's
+# number within a file scan is the same when a task is run again.
+_WITH_PIECES = """
+    WITH hot AS (
+        SELECT card_id,
+               ceil(16 * $partitions * count(*) / (SELECT count(*) FROM {children})) AS pieces
+        FROM {children} GROUP BY card_id HAVING pieces > 4 AND count(*) >= $min_hot_rows),
+    card AS (
+        SELECT /*+ BROADCAST(hot) */ *, explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece
+        FROM $silver.cards LEFT JOIN hot USING (card_id)),
+    child AS (
+        SELECT /*+ BROADCAST(hot) */ *, pmod(place, coalesce(pieces, 1)) AS piece
+        FROM (SELECT *, xxhash64(monotonically_increasing_id()) AS place
+              FROM {children} WHERE card_id IS NOT NULL)
+        LEFT JOIN hot USING (card_id))"""
+
 QUERIES = {
-    "spawn_chain": """
+    "spawn_chain": f"""{_WITH_PIECES.format(children="$silver.spawnables")}
         SELECT $card_columns, $spawn_values, child_card_id, $run_date AS created_date
-        FROM {cards} card JOIN {spawnables} USING (card_id, _piece) WHERE is_spawnable""",
-    "exile_data": """
+        FROM card JOIN child USING (card_id, piece) WHERE is_spawnable""",
+    "exile_data": f"""{_WITH_PIECES.format(children="$silver.exile")}
         SELECT $card_columns, exile_card_id, also_used_by
-        FROM {cards} card JOIN {exile} USING (card_id, _piece)""",
+        FROM card JOIN child USING (card_id, piece)""",
     "cards": "SELECT * FROM $silver.cards",
     "spawnables": "SELECT * FROM $silver.spawnables",
     "forecast": "SELECT * FROM $silver.forecast",
@@ -39,7 +55,6 @@ QUERIES = {
     "permanent_pool_cards": "SELECT * FROM $silver.cards WHERE is_permanent_pool",
 }
 WAREHOUSE_TABLES = tuple(QUERIES)
-JOINED_TABLES = {"spawn_chain": ("cards", "spawnables"), "exile_data": ("cards", "exile")}
 
 
 class TablesExistError(RuntimeError):
@@ -124,16 +139,16 @@ def _build(
     tables: Sequence[str],
     refilled: Sequence[str],
 ) -> None:
-    sql = warehouse.spark.sql
+    sql, using = warehouse.spark.sql, warehouse.storage.using_sql
 
     def fill(table: str, version: str) -> None:
-        statement = f"CREATE TABLE {version} {TABLE_FORMAT_SQL} AS"
+        statement = f"CREATE TABLE {version} {using} AS"
         if table in refilled:
             # An empty twin takes the place of TRUNCATE, which would show readers an empty table.
             structure = warehouse.read(table).schema.toDDL()
-            sql(f"CREATE TABLE {version} ({structure}) {TABLE_FORMAT_SQL}")
+            sql(f"CREATE TABLE {version} ({structure}) {using}")
             statement = f"INSERT INTO {version}"
-        sql(f"{statement} {_query(silver, table, run_date)}", **_join_sides(silver, table))
+        sql(f"{statement} {_query(silver, table, run_date)}")
 
     warehouse.publish_built({table: partial(fill, table) for table in tables})
 
@@ -141,13 +156,9 @@ def _build(
 def _query(silver: Layer, table: str, run_date: date | None) -> str:
     return Template(QUERIES[table]).substitute(
         silver=silver.qualified_schema,
+        partitions=shuffle_partitions(silver.spark),
+        min_hot_rows=skew.MIN_HOT_ROWS,
         card_columns=", ".join(f"card.{name}" for name in CARD_COLUMNS),
         spawn_values=", ".join(SPAWN_VALUES),
         run_date="current_date()" if run_date is None else f"DATE '{run_date.isoformat()}'",
     )
-
-
-def _join_sides(silver: Layer, table: str) -> dict[str, DataFrame]:
-    if names := JOINED_TABLES.get(table):
-        return dict(zip(names, ready_to_join(*map(silver.read, names), CARD_KEY)))
-    return {}

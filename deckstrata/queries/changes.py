@@ -1,10 +1,13 @@
 """Following the catalogue from one export to the next, and through the feed of edits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deckstrata.operators.compare import diff_by_key
 from deckstrata.plans import edits, incremental
+from deckstrata.plans.flows import new_run_id
 from deckstrata.plans.gold import build_gold
+from deckstrata.plans.gold_update import update_gold
 from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.queries import plain_sql as sql
 from deckstrata.queries.inputs import (
@@ -98,10 +101,9 @@ SNAPSHOT_MERGE_SQL = f"""
 
 def spawn_chain_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring last week's stored ``spawn_chain`` up to date, and list the affected parents."""
-    gold = Lakehouse.scratch(spark).gold
-    build_gold(silver_reader(spark, data_dir, cards="cards_previous"), gold, ["spawn_chain"])
-    read_silver = silver_reader(spark, data_dir)
-    return incremental.update_spawn_chain(gold, read_silver("cards"), read_silver("spawnables"))
+    changes = _update_for_new_cards(spark, data_dir, ["spawn_chain"])
+    kind = _change_kind("added", "removed", "replaced")
+    return changes.select(CARD_KEY, kind, "rows_before", "rows_after")
 
 
 SPAWN_CHAIN_INCREMENTAL_SQL = f"""
@@ -114,9 +116,12 @@ SPAWN_CHAIN_INCREMENTAL_SQL = f"""
 
 def flag_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring last week's stored flag tables up to date, and list who enters, leaves or changes."""
-    gold = Lakehouse.scratch(spark).gold
-    build_gold(silver_reader(spark, data_dir, cards="cards_previous"), gold, list(FLAG_TABLES))
-    return incremental.update_flag_tables(gold, silver_reader(spark, data_dir)("cards"))
+    named = _update_for_new_cards(spark, data_dir, list(FLAG_TABLES))
+    for table, cards in read_tables(spark, data_dir, "cards_previous", "cards").items():
+        names = cards.select(CARD_KEY, F.col("card_name").alias(f"in_{table}"))
+        named = named.join(names, CARD_KEY, "left")
+    name = F.expr("IF(rows_after = 0, in_cards_previous, in_cards) AS card_name")
+    return named.select("table_name", CARD_KEY, _change_kind("entered", "left", "updated"), name)
 
 
 FLAG_TABLE_CHANGES_SQL = sql.union_all(
@@ -162,3 +167,21 @@ CARD_HISTORY_SQL = f"""
            lead(valid_from) OVER by_time AS valid_to, valid_to IS NULL AS is_current
     FROM starts WINDOW by_time AS (PARTITION BY id ORDER BY valid_from)
     QUALIFY state IS NOT NULL"""
+
+
+def _update_for_new_cards(spark: SparkSession, data_dir: str, derived: list[str]) -> DataFrame:
+    """Store some Gold tables as of last week, update them with today's cards, list the changes."""
+    lakehouse, tables = Lakehouse.scratch(spark), ["cards", *derived]
+    build_gold(silver_reader(spark, data_dir, cards="cards_previous"), lakehouse.gold, tables)
+    changes = update_gold(lakehouse, new_run_id(), silver_reader(spark, data_dir), tables)
+    rows_before = F.expr("rows_after - rows_added + rows_removed")
+    return changes.where("table_name != 'cards'").withColumn("rows_before", rows_before)
+
+
+def _change_kind(without_before: str, without_after: str, with_both: str) -> Column:
+    return (
+        F.when(F.col("rows_before") == 0, without_before)
+        .when(F.col("rows_after") == 0, without_after)
+        .otherwise(with_both)
+        .alias("change_kind")
+    )

@@ -1,14 +1,16 @@
-"""Whole runs of the pipeline: one that succeeds, one that is restarted and one that fails."""
+"""Whole runs of the pipeline: ones that succeed, are restarted, fail and are undone."""
 
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckstrata.operators.compare import compare_tables
 from deckstrata.operators.profiling import refresh_summary, table_summary
 from deckstrata.operators.projection import stack
 from deckstrata.plans.flows import new_run_id, run_daily_refresh, run_medallion
 from deckstrata.plans.gold import GOLD_TABLES
+from deckstrata.plans.gold_runs import roll_back_gold
 from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.plans.run_log import RunLog, StepFailedError
 from deckstrata.queries import plain_sql as sql
@@ -95,6 +97,36 @@ DAILY_REFRESH_FLOW_SQL = f"""
          AS outcomes(run_number, activity, status)"""
 
 
+def gold_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run last week's batch and this week's, put Gold back to the first, show what is undone."""
+    lakehouse, first_run = Lakehouse.scratch(spark), new_run_id()
+    run_medallion(lakehouse, snapshots(spark, data_dir, cards="cards_previous"), first_run)
+    run_medallion(lakehouse, snapshots(spark, data_dir), new_run_id())
+
+    before = lakehouse.gold.read_all(GOLD_TABLES)
+    roll_back_gold(lakehouse, first_run)
+    after = lakehouse.gold.read_all(GOLD_TABLES)
+    undone = compare_tables({table: (before[table], after[table]) for table in GOLD_TABLES})
+    return undone.join(table_summary(after), "table_name").selectExpr(
+        "table_name",
+        "left_rows AS rows_before",
+        "right_rows AS rows_after",
+        "only_left AS rows_withdrawn",
+        "only_right AS rows_restored",
+        "null_cells",
+    )
+
+
+GOLD_ROLLBACK_SQL = sql.union_all(
+    f"""SELECT table_name, {sql.row_count(sql.GOLD[table])} AS rows_before, row_count AS rows_after,
+               {sql.row_count(f"({sql.GOLD[table]} EXCEPT ALL {restored})")} AS rows_withdrawn,
+               {sql.row_count(f"({restored} EXCEPT ALL {sql.GOLD[table]})")} AS rows_restored,
+               null_cells
+        FROM ({sql.summary({table: restored})})"""
+    for table, restored in sql.PREVIOUS_GOLD.items()
+)
+
+
 def _outcome(status: str, gold: Layer) -> DataFrame:
     tables = gold.read_all(COUNTED_TABLES.values())
     rows = stack({table: rows.select() for table, rows in tables.items()}, "table_name")

@@ -54,9 +54,8 @@ def silver(cards: str = "cards") -> dict[str, str]:
     }
 
 
-def gold(cards: str = "cards") -> dict[str, str]:
-    """The eleven Lakehouse Gold tables as subqueries."""
-    base = silver(cards)
+def gold(base: dict[str, str]) -> dict[str, str]:
+    """The Lakehouse Gold tables as subqueries, from those of Silver."""
     return {
         **base,
         **{table: f"(SELECT * FROM {base['cards']} WHERE {flag})" for table, flag in FLAGS.items()},
@@ -67,7 +66,7 @@ def gold(cards: str = "cards") -> dict[str, str]:
 
 
 SILVER, PREVIOUS_SILVER = silver(), silver("cards_previous")
-GOLD, PREVIOUS_GOLD = gold(), gold("cards_previous")
+GOLD, PREVIOUS_GOLD = gold(SILVER), gold(PREVIOUS_SILVER)
 
 
 def union_all(statements: Iterable[str]) -> str:

@@ -69,6 +69,33 @@ SPAWN_VALUES = tuple(SPAWN_VALUE_TYPES)
 
 EXILE_VALUES = ("exile_card_id", "also_used_by")
 
+# The types in which Silver holds the columns of each source table.
+SILVER_TYPES = {
+    "cards": CARD_TYPES,
+    "spawnables": {"card_id": "bigint", "child_card_id": "bigint", **SPAWN_VALUE_TYPES},
+    "forecast": {
+        "forecast_id": "bigint",
+        "parent_card_name": "string",
+        "forecast_card_name": "string",
+        "forecast_card_cost": "int",
+        "forecast_card_effect": "string",
+    },
+    "exile": {"card_id": "bigint", "exile_card_id": "bigint", "also_used_by": "string"},
+    "synergy_tag_rules": {
+        "rule_id": "bigint",
+        "tag_name": "string",
+        "match_field": "string",
+        "match_text": "string",
+    },
+    "synergy_combo_rules": {
+        "combo_id": "bigint",
+        "first_tag": "string",
+        "second_tag": "string",
+        "synergy_score": "int",
+        "combo_note": "string",
+    },
+}
+
 # Columns that exist in the source and in Bronze only.
 AUDIT_TYPES = {"created_date": "timestamp_ntz", "modified_date": "timestamp_ntz"}
 AUDIT_COLUMNS = tuple(AUDIT_TYPES)
@@ -101,8 +128,5 @@ CARD_EDIT_SCHEMA = _ddl(
     AUDIT_TYPES,
 )
 SPAWNABLE_SCHEMA = _ddl(
-    {"card_id": "bigint", "child_card_id": "bigint"},
-    SPAWN_VALUE_TYPES,
-    dict.fromkeys(SPAWN_IMAGE_PATHS, "string"),
-    AUDIT_TYPES,
+    SILVER_TYPES["spawnables"], dict.fromkeys(SPAWN_IMAGE_PATHS, "string"), AUDIT_TYPES
 )

@@ -1,18 +1,20 @@
-"""Tables that are stored in buckets by their key, for jobs that merge into them again and again."""
+"""Tables that are stored in buckets by their key, for jobs that join to them again and again."""
 
 from pyspark.sql import DataFrame
 
 from deckstrata.functions.names import column
 from deckstrata.session import shuffle_partitions
 from deckstrata.sources.layer import Layer
-from deckstrata.sources.parquet import parquet_writer
+
+# A bucket is the work of one task, so buckets are doubled when they outgrow this.
+MAX_BUCKET_BYTES = 256 * 2**20
 
 
 class BucketedTable:
     """A table of a layer that can be joined or grouped by ``key`` without moving any of its rows.
 
-    A key's rows all lie in one bucket, so each write must bring at most one row per key. The first
-    write fixes the number of buckets at the session's number of shuffle partitions.
+    A key's rows all lie in one bucket, so it must have few. The table starts with as many buckets
+    as the session has shuffle partitions.
     """
 
     def __init__(self, layer: Layer, name: str, key: str):
@@ -28,32 +30,30 @@ class BucketedTable:
         """All stored rows."""
         return self.layer.read(self.name)
 
-    def files_per_bucket(self) -> float:
-        """The mean number of files in a bucket. An append adds up to one; a rewrite leaves one."""
-        return len(self.read().inputFiles()) / self._bucket_count()
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if need be. Only the added rows are shuffled."""
-        if not self.exists():
-            buckets = shuffle_partitions(self.layer.spark)
-            self._publish(rows.repartition(buckets, column(self.key)), buckets)
-            return
-        version = self.layer.current_version(self.name)
-        aligned = rows.select(*map(column, self.read().columns))
-        spread = aligned.repartition(self._bucket_count(), column(self.key))
-        spread.write.insertInto(self.layer.name_of(version))
-        self.layer.refresh(version)
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the table, all at once, by the result of joining or grouping it by its key.
+    def bucket_count(self) -> int:
+        """The number of buckets that the table has now."""
+        return self.layer.describe(self.layer.current_version(self.name))["num_buckets"]
 
-        Each task of such a result holds one bucket already, so nothing is shuffled again.
-        """
-        self._publish(rows, self._bucket_count())
+    def create(self, rows: DataFrame, properties: dict[str, str] | None = None) -> None:
+        """Start the table from any rows, in place of whatever it held."""
+        buckets = shuffle_partitions(self.layer.spark)
+        self._publish(rows.repartition(buckets, column(self.key)), buckets, properties)
 
-    def _bucket_count(self) -> int:
-        return self.layer.describe(self.layer.current_version(self.name))["num_buckets"]
+    def rewrite(self, rows: DataFrame, added_bytes: int = 0) -> None:
+        """Replace the table, all at once, by the result of joining or grouping it by its key.
 
-    def _publish(self, rows: DataFrame, buckets: int) -> None:
-        writer = parquet_writer(rows).bucketBy(buckets, self.key).sortBy(self.key)
-        self.layer.publish_built({self.name: writer.saveAsTable})
+        Each task of such a result holds one bucket already, so it is shuffled again only when the
+        table, with about ``added_bytes`` more, needs more buckets.
+        """
+        size = self.layer.size_in_bytes(self.layer.current_version(self.name)) + added_bytes
+        buckets = before = self.bucket_count()
+        while size > buckets * MAX_BUCKET_BYTES:
+            buckets *= 2
+        spread = rows if buckets == before else rows.repartition(buckets, column(self.key))
+        self._publish(spread, buckets)
+
+    def _publish(
+        self, rows: DataFrame, buckets: int, properties: dict[str, str] | None = None
+    ) -> None:
+        writer = self.layer.storage.writer(rows).bucketBy(buckets, self.key).sortBy(self.key)
+        self.layer.publish_built({self.name: writer.saveAsTable}, properties)

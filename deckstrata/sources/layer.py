@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckstrata.functions.names import quote, text_literal
 from deckstrata.session import map_concurrently
-from deckstrata.sources.parquet import parquet_writer
+from deckstrata.sources.filesystem import resolve
+from deckstrata.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,11 @@ TableBuilder = Callable[[str], object]
 
 _VERSION_NAME = re.compile(r"(?P<table>\w+)__v\d{20}_[0-9a-f]{6}")
 
+# By table, the versions that this process has published, the standing one last. Only those that it
+# has also written are ever dropped.
+_PUBLISHED_HERE: dict[str, list[str]] = defaultdict(list)
+_WRITTEN_HERE: set[str] = set()
+
 
 class PublishError(RuntimeError):
     """A table could not be written. Readers still see what they saw before."""
@@ -41,20 +47,28 @@ class PublishError(RuntimeError):
 class Layer:
     """The tables of one schema, stored below one folder.
 
-    ``keep_versions`` is the number of replaced versions that stay for readers still using them.
-    A layer drops surplus versions that it wrote itself. It never removes what another run wrote;
-    ``expired_versions`` lists those for whoever looks after the storage.
+    ``keep_versions`` is the number of replaced versions that stay, for readers still using them
+    and for going back. Surplus versions are dropped if this process wrote them, through whichever
+    ``Layer``. What another run wrote is never removed; ``expired_versions`` lists those for
+    whoever looks after the storage.
     """
 
-    def __init__(self, spark: SparkSession, schema: str, location: str, keep_versions: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        schema: str,
+        location: str,
+        keep_versions: int = 1,
+        storage: Storage = Storage(),
+    ):
         if keep_versions < 0:
             raise ValueError("keep_versions must not be negative")
         self.spark = spark
         self.schema = schema
         self.location = location
         self.keep_versions = keep_versions
-        self.qualified_schema = f"spark_catalog.{quote(schema)}"
-        self._written: dict[str, list[str]] = defaultdict(list)
+        self.storage = storage
+        self.qualified_schema = f"{quote(storage.catalog)}.{quote(schema)}"
 
     def create_schema(self) -> None:
         """Create the schema if it is absent."""
@@ -96,48 +110,46 @@ class Layer:
         """What was published together with the table's current version."""
         return self.describe(self.current_version(table)).get("table_properties", {})
 
+    def location_of(self, version: str) -> str:
+        """The folder that holds a version's files."""
+        return self.describe(version)["location"]
+
+    def size_in_bytes(self, version: str) -> int:
+        """The size of a version's files."""
+        filesystem, path = resolve(self.spark, self.location_of(version))
+        return filesystem.getContentSummary(path).getLength()
+
     def publish(
         self, table: str, rows: DataFrame, properties: Mapping[str, str] | None = None
     ) -> None:
         """Replace a table's rows, schema and properties in one step."""
+        self.publish_built({table: self.storage.writer(rows).saveAsTable}, properties)
 
-        def build(version: str) -> None:
-            parquet_writer(rows).saveAsTable(version)
-            for key, value in (properties or {}).items():
-                setting = f"{text_literal(key)} = {text_literal(value)}"
-                self.spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ({setting})")
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Replace several tables, none unless all could be written; return their new versions."""
+        versions = self.write_versions(tables)
+        self.switch(versions)
+        return versions
 
-        self.publish_built({table: build})
-
-    def publish_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables. None of them changes unless all could be written."""
-        self.publish_built(
-            {table: parquet_writer(rows).saveAsTable for table, rows in tables.items()}
-        )
-
-    def publish_built(self, builders: Mapping[str, TableBuilder]) -> None:
+    def publish_built(
+        self, builders: Mapping[str, TableBuilder], properties: Mapping[str, str] | None = None
+    ) -> None:
         """Build a new version of each table side by side, then switch readers over to them."""
-        self.create_schema()
-        stamp = f"{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:6]}"
-        versions = {table: f"{table.lower()}__v{stamp}" for table in builders}
+        self.switch(self._build_versions(builders, properties or {}))
 
-        def build(table: str) -> None:
-            try:
-                builders[table](self.name_of(versions[table]))
-            except Exception as error:
-                raise PublishError(f"{self.schema}.{table}") from error
+    def write_versions(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Write a new version of all tables or of none. Readers see them only after ``switch``."""
+        writers = {table: self.storage.writer(rows).saveAsTable for table, rows in tables.items()}
+        return self._build_versions(writers, {})
 
-        try:
-            map_concurrently(self.spark, build, builders)
-        except PublishError:
-            self._drop(versions.values())
-            raise
-        map_concurrently(self.spark, lambda table: self._switch(table, versions[table]), builders)
+    def switch(self, versions: Mapping[str, str]) -> None:
+        """Point the readers of each table at a stored version, new or old."""
+        map_concurrently(self.spark, lambda table: self._switch(table, versions[table]), versions)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a log: a plain table that only grows and therefore has no versions."""
         self.create_schema()
-        parquet_writer(rows).mode("append").saveAsTable(self.name_of(table))
+        self.storage.writer(rows).mode("append").saveAsTable(self.name_of(table))
 
     def define_view(self, name: str, query: str) -> None:
         """Give a query a name in this schema. No rows are stored."""
@@ -163,6 +175,31 @@ class Layer:
                 expired += self._surplus([version for version in versions if version <= current])
         return [self.name_of(version) for version in expired]
 
+    def _build_versions(
+        self, builders: Mapping[str, TableBuilder], properties: Mapping[str, str]
+    ) -> dict[str, str]:
+        self.create_schema()
+        stamp = f"{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:6]}"
+        versions = {table: f"{table.lower()}__v{stamp}" for table in builders}
+
+        def build(table: str) -> None:
+            version = self.name_of(versions[table])
+            try:
+                builders[table](version)
+                for key, value in properties.items():
+                    setting = f"{text_literal(key)} = {text_literal(value)}"
+                    self.spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ({setting})")
+            except Exception as error:
+                raise PublishError(f"{self.schema}.{table}") from error
+
+        try:
+            map_concurrently(self.spark, build, builders)
+        except PublishError:
+            self._drop(versions.values())
+            raise
+        _WRITTEN_HERE.update(versions.values())
+        return versions
+
     def _point_view(self, name: str, query: str) -> None:
         # CREATE OR REPLACE drops the view first, and a reader in between would find no table.
         verb = "ALTER" if self.exists(name) else "CREATE"
@@ -171,11 +208,12 @@ class Layer:
     def _switch(self, table: str, version: str) -> None:
         self._point_view(table, f"SELECT * FROM {self.name_of(version)}")
         log.info("published %s.%s as %s", self.schema, table, version)
-        written = self._written[table.lower()]
-        written.append(version)
-        surplus = self._surplus(written)
-        self._drop(surplus)
-        del written[: len(surplus)]
+        published = _PUBLISHED_HERE[self.name_of(table)]
+        published[:] = [*(earlier for earlier in published if earlier != version), version]
+        surplus = self._surplus(published)
+        self._drop(_WRITTEN_HERE.intersection(surplus))
+        _WRITTEN_HERE.difference_update(surplus)
+        del published[: len(surplus)]
 
     def _surplus(self, up_to_current: list[str]) -> list[str]:
         return up_to_current[: -(self.keep_versions + 1)]

@@ -1,4 +1,4 @@
-"""The one file format in which the library stores rows."""
+"""The file format of snapshots and working files, and by default of the layers."""
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -13,9 +13,6 @@ WRITE_OPTIONS = {
     "parquet.dictionary.page.size": "131072",
 }
 
-_OPTIONS_SQL = ", ".join(f"'{name}' '{value}'" for name, value in WRITE_OPTIONS.items())
-TABLE_FORMAT_SQL = f"USING parquet OPTIONS ({_OPTIONS_SQL})"
-
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for the rows, with the format and its options set."""

@@ -6,6 +6,9 @@ any executor, and gives the optimizer their true size for the next step.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +19,8 @@ from deckstrata.sources.parquet import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHORT_LIVED: ContextVar[list["Stored"]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -53,8 +58,11 @@ class Stored:
         filesystem.delete(path, True)
 
 
-def store(rows: DataFrame, marked: Column | None = None) -> Stored:
-    """Write rows to a new scratch folder, counting all of them and those that are ``marked``."""
+def store(rows: DataFrame, marked: Column | None = None, lasting: bool = False) -> Stored:
+    """Write rows to a new scratch folder, counting all of them and those that are ``marked``.
+
+    A ``lasting`` result outlives any ``short_lived_stores`` around it.
+    """
     spark = rows.sparkSession
     folder = new_scratch_folder(spark)
     counts = Observation()
@@ -65,4 +73,20 @@ def store(rows: DataFrame, marked: Column | None = None) -> Stored:
     )
     parquet_writer(observed).mode("append").save(folder)
     written = spark.read.schema(rows.schema).parquet(folder)
-    return Stored(written, counts.get["rows"], counts.get["marked"], folder)
+    stored = Stored(written, counts.get["rows"], counts.get["marked"], folder)
+    if not lasting:
+        _SHORT_LIVED.get([]).append(stored)
+    return stored
+
+
+@contextmanager
+def short_lived_stores() -> Iterator[None]:
+    """Release at the end all that this thread stores meanwhile, as a stream or long job must."""
+    stores: list[Stored] = []
+    token = _SHORT_LIVED.set(stores)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for stored in stores:
+            stored.release()

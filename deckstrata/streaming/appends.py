@@ -1,19 +1,20 @@
 """Streams that only add rows to a table.
 
-They use Spark's file sink, whose log names the files of each finished batch. Readers see just
-those, so a batch that was cut short and is run again appears exactly once.
+Readers see only finished batches, so one that was cut short and is run again appears exactly once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from deckstrata.operators.skew import find_hot_keys
+from deckstrata.operators.enrich import flagged
+from deckstrata.operators.skew import with_keys
 from deckstrata.plans.gold import spawn_chain
 from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.plans.silver import SILVER_RULES
 from deckstrata.schema import CARD_EDIT_SCHEMA, CARD_KEY, SPAWNABLE_SCHEMA
-from deckstrata.sources.layer import Layer
-from deckstrata.sources.parquet import WRITE_OPTIONS
+from deckstrata.sources.batches import BATCH, BatchLog
+from deckstrata.sources.bucketed import BucketedTable
+from deckstrata.sources.scratch import store
 from deckstrata.streaming.inbox import Inbox
 
 EDITS_TABLE = "card_edits"
@@ -22,25 +23,38 @@ LIVE_CHAIN_TABLE = "spawn_chain_live"
 
 def ingest_edits(lakehouse: Lakehouse, inbox: Inbox) -> StreamingQuery:
     """Append arriving edits to Bronze ``card_edits`` as they are, repeats and faults included."""
-    edits = inbox.stream(lakehouse.spark, CARD_EDIT_SCHEMA)
-    return _append(edits, inbox, lakehouse.bronze, EDITS_TABLE, lakehouse)
+    bronze, edits = lakehouse.bronze, inbox.stream(lakehouse.spark, CARD_EDIT_SCHEMA)
+    bronze.create_schema()
+    return inbox.writer(edits, lakehouse.checkpoint_of(EDITS_TABLE)).toTable(
+        bronze.name_of(EDITS_TABLE), format=bronze.storage.format, **bronze.storage.options
+    )
 
 
-def extend_spawn_chain(lakehouse: Lakehouse, inbox: Inbox, cards: DataFrame) -> StreamingQuery:
+def extend_spawn_chain(
+    lakehouse: Lakehouse, inbox: Inbox, cards: DataFrame, cards_version: str | None = None
+) -> StreamingQuery:
     """Join arriving raw children to Silver cards and append them to Gold ``spawn_chain_live``.
 
-    The parents that are hot in the inbox at the start are spread over many tasks.
+    The spawnable cards are stored in buckets at the start, unless that was done for this
+    ``cards_version`` before. Each batch picks its own parents out of them and joins to just those,
+    so the catalogue is never shuffled, and a parent is spread out in whichever batch it is hot.
     """
-    spark = lakehouse.spark
-    children = SILVER_RULES["spawnables"].apply(inbox.stream(spark, SPAWNABLE_SCHEMA))
-    hot = find_hot_keys(inbox.arrived(spark, SPAWNABLE_SCHEMA), CARD_KEY, cards)
-    chain = spawn_chain(cards, children, hot)
-    return _append(chain, inbox, lakehouse.gold, LIVE_CHAIN_TABLE, lakehouse)
-
-
-def _append(
-    rows: DataFrame, inbox: Inbox, layer: Layer, table: str, lakehouse: Lakehouse
-) -> StreamingQuery:
-    layer.create_schema()
-    writer = inbox.writer(rows, lakehouse.checkpoint_of(table))
-    return writer.toTable(layer.name_of(table), format="parquet", **WRITE_OPTIONS)
+    gold = lakehouse.gold
+    children = SILVER_RULES["spawnables"].apply(inbox.stream(lakehouse.spark, SPAWNABLE_SCHEMA))
+    parents = BucketedTable(gold, f"{LIVE_CHAIN_TABLE}_parents", CARD_KEY)
+    stored = gold.properties(parents.name) if parents.exists() else {}
+    if cards_version is None or stored.get("cards_version") != cards_version:
+        parents.create(flagged(cards, "is_spawnable"), {"cards_version": cards_version or ""})
+
+    chain = BatchLog(gold, f"{LIVE_CHAIN_TABLE}_batches")
+    if not gold.exists(LIVE_CHAIN_TABLE):
+        chain.start_anew(cards.join(children, CARD_KEY).schema)
+        finished = f"SELECT * EXCEPT ({BATCH}) FROM {gold.name_of(chain.name)}"
+        gold.define_view(LIVE_CHAIN_TABLE, finished)
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        ids = store(batch.select(CARD_KEY).distinct())
+        own_parents = store(with_keys(parents.read(), ids, CARD_KEY)).rows
+        chain.append(spawn_chain(own_parents, batch), str(batch_id))
+
+    return inbox.for_each_batch(children, lakehouse.checkpoint_of(LIVE_CHAIN_TABLE), extend)

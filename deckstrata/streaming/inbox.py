@@ -1,11 +1,13 @@
 """The place where a stream's files arrive, and the pace at which they are taken."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deckstrata.sources.filesystem import escape_glob
+from deckstrata.sources.scratch import short_lived_stores
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,12 @@ class Inbox:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=self.interval)
 
+    def for_each_batch(
+        self, rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Start handing over each batch with its number; one that was cut short comes again."""
+        return self.writer(rows, checkpoint).foreachBatch(short_lived_stores()(apply)).start()
+
     def _pattern(self) -> str:
         # A stream takes a plain path only if it is a folder, but any pattern.
         parent, slash, name = self.path.rstrip("/").rpartition("/")

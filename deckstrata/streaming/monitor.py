@@ -1,66 +1,52 @@
 """The null check, run continuously over arriving edits."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from deckstrata.plans.keyed import KeyedTable
 from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.schema import CARD_EDIT_SCHEMA
+from deckstrata.sources.scratch import store
 from deckstrata.streaming.inbox import Inbox
+from deckstrata.streaming.totals import RunningTotals
 
 MONITOR_TABLE = "edit_nulls_by_day"
 WATCHED_COLUMNS = ("card_id", "card_type", "card_nation", "cost_to_play")
 LATE_AFTER_HOURS = 24
 
 
-def daily_edit_nulls(edits: DataFrame) -> DataFrame:
-    """Per day of editing: the edits other than deletes, their nulls, and those shipped late.
+def monitor_edit_nulls(lakehouse: Lakehouse, inbox: Inbox) -> StreamingQuery:
+    """Keep the audit table ``edit_nulls_by_day`` current.
 
-    It works on a table and on a stream alike. There is no watermark, because an edit counts on its
-    own day however late it comes, and once however late it is delivered again.
+    Per day of editing, it counts the edits other than deletes, their nulls, and those shipped late.
+    There is no watermark, because an edit counts on its own day however late it comes, and once
+    however late it is delivered again. The ids seen are a stored table and not stream state.
     """
-    is_late = f"timestampadd(HOUR, -{LATE_AFTER_HOURS}, shipped_at) > modified_date"
-    counted = {f"null_{name}": f"{name} IS NULL" for name in WATCHED_COLUMNS}
-    counted["late_count"] = is_late
-    marked = edits.where("is_deleted IS NOT TRUE").selectExpr(
+    totals = RunningTotals(lakehouse.audit, MONITOR_TABLE, "edit_day")
+    seen = KeyedTable(lakehouse.audit, f"{MONITOR_TABLE}_ids", "edit_id", ["batch_id"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        arrived = store(_contributions(batch).distinct())
+        if not totals.include(batch_id):
+            new = arrived.rows
+            if seen.exists():
+                new = new.join(seen.rows_of(arrived), "edit_id", "left_anti")
+            totals.add(new.drop("edit_id"), batch_id)
+        seen.upsert(arrived.rows.selectExpr("edit_id", f"{batch_id}L AS batch_id"))
+
+    edits = inbox.stream(lakehouse.spark, CARD_EDIT_SCHEMA)
+    return inbox.for_each_batch(edits, lakehouse.checkpoint_of(MONITOR_TABLE), count)
+
+
+def _contributions(edits: DataFrame) -> DataFrame:
+    """What each edit adds to the counts of its day."""
+    counted = {
+        "edit_count": "true",
+        **{f"null_{name}": f"{name} IS NULL" for name in WATCHED_COLUMNS},
+        "late_count": f"timestampadd(HOUR, -{LATE_AFTER_HOURS}, shipped_at) > modified_date",
+    }
+    return edits.where("is_deleted IS NOT TRUE").selectExpr(
         "edit_id",
         "CAST(modified_date AS date) AS edit_day",
-        *(f"{condition} AS {name}" for name, condition in counted.items()),
+        *(f"IF({condition}, 1L, 0L) AS {name}" for name, condition in counted.items()),
     )
-    return (
-        _each_edit_once(marked)
-        .groupBy("edit_day")
-        .agg(F.count("*").alias("edit_count"), *(F.count_if(name).alias(name) for name in counted))
-    )
-
-
-def monitor_edit_nulls(lakehouse: Lakehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep the audit table ``edit_nulls_by_day`` current; it has one row per day.
-
-    The ids of all edits seen are state, which the library's session settings keep on disk.
-    """
-    counts = daily_edit_nulls(inbox.stream(lakehouse.spark, CARD_EDIT_SCHEMA))
-    return (
-        inbox.writer(counts, lakehouse.checkpoint_of(MONITOR_TABLE))
-        .outputMode("complete")
-        .foreachBatch(lambda days, _: lakehouse.audit.publish(MONITOR_TABLE, days))
-        .start()
-    )
-
-
-def _each_edit_once(edits: DataFrame) -> DataFrame:
-    """Drop redelivered edits.
-
-    A stream sends all copies of an edit to one task, so each Arrow batch first drops its own.
-    """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["edit_id"]
-            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
-
-    return edits.mapInArrow(thinned, edits.schema).dropDuplicates(["edit_id"])

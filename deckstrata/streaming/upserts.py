@@ -12,10 +12,13 @@ from deckstrata.plans.edits import (
     versions_from_edits,
     versions_from_export,
 )
+from deckstrata.plans.keyed import KeyedTable
 from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.schema import CARD_EDIT_SCHEMA, CARD_KEY
 from deckstrata.sources.layer import Layer
+from deckstrata.sources.scratch import Stored, store
 from deckstrata.streaming.inbox import Inbox
+from deckstrata.streaming.totals import RunningTotals
 
 NATION_COUNTS_TABLE = "nation_counts_live"
 
@@ -27,8 +30,11 @@ def keep_cards_current(lakehouse: Lakehouse, inbox: Inbox) -> StreamingQuery:
     """
     catalogue = EditedCatalogue(lakehouse.silver, CURRENT_TABLE)
     versions = versions_from_edits(inbox.stream(lakehouse.spark, CARD_EDIT_SCHEMA))
-    writer = inbox.writer(versions, lakehouse.checkpoint_of(CURRENT_TABLE))
-    return writer.foreachBatch(lambda batch, _: catalogue.upsert(latest_versions(batch))).start()
+    return inbox.for_each_batch(
+        versions,
+        lakehouse.checkpoint_of(CURRENT_TABLE),
+        lambda batch, _: catalogue.upsert(latest_versions(batch)),
+    )
 
 
 def keep_nation_counts(lakehouse: Lakehouse, inbox: Inbox, cards: DataFrame) -> StreamingQuery:
@@ -39,10 +45,8 @@ def keep_nation_counts(lakehouse: Lakehouse, inbox: Inbox, cards: DataFrame) ->
     counts = NationCounts(lakehouse.reports)
     counts.start_from(cards)
     versions = versions_from_edits(inbox.stream(lakehouse.spark, CARD_EDIT_SCHEMA))
-    writer = inbox.writer(
-        versions.select(*NationCounts.TRACKED), lakehouse.checkpoint_of(NATION_COUNTS_TABLE)
-    )
-    return writer.foreachBatch(counts.apply).start()
+    tracked = versions.select(*NationCounts.TRACKED)
+    return inbox.for_each_batch(tracked, lakehouse.checkpoint_of(NATION_COUNTS_TABLE), counts.apply)
 
 
 class NationCounts:
@@ -54,37 +58,29 @@ class NationCounts:
     TRACKED = (CARD_KEY, "card_nation", "is_veteran", *VERSION_ORDER, "is_deleted")
 
     def __init__(self, layer: Layer):
-        self.layer = layer
-        self.counted = EditedCatalogue(layer, f"{NATION_COUNTS_TABLE}_cards")
+        self.totals = RunningTotals(layer, NATION_COUNTS_TABLE, "card_nation")
+        self.counted = KeyedTable(layer, f"{NATION_COUNTS_TABLE}_cards", CARD_KEY, VERSION_ORDER)
 
     def start_from(self, cards: DataFrame) -> None:
         """Count a full export, unless counting has begun already."""
-        if not self.layer.exists(NATION_COUNTS_TABLE):
+        if not self.totals.exists():
             versions = versions_from_export(cards).select(*self.TRACKED)
             self.counted.upsert(versions)
-            self._publish(_weighted(versions.withColumn("weight", F.lit(1))), batch_id=-1)
+            self.totals.add(_weighted(versions.withColumn("weight", F.lit(1))), batch_id=-1)
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
-        """Apply a batch. It is safe to run again after a stop at any point.
-
-        The counts are published together with the batch's number, and before the cards are
-        updated. So either the number shows that they are done, or the cards are still as they were.
-        """
-        latest = latest_versions(versions.select(*self.TRACKED)).persist()
-        try:
-            if int(self.layer.properties(NATION_COUNTS_TABLE)["batch_id"]) != batch_id:
-                earlier = self.layer.read(NATION_COUNTS_TABLE)
-                self._publish(earlier.unionByName(_weighted(self._moves(latest))), batch_id)
-            self.counted.upsert(latest)
-        finally:
-            latest.unpersist()
-
-    def _moves(self, latest: DataFrame) -> DataFrame:
+        """Apply a batch. It is safe to run again after a stop at any point."""
+        latest = store(latest_versions(versions.select(*self.TRACKED)))
+        if not self.totals.include(batch_id):
+            self.totals.add(_weighted(self._moves(latest)), batch_id)
+        self.counted.upsert(latest.rows)
+
+    def _moves(self, latest: Stored) -> DataFrame:
         """Each winning version with weight 1, and the version that it replaces with weight -1."""
         age = f"struct({', '.join(VERSION_ORDER)})"
         state = f"struct({age} AS age, card_nation, is_veteran, is_deleted)"
-        arriving = latest.selectExpr(CARD_KEY, f"{state} AS new")
-        standing = self.counted.standing_versions(latest).selectExpr(CARD_KEY, f"{state} AS old")
+        arriving = latest.rows.selectExpr(CARD_KEY, f"{state} AS new")
+        standing = self.counted.rows_of(latest).selectExpr(CARD_KEY, f"{state} AS old")
         return (
             arriving.join(standing, CARD_KEY, "left")
             .where("old IS NULL OR new.age > old.age")
@@ -92,13 +88,6 @@ class NationCounts:
             .select("card.*", "weight")
         )
 
-    def _publish(self, parts: DataFrame, batch_id: int) -> None:
-        counts = parts.groupBy("card_nation").agg(
-            F.sum("card_count").alias("card_count"), F.sum("veteran_count").alias("veteran_count")
-        )
-        standing = counts.where(F.col("card_count") > 0)
-        self.layer.publish(NATION_COUNTS_TABLE, standing, {"batch_id": str(batch_id)})
-
 
 def _weighted(versions: DataFrame) -> DataFrame:
     return versions.where("NOT is_deleted").selectExpr(

@@ -32,3 +32,9 @@ def test_parents_are_broadcast_by_their_number_and_not_by_their_files(spark, bey
 def test_another_shared_name_is_refused():
     with pytest.raises(RepeatedColumnsError, match="created_date"):
         join_children(frame("id int, created_date int"), frame("id int, Created_Date int"), "id")
+
+
+def test_few_parents_with_long_texts_are_not_broadcast(spark):
+    parents = spark.range(2000).selectExpr("id", "repeat('x', 10000) AS effect")
+    joined = join_children(parents, spark.range(5), "id")
+    assert "BroadcastExchange" not in operators_of(joined)

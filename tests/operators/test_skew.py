@@ -67,8 +67,9 @@ def test_a_join_that_would_show_repeated_parents_is_refused(spark, parents):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_keys_of_different_types_still_match(spark, parents):
+def test_keys_of_different_types_are_split_and_still_match(spark, parents):
     many = skewed(spark, 900).withColumn("key", F.col("key").cast("int"))
+    assert find_hot_keys(many, "key", parents)
     assert_same_rows(join_many_to_one(many, parents, "key"), many.join(parents, "key"))
 
 

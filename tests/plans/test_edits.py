@@ -4,6 +4,7 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
+from deckstrata.plans import keyed
 from deckstrata.plans.edits import (
     CURRENT_TABLE,
     QUARANTINE_TABLE,
@@ -19,9 +20,12 @@ from tests.support.plans import operators_of
 from tests.support.tables import raw, with_failing_task, write_folder
 
 
-@pytest.fixture
-def catalogue(lakehouse):
-    return EditedCatalogue(lakehouse.silver, CURRENT_TABLE, max_files_per_bucket=2)
+@pytest.fixture(params=["with a delta", "compacted"])
+def catalogue(request, lakehouse, monkeypatch):
+    if request.param == "compacted":
+        monkeypatch.setattr(keyed, "HARMLESS_DELTA_BYTES", 0)
+        monkeypatch.setattr(keyed, "MAX_DELTA_SHARE", 0)
+    return EditedCatalogue(lakehouse.silver, CURRENT_TABLE)
 
 
 def versions(day, cards=range(40), **fields):
@@ -66,7 +70,8 @@ def test_a_failed_batch_leaves_the_catalogue_as_it_was(catalogue):
     assert values(catalogue.read(), "edit_id") == [1] * 40
 
 
-def test_reading_the_catalogue_shuffles_nothing(catalogue):
+def test_reading_the_catalogue_shuffles_nothing_but_the_delta(catalogue):
     catalogue.upsert(versions(1))
     catalogue.upsert(versions(2))
-    assert "Exchange" not in operators_of(catalogue.read())
+    operators = [name for name in operators_of(catalogue.read()) if name in ("Scan", "Exchange")]
+    assert operators == ["Scan", "Exchange", "Scan"]

@@ -4,13 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from deckstrata.plans import incremental
-from deckstrata.plans.gold import GOLD_TABLES, build_gold, gold_table
-from deckstrata.plans.silver import as_silver
 from deckstrata.sources.landing import LandingFolder
 from deckstrata.sources.layer import PublishError
-from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, values
-from tests.support.source import current_versions
 from tests.support.tables import raw, with_failing_task
 
 EARLY, LATE = datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30, 0, 1)
@@ -56,27 +52,3 @@ def test_neither_a_failed_nor_a_repeated_merge_changes_the_catalogue(lakehouse):
     assert_same_rows(silver.read(incremental.TRACKED_TABLE), merged)
     incremental.merge_catalogue(silver, export, TOMORROW)
     assert_same_rows(silver.read(incremental.TRACKED_TABLE), merged)
-
-
-@pytest.mark.usefixtures("at_any_size")
-def test_an_updated_gold_equals_a_full_build_and_a_rerun_writes_nothing(lakehouse):
-    gold, tables = lakehouse.gold, awkward_tables()
-    read_current = as_silver(lambda table: raw(table, *tables[table]))
-    previous = tables | {"cards": tables["cards_previous"]}
-    build_gold(as_silver(lambda table: raw(table, *previous[table])), gold)
-
-    cards = read_current("cards")
-    incremental.update_gold(cards, gold, lakehouse.audit)
-    for table in GOLD_TABLES:
-        assert gold.read(table).dtypes == gold_table(read_current, table).dtypes
-        assert_same_rows(gold.read(table), gold_table(read_current, table))
-    changes = lakehouse.audit.read_all(["spawn_chain_changes", "flag_table_changes"])
-    assert [set(values(listed, "change_kind")) for listed in changes.values()] == [
-        {"added", "removed", "replaced"},
-        {"entered", "left", "updated"},
-    ]
-
-    updated = current_versions(gold)
-    assert incremental.update_spawn_chain(gold, cards, gold.read("spawnables")).isEmpty()
-    assert incremental.update_flag_tables(gold, cards).isEmpty()
-    assert current_versions(gold) == updated

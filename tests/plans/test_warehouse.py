@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 
+from deckstrata.operators.skew import HotKeys
 from deckstrata.plans.gold import GOLD_TABLES, build_gold
 from deckstrata.plans.silver import build_silver
 from deckstrata.plans.warehouse import (
@@ -78,3 +79,14 @@ def test_a_refreshed_warehouse_equals_the_lakehouse(lakehouse, silver, warehouse
     assert values(warehouse.read("exile_data"), "card_id") == [9]
     equal = compare_golds(lakehouse.gold, warehouse).where("is_equal")
     assert values(equal, "table_name") == sorted(GOLD_TABLES)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_fault_in_the_lakehouse_joins_shows_in_the_comparison(lakehouse, monkeypatch):
+    deal = HotKeys.deal
+    monkeypatch.setattr(HotKeys, "deal", lambda hot, rows: deal(hot, rows.where("card_id > 2")))
+    build_silver(source_reader(), lakehouse.silver)
+    build_gold(lakehouse.silver.read, lakehouse.gold)
+    create_warehouse(lakehouse.silver, lakehouse.warehouse)
+    differing = compare_golds(lakehouse.gold, lakehouse.warehouse).where("NOT is_equal")
+    assert values(differing, "table_name") == ["exile_data", "spawn_chain"]

@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from deckstrata.plans.lakehouse import Lakehouse
+from deckstrata.sources import layer as layers
 from deckstrata.sources.layer import Layer, PublishError
 from tests.support.compare import assert_same_rows, values
 from tests.support.plans import largest_task_share, plan_of, scanned_columns
@@ -90,8 +91,19 @@ def test_surplus_versions_are_removed_with_their_files(spark, layer, tmp_path, k
     assert sorted(path.name for path in (tmp_path / "layer").iterdir()) == stored
 
 
-def test_versions_of_earlier_runs_are_listed_but_left_alone(spark, layer):
+def test_the_limit_holds_across_all_layer_objects_of_a_run(spark, layer):
+    foreign = f"t__v{'0' * 20}_abcdef"
+    layer.create_schema()
+    spark.range(9).write.saveAsTable(layer.name_of(foreign))
     for rows in range(4):
+        Layer(spark, layer.schema, layer.location, keep_versions=1).publish("t", spark.range(rows))
+    assert [layer.read(version).count() for version in layer.versions()["t"]] == [9, 2, 3]
+
+
+def test_versions_of_earlier_runs_are_listed_but_left_alone(spark, layer, monkeypatch):
+    for rows in range(4):
+        # As if each were published by a process of its own.
+        monkeypatch.setattr(layers, "_WRITTEN_HERE", set())
         Layer(spark, layer.schema, layer.location).publish("t", spark.range(rows))
     stored = layer.versions()["t"]
     assert len(stored) == 4

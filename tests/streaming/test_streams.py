@@ -6,14 +6,18 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from deckstrata.plans.edits import CURRENT_TABLE, EditedCatalogue
+from deckstrata.operators import skew
+from deckstrata.plans.edits import CURRENT_TABLE
+from deckstrata.plans.keyed import KeyedTable
 from deckstrata.plans.silver import SILVER_RULES
 from deckstrata.queries import streams
 from deckstrata.streaming import appends, monitor, upserts
 from deckstrata.streaming.inbox import Inbox
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_agrees_with_sql
+from tests.support.compare import assert_agrees_with_sql, values
+from tests.support.plans import operators_of, plan_of
 from tests.support.tables import raw, write_file, write_folder
 
 
@@ -109,9 +113,14 @@ def test_each_edit_is_monitored_once_however_late(lakehouse, edits, check_restar
     )
 
 
-def test_nation_counts_survive_a_stop_between_their_two_writes(lakehouse, edits, monkeypatch):
+@pytest.mark.parametrize("job", ["nation counts", "null monitor"])
+def test_counts_survive_a_stop_between_their_two_writes(lakehouse, edits, monkeypatch, job):
     def run():
+        if job == "null monitor":
+            monitor.monitor_edit_nulls(lakehouse, edits.inbox).awaitTermination()
+            return lakehouse.audit.read(monitor.MONITOR_TABLE), streams.STREAM_NULL_MONITOR_SQL
         upserts.keep_nation_counts(lakehouse, edits.inbox, edits.cards).awaitTermination()
+        return lakehouse.reports.read(upserts.NATION_COUNTS_TABLE), streams.STREAM_NATION_COUNTS_SQL
 
     def stop(*arguments):
         raise OSError("made-up outage")
@@ -120,11 +129,46 @@ def test_nation_counts_survive_a_stop_between_their_two_writes(lakehouse, edits,
     run()
     edits.deliver(1, 2)
     with monkeypatch.context() as outage, pytest.raises(StreamingQueryException):
-        outage.setattr(EditedCatalogue, "upsert", stop)
+        outage.setattr(KeyedTable, "upsert", stop)
         run()
-    run()
-    counts = lakehouse.reports.read(upserts.NATION_COUNTS_TABLE)
-    assert_agrees_with_sql(counts, streams.STREAM_NATION_COUNTS_SQL, edits.whole_tables)
+    assert_agrees_with_sql(*run(), edits.whole_tables)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_parent_that_becomes_hot_later_is_spread(lakehouse, tmp_path, monkeypatch):
+    picked, store = [], appends.store
+    monkeypatch.setattr(skew, "FILTER_KEYS", 0)
+    monkeypatch.setattr(appends, "store", lambda rows: picked.append(rows) or store(rows))
+    parents = raw("cards", *({"card_id": card, "is_spawnable": True} for card in range(50)))
+    (inbox := tmp_path / "inbox").mkdir()
+    children = [{"card_id": card if card < 50 else 7} for card in range(4000)]
+
+    watching = Inbox(str(inbox), interval="0.1 seconds")
+    running = appends.extend_spawn_chain(lakehouse, watching, SILVER_RULES["cards"].apply(parents))
+    try:
+        write_file(inbox / "_arriving.parquet", "spawnables", children)
+        (inbox / "_arriving.parquet").rename(inbox / "arrived.parquet")
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+
+    chain = lakehouse.gold.read(appends.LIVE_CHAIN_TABLE)
+    rows_per_task = values(chain.groupBy(F.input_file_name()).count(), "count")
+    assert sum(rows_per_task) == 4000 and max(rows_per_task) < 1600
+    # The one shuffle that picks the parents is that of the batch's ids.
+    assert operators_of(picked[-1]).count("Exchange") == 1
+    assert "Bucketed: true" in plan_of(picked[-1])
+
+
+def test_the_parents_are_stored_once_per_version_of_the_cards(lakehouse, tmp_path):
+    children, stored = Feed(tmp_path, "spawnables"), []
+    children.deliver(0)
+    cards = SILVER_RULES["cards"].apply(children.cards)
+    for version in ("first", "first", "second"):
+        appends.extend_spawn_chain(lakehouse, children.inbox, cards, version).awaitTermination()
+        stored.append(lakehouse.gold.current_version(f"{appends.LIVE_CHAIN_TABLE}_parents"))
+    assert stored[0] == stored[1] != stored[2]
 
 
 def test_a_job_with_an_interval_keeps_watching(lakehouse, edits):

@@ -108,6 +108,38 @@ def test_checks_and_reports(spark, run_on_lakehouse, built, tmp_path, caplog):
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [("South", 1, 2)])
 
 
+def test_gold_is_put_back_to_a_listed_run(run_on_lakehouse, built, tmp_path, capsys):
+    assert run_on_lakehouse("gold-runs") == 0
+    (first,) = capsys.readouterr().out.split()
+    later = landed(tmp_path / "later", cards=NEXT_CARDS).folder
+    assert run_on_lakehouse("medallion", "--landing", later) == 0
+    assert run_on_lakehouse("roll-back", "--to-run", "unknown") == 1
+    assert run_on_lakehouse("roll-back", "--to-run", first) == 0
+    assert values(built.gold.read("cards"), "card_id") == [1, 2, 3]
+
+
+def test_broken_keys_close_the_gate(run_on_lakehouse, lakehouse, tmp_path):
+    flags = dict.fromkeys(("is_veteran", "is_permanent_pool", "is_forecastable"), False)
+    cards = [
+        {"card_id": card, "card_name": name, "is_spawnable": card == 1, **flags}
+        for card, name in ((1, "a"), (2, "b"), (2, "c"), (None, "d"))
+    ]
+    children = {
+        "spawnables": [{"card_id": 1, "child_card_id": 8}],
+        "exile": [{"card_id": 1, "exile_card_id": 9}],
+    }
+    landing = landed(tmp_path / "landing", cards=cards, **children).folder
+    assert run_on_lakehouse("medallion", "--landing", landing, "--stop-after", "bronze") == 0
+    assert run_on_lakehouse("check", "--max-faults-per-row", "0") == 1
+    faulty = lakehouse.audit.read("quality_scorecard").where("faults > 0")
+    assert dict(faulty.select("check_name", "faults").collect()) == {
+        "repeated_card_ids": 1,
+        "null_card_ids": 1,
+        "unknown_spawnables_child_card_id": 1,
+        "unknown_exile_exile_card_id": 1,
+    }
+
+
 def test_an_updated_gold_differs_from_the_warehouse_until_its_refresh(
     run_on_lakehouse, built, tmp_path, caplog, capsys
 ):
