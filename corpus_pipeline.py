@@ -21,7 +21,7 @@ from deckstrata.llm.near_dedup import drop_near_duplicates
 from deckstrata.llm.queries import benchmark_items, read_table, training_mix
 from deckstrata.session import build_session
 from deckstrata.sources.parquet import parquet_writer
-from deckstrata.sources.scratch import store
+from deckstrata.sources.scratch import short_lived_stores, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet in the shared working folder."""
     docs, spent = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        written = store(stage(spark, docs, sf_dir))
+        with short_lived_stores():
+            written = store(stage(spark, docs, sf_dir), lasting=True)
         if spent:
             spent.release()
         docs, spent = written.rows, written
