@@ -8,7 +8,7 @@ from deckstrata.functions.names import column
 
 def text_or_empty(name: str) -> Column:
     """A text column in which null counts as the empty text."""
-    return F.coalesce(column(name), F.lit(""))
+    return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
 def sha256(text: Column) -> Column:

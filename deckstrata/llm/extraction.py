@@ -20,6 +20,7 @@ from deckstrata.functions.names import column
 from deckstrata.llm.html_tokens import BLOCK_BREAK, CONTAINERS, FURNITURE, Page, Token, parse
 from deckstrata.llm.sampling import SampleBound, labelled_sample
 from deckstrata.llm.tasks import text_function
+from deckstrata.sources.scratch import store
 
 # A tag that never occurs in content outweighs so many words.
 TAG_COST = 10.0
@@ -90,7 +91,7 @@ def fit_extractor(
 ) -> Extractor:
     """Learn from a bounded ``sample`` of the pages that mark their content; with none, guess."""
     marking = pages.where(column(html_column).rlike(r"(?i)<(article|main)\b"))
-    labels = marking.select(column(id_column), F.lit(True).alias("is_marked"))
+    labels = store(marking.select(column(id_column), F.lit(True).alias("is_marked"))).rows
     examples = labelled_sample(pages, labels, "is_marked", sample, id_column, html_column)
     lessons = []
     for page in (parse(example.text) for example in examples):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckstrata.functions.names import column
+from deckstrata.llm.columns import text_or_empty
 from deckstrata.sources.scratch import store
 
 
@@ -42,33 +43,34 @@ def labelled_sample(
     than a quarter of its label's characters. Of several texts under one id, the first in
     alphabetical order is taken.
     """
-    known = store(
-        labels.select(column(id_column).alias("id"), column(label_column).alias("label"))
-        .dropna()
-        .groupBy("id")
-        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-        .where("label = highest")
-        .drop("highest")
-    )
-    classes = store(known.rows.groupBy("label").agg(F.count("*").alias("labelled")))
+    known = labels.select(column(id_column), column(label_column)).toDF("id", "label").dropna()
+    classes = store(known.groupBy("label").agg(F.count("*").alias("labelled")))
     if not classes.row_count:
         return []
     if classes.row_count > bound.rows:
         raise ValueError(f"{classes.row_count} labels do not fit a sample of {bound.rows} rows")
     rows, chars = (limit // classes.row_count for limit in bound)
 
-    # About twice the rows that are wanted reach the window, however many are labelled.
-    draw = F.xxhash64("id") / 2.0**64 + 0.5
+    # Only about twice the ids that are wanted are shuffled, however many are labelled.
     drawn = Window.partitionBy("label").orderBy("draw", "id")
-    chosen = (
-        known.rows.join(F.broadcast(classes.rows), "label")
-        .withColumn("draw", draw)
+    first = store(
+        known.join(F.broadcast(classes.rows), "label")
+        .withColumn("draw", F.xxhash64("id") / 2.0**64 + 0.5)
         .where(F.col("draw") <= (2 * rows + 20) / F.col("labelled"))
+        .distinct()
         .withColumn("place", F.row_number().over(drawn))
         .where(F.col("place") <= rows)
+    ).rows
+    contradicted = (
+        known.join(F.broadcast(first.selectExpr("id", "label AS drawn_label")), "id")
+        .where("label != drawn_label")
+        .select("id")
+        .distinct()
     )
+    chosen = first.join(F.broadcast(contradicted), "id", "left_anti")
     group = F.lit(None) if group_column is None else column(group_column)
-    content = F.struct(column(text_column).alias("text"), group.cast("string").alias("group"))
+    text = text_or_empty(text_column)
+    content = F.struct(text.alias("text"), group.cast("string").alias("group"))
     sample = (
         docs.select(column(id_column).alias("id"), content.alias("content"))
         .join(F.broadcast(chosen), "id")
@@ -79,7 +81,6 @@ def labelled_sample(
         .where(F.col("chars") <= chars)
         .collect()
     )
-    known.release()
     sizes = Counter(row.label for row in sample)
     return [
         Example(row.content.text, row.label, row.content.group, row.labelled / sizes[row.label])
