@@ -202,6 +202,8 @@ def across_all_cores(rows: DataFrame, key: str) -> DataFrame:
     That pays only ahead of costly work per row. Finding it out reads no column.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores:
+        return rows
     busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
     return rows.repartition(cores, column(key)) if 2 * busy_tasks <= cores else rows
 

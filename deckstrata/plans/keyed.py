@@ -10,7 +10,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
-from deckstrata.functions.names import quote, quote_all
+from deckstrata.functions.names import column, quote, quote_all
 from deckstrata.operators.merge import latest_per_key
 from deckstrata.operators.skew import with_keys
 from deckstrata.sources.batches import BatchLog
@@ -59,7 +59,8 @@ class KeyedTable:
             self.base.create(rows)
             self._start_delta()
             return
-        self.delta.append(in_few_files(rows))
+        # Sorted like the base, so that looking up a few keys skips most pages.
+        self.delta.append(in_few_files(rows).sortWithinPartitions(column(self.key)))
         delta_bytes = self.layer.size_in_bytes(self.layer.current_version(self.delta.name))
         if delta_bytes > HARMLESS_DELTA_BYTES:
             base_bytes = self._size_of_base(self.layer.current_version(self.base.name))
