@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckstrata.functions.names import column
+from deckstrata.llm.columns import text_or_empty
 from deckstrata.llm.running import with_running_total
 from deckstrata.llm.tasks import text_function
 from deckstrata.llm.wand import BlockMaxIndex
@@ -39,15 +39,16 @@ class LeakRule:
 
     A passage retrieves a segment at ``min_score`` times the segment's BM25 score for itself. The
     overlap of a field is the share of its words that lie in runs of ``run_words`` which the text
-    has too. An item has leaked if its two fields together reach ``min_overlap``, or one of at least
-    ``telling_words`` does alone. An item shorter than a run cannot be told from chance and never
-    leaks.
+    has too. An item has leaked if its two fields together reach ``min_overlap``, if one of at least
+    ``telling_words`` does alone, or if ``copied_words`` overlap however long the item. An item
+    shorter than a run cannot be told from chance and never leaks.
     """
 
     min_score: float = 0.4
     run_words: int = 5
     min_overlap: float = 0.6
     telling_words: int = 13
+    copied_words: int = 50
 
 
 class _Item(NamedTuple):
@@ -110,7 +111,7 @@ def _sharded(items: DataFrame, rule: LeakRule, shard_words: int) -> DataFrame:
     """The items with their fields as arrays of words, a number ``item`` and their ``shard``."""
 
     def words(name: str) -> Column:
-        text = F.lower(F.coalesce(column(name).cast("string"), F.lit("")))
+        text = F.lower(text_or_empty(name))
         return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0).alias(name)
 
     size = F.size("question") + F.size("answer")
@@ -199,17 +200,19 @@ def _verify(
     """The retrieved items whose wording the text repeats."""
     runs_of_text = cache(lambda size: set(_runs(text, size)))
 
-    def overlap(field: list[int]) -> float | None:
+    def copied(field: list[int]) -> int:
         size = min(rule.run_words, len(field))
         starts = [n for n, run in enumerate(_runs(field, size)) if run in runs_of_text(size)]
-        covered = {start + place for start in starts for place in range(size)}
-        return len(covered) / len(field) if field else None
+        return len({start + place for start in starts for place in range(size)})
+
+    def overlap(field: list[int]) -> float | None:
+        return copied(field) / len(field) if field else None
 
     leaks = []
     for item, score in retrieved:
-        fields = (item.question, item.answer)
-        telling = [field for field in fields if len(field) >= rule.telling_words]
-        if max(map(overlap, [item.question + item.answer, *telling])) >= rule.min_overlap:
+        fields, whole = (item.question, item.answer), item.question + item.answer
+        telling = [whole, *(field for field in fields if len(field) >= rule.telling_words)]
+        if max(map(overlap, telling)) >= rule.min_overlap or copied(whole) >= rule.copied_words:
             leaks.append((item.item_id, round(score, 6), *map(overlap, fields)))
     return leaks
 

@@ -58,6 +58,7 @@ def test_wording_decides_what_has_leaked(shard_words):
         f"{answer} {prose(7, 500)}": [("both", 0.0, 1.0)],
         f"{choice} (b) {question}": [("both", 1.0, 0.0), ("choice", 1.0, 1.0)],
         " ".join(long.split()[:300]): [("long", 0.75, None)],
+        " ".join(long.split()[111:161]): [("long", 0.125, None)],
         f"{ITEMS[3][1]}\n{ITEMS[3][2]}": [("brief", 1.0, 1.0)],
         " ".join(Random(1).sample(question.split(), 30)): [],
         " ".join(long.split()[:40]): [],
