@@ -18,7 +18,7 @@ from deckstrata.llm.decontamination import drop_contaminated
 from deckstrata.llm.exact_dedup import drop_exact_duplicates
 from deckstrata.llm.language import drop_unidentified, fit_languages
 from deckstrata.llm.near_dedup import drop_near_duplicates
-from deckstrata.llm.queries import benchmark_items, read_table, training_mix
+from deckstrata.llm.queries import benchmark_items, read_documents, training_mix
 from deckstrata.session import build_session
 from deckstrata.sources.parquet import parquet_writer
 from deckstrata.sources.scratch import short_lived_stores, store
@@ -60,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet in the shared working folder."""
-    docs, spent = read_table(spark, sf_dir, "documents"), None
+    docs, spent = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
         with short_lived_stores():
             written = store(stage(spark, docs, sf_dir), lasting=True)

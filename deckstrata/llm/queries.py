@@ -18,6 +18,7 @@ from deckstrata.llm.near_dedup import near_duplicates
 from deckstrata.llm.odd_sketch import Similarity
 from deckstrata.llm.quality import fit_quality
 from deckstrata.llm.toxicity import fit_toxicity
+from deckstrata.operators.skew import across_all_cores
 
 PREDICTED = "int(score >= 0.3) AS predicted"
 
@@ -27,6 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for work that is costly per text, on all cores even from a single row group."""
+    return across_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with sources weighing 3, 1, 2 in turn, in two epochs."""
     return plan_mix(docs, repeating_weights(docs, (3, 1, 2)), budget_share=1.5, max_epochs=2)
@@ -64,7 +70,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that the documents declare."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+    return scan_licenses(read_documents(spark, data_dir))
 
 
 NEAR_DEDUP_SQL = r"""
@@ -102,12 +108,12 @@ NEAR_DEDUP_SQL = r"""
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies: 85 % alike in shingles of three words."""
     similarity = Similarity(shingle_words=3, threshold=0.85)
-    return near_duplicates(read_table(spark, data_dir, "documents"), similarity)
+    return near_duplicates(read_documents(spark, data_dir), similarity)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that it holds."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return with_leaks(docs, benchmark_items(spark, data_dir)).selectExpr(
         "document.doc_id",
         "size(leaks) > 0 AS contaminated",
@@ -120,7 +126,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the fifth that is held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
     prediction = fit_languages(docs.where(~held_out)).predict(F.col("text"))
     return docs.select("doc_id", held_out.alias("held_out"), prediction.alias("found")).selectExpr(
         "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.family"
@@ -132,7 +138,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``predicted`` goes by one fixed threshold, ``flagged`` by that of the document's language.
     """
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=4)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return docs.select(
         "doc_id",
@@ -155,7 +161,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a model that has not seen the fifth that is held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
     model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     score = model.score(F.col("text"))
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
@@ -173,7 +179,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(entries, ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in strong),
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
