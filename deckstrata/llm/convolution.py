@@ -13,25 +13,29 @@ import numpy as np
 
 from deckstrata.llm.words import Words, alphanumeric, mix
 
-FEATURE_BITS = 19
+FEATURE_BITS = 20
 STEM_LETTERS = (4, 5, 6)
 DIMENSIONS = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 
+# A long text has so many words that one will share a row with a telling word. Giving every feature
+# several rows leaves such a collision too small a part to reach the maximum.
+ROWS_PER_FEATURE = 2
+
 # A long text is convolved so many words at a time.
 SLAB_WORDS = 20_000
 
 LEARNING_RATE = 0.02
-EMBEDDING_RATE = 0.3
+EMBEDDING_RATE = 0.15
 EPOCHS = 4
 MIN_STEPS = 6000
 
 
 def encode(texts: Sequence[str]) -> list[np.ndarray]:
-    """For each text, the embedding rows of its words: one line for the words, one for each stem."""
+    """For each text, a matrix with one column per word: the rows of the word and of its stems."""
     words = Words.split([text.lower() for text in texts], alphanumeric)
-    hashes = words.hashes(STEM_LETTERS)
+    hashes = np.repeat(words.hashes(STEM_LETTERS), ROWS_PER_FEATURE, axis=0)
     lines = np.arange(len(hashes), dtype=np.uint64)[:, None]
     rows = (mix(hashes + lines) >> (64 - FEATURE_BITS)).astype(np.int32)
     return np.split(rows, words.offsets[1:-1], axis=1)
@@ -106,7 +110,7 @@ def _widths() -> np.ndarray:
 def _initial_network(
     texts: Sequence[np.ndarray], labels: Sequence[bool], generator: np.random.Generator
 ) -> Network:
-    """Random weights, but for one dimension that starts as each feature's lean to the label.
+    """Random filters, and embeddings that start as just each feature's lean to the label.
 
     A gradient passes through a maximum to one place only. From a blind start it would seldom hit
     the few telling words of a long text, and the network would learn the texts by heart instead.
@@ -119,8 +123,8 @@ def _initial_network(
     lean = np.log1p(occurrences[1] / (prior * share))
     lean -= np.log1p(occurrences[0] / (prior * (1 - share)))
 
-    embeddings = 0.01 * generator.standard_normal((len(lean), DIMENSIONS), np.float32)
-    embeddings[:, 0] = lean
+    embeddings = np.zeros((len(lean), DIMENSIONS), np.float32)
+    embeddings[:, 0] = lean / ROWS_PER_FEATURE
     widths = _widths()
     kernels = 0.3 * generator.standard_normal((widths.max(), DIMENSIONS, len(widths)), np.float32)
     kernels[:, 0] = kernels[:, 0] / 3 + 0.3 / widths
