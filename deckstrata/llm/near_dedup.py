@@ -168,9 +168,10 @@ def _connect(
     large = store(
         weighed.groupBy("leader").agg(F.ceil(F.sum("load")).alias("blocks")).where("blocks > 1")
     )
+    # Each group deals in its own way, so blocks connect across groups even if a leader is far off.
     own_blocks = """explode(CASE WHEN blocks IS NULL THEN array(0L)
                                  WHEN node = leader THEN sequence(0, blocks - 1)
-                                 ELSE array(pmod(xxhash64(node), blocks)) END)"""
+                                 ELSE array(pmod(xxhash64(leader, node), blocks)) END)"""
     single = (
         look_up(members, large.rows, "leader", large.row_count, "left")
         .selectExpr("leader", "node", "node AS label", f"{own_blocks} AS block")
