@@ -6,6 +6,7 @@ furniture (a menu, an advert, a form, reader comments) leaves one tag token and
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -14,9 +15,8 @@ BLOCK_BREAK = "\0"
 FURNITURE = "<furniture>"
 
 # Elements of HTML by their part in a page.
-TEXT_BLOCKS = frozenset(
-    "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split()
-)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = HEADINGS.union("blockquote caption dd dt figcaption li p pre td th".split())
 CONTAINERS = frozenset(
     "address article aside body center details dialog div dl fieldset figure footer form header "
     "hgroup hr html main menu nav ol section summary table tbody tfoot thead tr ul".split()
@@ -29,7 +29,7 @@ UNSEEN = frozenset(
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 ENDED_BY_SIBLING = {"li": "li", "dd": "dd", "dt": "dd", "td": "td", "th": "td", "tr": "tr"}
 
-# Words by which a class, id or role names page furniture, and those that only describe a layout.
+# Words by which a class, id or role names page furniture, a mere layout, or the story itself.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog footer gdpr header masthead "
@@ -37,6 +37,7 @@ FURNITURE_WORDS = frozenset(
     "reply search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 LAYOUT_WORDS = frozenset("category has layout no tag with".split())
+STORY_WORDS = frozenset("article entry post story".split())
 
 
 class Token(NamedTuple):
@@ -135,17 +136,28 @@ class _Reader(HTMLParser):
         """Add the token for an opening tag. Returns the tag if its content is to be left out."""
         if tag in UNSEEN or attrs and _is_hidden(attrs):
             return tag
-        names = _names(attrs) | ({tag} & FURNITURE_TAGS)
-        if self._open_tags["article"] or self._open_tags["main"]:
-            # Within the content, a header holds the headline.
-            names.discard("header")
         text = BLOCK_BREAK if is_block else " " if tag == "br" else ""
-        if names and tag not in ("html", "body", "main"):
+        if self._is_furniture(tag, attrs):
             self.tokens.append(Token(FURNITURE, 1, text))
             return tag
         self.tokens.append(Token(f"<{tag}>", 1, text))
         return None
 
+    def _is_furniture(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        # Within a listing, a class such as "comment" only colours the code.
+        if tag in ("html", "body", "main") or self._open_tags["pre"] or self._open_tags["code"]:
+            return False
+        # Within the content, or named after it, a header holds the headline.
+        in_content = self._open_tags["article"] or self._open_tags["main"]
+        if tag in FURNITURE_TAGS and not (tag == "header" and in_content):
+            return True
+        for words in _names(tag, attrs):
+            if in_content or words & STORY_WORDS:
+                words.discard("header")
+            if words & FURNITURE_WORDS and not words & LAYOUT_WORDS:
+                return True
+        return False
+
     def _end(self, tag: str) -> None:
         """Close the innermost open element of this name, and all that is still open within it."""
         remaining = self._open_tags[tag] - 1
@@ -166,11 +178,10 @@ def _is_hidden(attrs: dict[str, str | None]) -> bool:
     return "hidden" in attrs or "display:none" in style
 
 
-def _names(attrs: dict[str, str | None]) -> set[str]:
-    """The furniture words in an element's class, id and role."""
-    found: set[str] = set()
-    for name in " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split():
-        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-        if not words & LAYOUT_WORDS:
-            found |= words & FURNITURE_WORDS
-    return found
+def _names(tag: str, attrs: dict[str, str | None]) -> Iterator[set[str]]:
+    """The words of each class, role and id, but not of a heading's id, which repeats its text."""
+    for key in attrs.keys() & {"class", "role", "id"}:
+        for name in (attrs[key] or "").split():
+            words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+            if key != "id" or tag not in HEADINGS:
+                yield words

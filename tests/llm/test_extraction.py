@@ -53,6 +53,13 @@ def test_furniture_and_markup_are_left_out():
     assert Extractor().extract("<form><nav>Never closed<main>Story</main>") == "Story"
 
 
+def test_content_with_a_name_like_furniture_stays():
+    html = """<div class="site-header">Site</div><div class="post-header"><h1>A long title of many
+        words that outweigh one tag</h1></div><h2 id="related-work">Related work on this</h2>
+        <pre>run() <span class="comment"># twice</span></pre>"""
+    assert Extractor().extract(html).split("\n\n")[1:] == ["Related work on this", "run() # twice"]
+
+
 def test_weights_from_labelled_pages_carry_over_to_unmarked_ones():
     labelled = [(seed, page(seed, "article")[0]) for seed in range(20)]
     odd = [labelled[0], (None, "<main>"), (50, None), (51, "<main>")]

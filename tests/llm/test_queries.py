@@ -10,7 +10,7 @@ import pytest
 from deckstrata.llm import queries
 from tests.llm.test_credentials import strong_spans
 from tests.support.compare import assert_agrees_with_sql, assert_same_rows
-from tests.support.tables import sample_folder, sample_records, write_folder
+from tests.support.tables import frame, sample_folder, sample_records, write_folder
 
 SCALE = "sf0.01"
 
@@ -121,3 +121,23 @@ def test_secrets_match_brute_force(answer, tables):
         return doc["doc_id"], *counts, sha256(listed.encode()).hexdigest(), listed
 
     assert_same_rows(answer(queries.secret_scan), map(digested, tables["documents"]))
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (queries.source_mix, "size long, source_size long, target double, taken long"),
+        (queries.benchmark_leaks, "contaminated boolean, item_ids array<long>"),
+        (queries.language_id, "held_out boolean, lang_pred string, score double"),
+        (queries.toxicity_scores, "held_out boolean, score double, predicted int"),
+        (queries.page_texts, "url string, text string, n_chars long"),
+        (queries.quality_scores, "held_out boolean, score double, predicted int"),
+        (queries.secret_scan, "n_assign long, n_access long, n_hex long, base_sha256 string"),
+    ],
+)
+def test_tables_of_nothing_but_nulls_give_a_row_each(spark, tmp_path, query, columns):
+    tables = dict.fromkeys(("documents", "labels", "benchmark", "pages"), [{}, {}])
+    result, expected = query(spark, write_folder(tmp_path, tables)), frame(columns).dtypes
+    assert result.dtypes[1 : len(expected) + 1] == expected
+    first, second = result.select([name for name, _ in expected if name != "url"]).collect()
+    assert first == second and None not in tuple(first)
