@@ -87,7 +87,7 @@ def update_gold(
     # The copies go last: while they are the old ones, a rerun finds the same cards changed.
     for group in (derived, copies):
         gold.switch({table: versions[table] for table in group if table in versions})
-    if set(tables) == set(UPDATED_TABLES):
+    if gold.versions().keys() >= set(GOLD_TABLES):
         standing = map_concurrently(spark, gold.current_version, GOLD_TABLES)
         record_gold_run(lakehouse, run_id, standing)
     return listed

@@ -1,3 +1,4 @@
+from deckstrata.plans.lakehouse import Lakehouse
 from deckstrata.sources.batches import BatchLog
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
@@ -13,3 +14,13 @@ def test_rows_are_matched_by_name_and_a_named_batch_counts_once(lakehouse):
 
     log.start_anew(first.schema)
     assert log.read().isEmpty()
+
+
+def test_batches_lie_below_their_table_whatever_the_name_of_the_root(spark, lakehouse, tmp_path):
+    root = tmp_path / "it's a lake 100%"
+    log = BatchLog(Lakehouse(spark, str(root), lakehouse.prefix).gold, "t")
+    log.start_anew(spark.range(2).schema)
+    log.append(spark.range(2))
+    assert log.read().count() == 2
+    assert list(root.glob("*/t__v*/*/*.parquet"))
+    assert log.layer.size_in_bytes(log.layer.current_version("t")) > 0
