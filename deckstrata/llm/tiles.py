@@ -6,7 +6,7 @@ to be connected and are not compared. No tile lists its pairs: it gives back at
 member.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deckstrata.llm.odd_sketch import Similarity, sketch_distances, sketch_matrix
 from deckstrata.operators.skew import look_up
+from deckstrata.session import shuffle_partitions
 
 TILE = ("leader", "first_block", "second_block")
 
@@ -55,7 +56,7 @@ def screen(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             is_suspect[member] = is_suspect[close] = True
         return tile.select(["leader", "node"]).filter(is_suspect)
 
-    return tiles.groupBy(*TILE).applyInArrow(suspects, "leader long, node long").distinct()
+    return _per_tile(tiles, suspects, "leader long, node long")
 
 
 def confirm(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -79,7 +80,13 @@ def confirm(tiles: DataFrame, similarity: Similarity) -> DataFrame:
                         labels[labels == high] = low
         return pa.table({"src": before, "dst": labels}).filter(before != labels)
 
-    return tiles.groupBy(*TILE).applyInArrow(merges, "src long, dst long").distinct()
+    return _per_tile(tiles, merges, "src long, dst long")
+
+
+def _per_tile(tiles: DataFrame, apply: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    # A tile is much work for few bytes. A fixed count keeps Spark from merging partitions by size.
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *TILE)
+    return spread.groupBy(*TILE).applyInArrow(apply, schema).distinct()
 
 
 def _close_pairs(
