@@ -115,9 +115,11 @@ def plan_mix(
     )
     merged = with_running_total(timed, "end", F.col("size"), ["finish_time", "flow", *order])
     is_taken = (F.col("end") <= budget) & (F.col("target") > 0) & (F.col("size") > 0)
+    # In the type of the stored key, or the join would cast it and shuffle the texts a second time.
+    stored_key = key.cast(sized.schema["key"].dataType)
     return Mix(
         merged.withColumns({"position": F.col("end") - F.col("size"), "is_taken": is_taken}),
-        docs.select(key.alias("key"), F.struct("*").alias("document")),
+        docs.select(stored_key.alias("key"), F.struct("*").alias("document")),
     )
 
 
