@@ -145,12 +145,14 @@ def is_broadcastable(rows: int, wide: bool = False) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table with free text is small enough, by its rows and then by that text's bytes."""
-    if not is_broadcastable(rows.count(), wide=True):
-        return False
+    """Whether a table with free text is small enough, by its rows and by that text's bytes.
+
+    The scan ends at the first row too many, so the answer costs little however large the table.
+    """
     texts = [column(name) for name, kind in rows.dtypes if kind == "string"]
-    text_bytes = rows.agg(F.sum(F.octet_length(F.concat_ws("", *texts)))).first()[0]
-    return (text_bytes or 0) <= WIDE_BROADCAST_BYTES
+    sizes = rows.select(F.octet_length(F.concat_ws("", *texts))).take(WIDE_BROADCAST_ROWS + 1)
+    text_bytes = sum(size for (size,) in sizes)
+    return is_broadcastable(len(sizes), wide=True) and text_bytes <= WIDE_BROADCAST_BYTES
 
 
 def look_up(

@@ -2,7 +2,7 @@ import pytest
 
 from deckstrata.operators.enrich import flagged, join_children
 from deckstrata.operators.projection import RepeatedColumnsError
-from deckstrata.operators.skew import WIDE_BROADCAST_ROWS
+from deckstrata.operators.skew import WIDE_BROADCAST_ROWS, fits_broadcast
 from deckstrata.sources.scratch import store
 from tests.support.compare import assert_same_rows
 from tests.support.plans import operators_of
@@ -38,3 +38,8 @@ def test_few_parents_with_long_texts_are_not_broadcast(spark):
     parents = spark.range(2000).selectExpr("id", "repeat('x', 10000) AS effect")
     joined = join_children(parents, spark.range(5), "id")
     assert "BroadcastExchange" not in operators_of(joined)
+
+
+def test_the_size_check_does_not_read_a_large_table_to_its_end(spark):
+    text = "IF(id < 900000, 'a', raise_error('read too far')) AS text"
+    assert not fits_broadcast(spark.range(1_000_000, numPartitions=20).selectExpr("id", text))
