@@ -24,6 +24,7 @@ from deckstrata.llm.odd_sketch import SIGNATURE_TYPE, Similarity
 from deckstrata.llm.tasks import text_function
 from deckstrata.llm.tiles import confirm, covering_tiles, screen
 from deckstrata.operators.graph import component_labels
+from deckstrata.operators.sieve import sieve
 from deckstrata.operators.skew import join_many_to_one, look_up, with_group_totals
 from deckstrata.sources.scratch import Stored, store
 
@@ -136,7 +137,8 @@ def _candidate_groups(nodes: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
         .where("nodes > 1")
     )
-    joined = join_many_to_one(banded, leaders.rows.hint("merge"), "bucket")
+    shared = sieve(banded, leaders.rows, "bucket", leaders.row_count).possible
+    joined = join_many_to_one(shared, leaders.rows.hint("merge"), "bucket")
     return joined.select("leader", "node").distinct()
 
 
@@ -147,7 +149,7 @@ def _with_texts(nodes: DataFrame, members: Stored, texts: DataFrame) -> DataFram
         look_up(described, members.rows.select("node"), "node", members.row_count, "left_semi")
     )
     encoded = texts.select("name", F.col("text").cast("binary"))
-    fetched = look_up(encoded, wanted.rows.select("name"), "name", wanted.row_count, "left_semi")
+    fetched = sieve(encoded, wanted.rows, "name", wanted.row_count).possible
     return fetched.dropDuplicates(["name"]).join(wanted.rows.hint("merge"), "name")
 
 
