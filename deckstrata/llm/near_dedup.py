@@ -24,7 +24,7 @@ from deckstrata.llm.odd_sketch import SIGNATURE_TYPE, Similarity
 from deckstrata.llm.tasks import text_function
 from deckstrata.llm.tiles import confirm, covering_tiles, screen
 from deckstrata.operators.graph import component_labels
-from deckstrata.operators.sieve import sieve
+from deckstrata.operators.sieve import look_up_few, sieve
 from deckstrata.operators.skew import join_many_to_one, look_up, with_group_totals
 from deckstrata.sources.scratch import Stored, store
 
@@ -70,11 +70,14 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns unchanged."""
+    """The rows that ``near_duplicates`` keeps, with all their columns unchanged.
+
+    A row with neither a copy nor a candidate is kept in the scan, without a shuffle.
+    """
     texts = _named_texts(docs, id_column, text_column)
     components = _components(texts, _sign(texts, similarity), similarity, block_size)
     return (
-        look_up(texts.drop("text"), components.rows, "name", components.row_count, "left")
+        look_up_few(texts.drop("text"), components.rows, "name", components.row_count, "left")
         .where("first_id IS NULL OR doc_id <=> first_id")
         .select("document.*")
     )

@@ -77,6 +77,15 @@ def test_odd_rows_and_the_exact_threshold():
     assert_same_rows(remaining.select("doc_id", "text"), [case[:2] for case in cases if case[-1]])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_come_through_unchanged_on_both_sides_of_the_sieve():
+    staying = [(1, None), (2, ""), (None, prose(1, 20)), (3, prose(2, 20)), (3, prose(2, 20))]
+    docs = with_clashing_columns(documents([*staying, (4, prose(2, 20)), (None, prose(2, 21))]))
+    remaining = drop_near_duplicates(docs)
+    assert remaining.dtypes == docs.dtypes
+    assert_same_rows(remaining.select("doc_id", "text"), staying)
+
+
 def test_an_empty_table_stays_empty():
     assert near_duplicates(documents([])).isEmpty()
 
