@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deckstrata.operators.compare import changes_by_key
 from deckstrata.operators.projection import stack
-from deckstrata.operators.skew import look_up
+from deckstrata.operators.sieve import look_up_few
 from deckstrata.plans.gold import GOLD_TABLES, gold_table
 from deckstrata.plans.gold_runs import record_gold_run
 from deckstrata.plans.lakehouse import Lakehouse
@@ -116,7 +116,7 @@ def _of_cards(rows: DataFrame, lists: Sequence[Stored], listed: bool = True) ->
     card = F.struct(CARD_KEY).alias("_card")
     ids = reduce(DataFrame.union, (changes.rows.select(card) for changes in lists))
     count, how = sum(changes.row_count for changes in lists), "left_semi" if listed else "left_anti"
-    return look_up(rows.select("*", card), ids, "_card", count, how).drop("_card")
+    return look_up_few(rows.select("*", card), ids, "_card", count, how).drop("_card")
 
 
 def _keep_list(audit: Layer, run_id: str, changes: DataFrame) -> None:
