@@ -5,7 +5,8 @@ their digest, and among the winners of all salts. The whole text is part of the
 so the digest only routes, and two texts that share one are never confused.
 
 A digest gets about as many salts as the square root of its rows, which keeps both merges small.
-A rare digest has one salt, whose winner is final, so most texts cross the network only once.
+A rare digest has one salt, whose winner is final. A text whose digest occurs once has nothing to be
+compared with, so a sieve of the repeated digests keeps it in the scan.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deckstrata.functions.names import column
 from deckstrata.llm.columns import sha256, text_or_empty
+from deckstrata.operators.sieve import sieve
 from deckstrata.operators.skew import look_up
 from deckstrata.sources.scratch import store
 
@@ -51,8 +53,9 @@ def exact_duplicates(
         .where("rows > 1")
     )
 
+    shared = sieve(texts, repeated.rows, "digest", repeated.row_count).possible
     merges = [F.max("doc_id").alias("doc_id"), F.sum("copies").alias("copies")]
-    by_salt = _salt_winners(texts.withColumn("copies", F.lit(1)), repeated.rows, merges)
+    by_salt = _salt_winners(shared.withColumn("copies", F.lit(1)), repeated.rows, merges)
     groups = _overall_winners(by_salt.where("salt IS NOT NULL OR copies > 1"), merges)
     verdicts = groups.select(named, F.col("doc_id").alias("winner"), "copies").join(
         repeated.rows.select("name", "tie_winner").hint("merge"), "name"
@@ -90,8 +93,10 @@ def drop_exact_duplicates(
     )
     repeated = store(texts.groupBy("digest").agg(F.count("*").alias("rows")).where("rows > 1"))
 
+    shared, unique = sieve(texts, repeated.rows, "digest", repeated.row_count)
     merges = [F.max("rank").alias("rank"), F.max_by("rest", "rank").alias("rest")]
-    winners = _overall_winners(_salt_winners(texts, repeated.rows, merges), merges)
+    by_salt = _salt_winners(shared, repeated.rows, merges)
+    winners = _overall_winners(by_salt, merges).unionByName(unique)
     values = [
         F.when(winners["rest"][name], winners["text"]) if is_text[name] else winners["rest"][name]
         for name in docs.columns

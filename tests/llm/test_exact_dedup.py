@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deckstrata.llm import exact_dedup
 from deckstrata.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from deckstrata.operators import sieve
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
@@ -61,6 +62,27 @@ def test_a_hot_text_leaves_one_winner_per_task_and_salt(spark, monkeypatch):
     assert winners[0].select("salt").distinct().count() == winners[0].count() == 12
 
 
+@pytest.mark.parametrize(
+    ("limits", "fewest", "most"),
+    [({}, 400, 450), ({"MAX_BLOCKS": 2}, 451, 1999), ({"USEFUL_KEYS": 2}, 2000, 2000)],
+    ids=["sharp sieve", "crowded sieve", "no sieve"],
+)
+def test_the_sieve_spares_unique_texts_and_loses_no_copy(spark, monkeypatch, limits, fewest, most):
+    combined, salt_winners = [], exact_dedup._salt_winners
+
+    def note_texts(texts, *others):
+        combined.append(texts.count())
+        return salt_winners(texts, *others)
+
+    monkeypatch.setattr(exact_dedup, "_salt_winners", note_texts)
+    for name, limit in limits.items():
+        monkeypatch.setattr(sieve, name, limit)
+    docs = spark.range(2000).selectExpr("id AS doc_id", "string(id % 1800) AS text")
+    assert_same_rows(exact_duplicates(docs).where("kept").select("doc_id"), spark.range(200, 2000))
+    assert_same_rows(drop_exact_duplicates(docs), docs.where("doc_id >= 200"))
+    assert fewest <= min(combined) <= max(combined) <= most
+
+
 def test_the_same_row_wins_a_tie_in_any_order():
     rows = [(1, "same", lang) for lang in ("de", "en", "fr", None)]
     assert_same_rows(*(drop_exact_duplicates(documents(order)) for order in (rows, rows[::-1])))
